@@ -223,3 +223,25 @@ def classes_by_street(master_class: DataFrame) -> DataFrame:
     return (master_class.select(J.field_string("place", "street").alias("street"))
             .where(F.col("street").isNotNull())
             .groupBy("street").agg(F.count(F.lit(1)).alias("classes")))
+
+
+def approx_distinct_visitors(visit: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per class, an estimate of the distinct visitors (HyperLogLog++ sketches
+    merged map-side, so memory per class is fixed whatever the visit count)."""
+    return (visit.where(F.col("id_master_class").isNotNull())
+            .groupBy("id_master_class")
+            .agg(F.approx_count_distinct("id_person", rsd).cast("double").alias("visitors_estimate")))
+
+
+def top_liked_classes(likes: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most liked classes with their like counts.  Counting is a
+    partial/final hash aggregation (bounded memory per task, spilling when
+    needed) and the top-k is a bounded heap per partition, so the counts are
+    exact at no extra cost over a sketch."""
+    from pyspark.sql import Window
+    counts = (likes.where(F.col("id_master_class").isNotNull())
+              .groupBy("id_master_class").agg(F.count(F.lit(1)).cast("double").alias("likes_estimate")))
+    top = counts.orderBy(F.col("likes_estimate").desc(), F.col("id_master_class").asc()).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(F.col("likes_estimate").desc(),
+                                                         F.col("id_master_class").asc())).alias("rank"),
+                      "id_master_class", "likes_estimate")

@@ -80,3 +80,11 @@ def organizer_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classes_by_street(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.classes_by_street(read_table(spark, tables_dir, "master_class"))
+
+
+def approx_distinct_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.approx_distinct_visitors(read_table(spark, tables_dir, "visit"))
+
+
+def approx_top_liked_classes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return R.top_liked_classes(read_table(spark, tables_dir, "like_to_master_class"), k)
