@@ -105,3 +105,51 @@ def apply_comment_changes(spark: SparkSession, tables_dir: str, last_id: int | N
         write_new(spark, t[name].join(gone, t[name]["id_comment"] == gone["id"], "left_anti"), name)
     write_new(spark, quarantine, "comment_changes_quarantine")
     return saved
+
+
+# ---- reference SQL (DuckDB dialect, tables as views under their own names) ----------------
+
+DELETE_ROWS_SQL = """
+SELECT id_master_class, id_person, count(*) AS n_rows FROM visit v
+WHERE NOT EXISTS (SELECT 1 FROM visit_changes c
+                  WHERE upper(trim(c.op)) = 'DELETE' AND c.id_master_class = v.id_master_class
+                    AND c.id_person = v.id_person)
+GROUP BY ALL"""
+
+DELETE_RESTRICT_SQL = """
+SELECT r.request_id, r.key_id, count(DISTINCT m.id) AS n_classes
+FROM change_requests r JOIN master_class m ON r.key_id = m.id_creater OR r.key_id = m.id_lector
+WHERE r.target_table = 'person' AND r.op = 'delete'
+GROUP BY r.request_id, r.key_id"""
+
+DELETE_CASCADE_SQL = """
+WITH dc AS (SELECT DISTINCT key_id AS id FROM change_requests
+            WHERE target_table = 'master_class' AND op = 'delete' AND key_id IN (SELECT id FROM master_class)),
+     dk AS (SELECT DISTINCT key_id AS id FROM change_requests
+            WHERE target_table = 'comments' AND op = 'delete' AND key_id IN (SELECT id FROM comments))
+SELECT 'visit' AS table_name, count(*) AS n_deleted FROM visit WHERE id_master_class IN (SELECT id FROM dc)
+UNION ALL SELECT 'master_class_comment', count(*) FROM master_class_comment
+  WHERE id_master_class IN (SELECT id FROM dc) OR id_comment IN (SELECT id FROM dk)
+UNION ALL SELECT 'person_comment', count(*) FROM person_comment WHERE id_comment IN (SELECT id FROM dk)"""
+
+DELETE_SET_NULL_SQL = """
+WITH dp AS (SELECT DISTINCT key_id AS id FROM change_requests
+            WHERE target_table = 'person' AND op = 'delete' AND key_id IN (SELECT id FROM person)
+              AND key_id NOT IN (SELECT id_creater FROM master_class WHERE id_creater IS NOT NULL)
+              AND key_id NOT IN (SELECT id_lector FROM master_class WHERE id_lector IS NOT NULL)
+              AND key_id NOT IN (SELECT id_evaluator_person FROM rating_evaluation WHERE id_evaluator_person IS NOT NULL)
+              AND key_id NOT IN (SELECT id_evaluated_person FROM rating_evaluation WHERE id_evaluated_person IS NOT NULL)
+              AND key_id NOT IN (SELECT id_person FROM person_comment WHERE id_person IS NOT NULL)),
+     dc AS (SELECT DISTINCT key_id AS id FROM change_requests
+            WHERE target_table = 'master_class' AND op = 'delete' AND key_id IN (SELECT id FROM master_class))
+SELECT 'like_to_master_class' AS table_name, 'id_evaluator_person' AS column_name,
+       count(*) FILTER (WHERE id_evaluator_person IN (SELECT id FROM dp)) AS n_nulled FROM like_to_master_class
+UNION ALL SELECT 'like_to_master_class', 'id_master_class',
+       count(*) FILTER (WHERE id_master_class IN (SELECT id FROM dc)) FROM like_to_master_class
+UNION ALL SELECT 'comments', 'id_commentator', count(*) FILTER (WHERE id_commentator IN (SELECT id FROM dp)) FROM comments
+UNION ALL SELECT 'messages', 'id_sender', count(*) FILTER (WHERE id_sender IN (SELECT id FROM dp)) FROM messages
+UNION ALL SELECT 'messages', 'id_recipient', count(*) FILTER (WHERE id_recipient IN (SELECT id FROM dp)) FROM messages"""
+
+ASSIGN_IDS_SQL = """
+SELECT seq, (SELECT max(id) FROM comments) + row_number() OVER (ORDER BY seq) AS id
+FROM (SELECT DISTINCT seq FROM comment_changes WHERE upper(trim(op)) = 'INSERT')"""

@@ -36,3 +36,10 @@ def gen_visit(spark: SparkSession, tables_dir: str, n: int = 1000000, seed: int
 def format_number_column(spark: SparkSession, tables_dir: str, width: int = 5) -> DataFrame:
     person = read_table(spark, tables_dir, "person")
     return person.select("id", fixed_width_number("id", width).alias("label"))
+
+
+# ---- reference SQL (DuckDB dialect) ------------------------------------------------------
+
+FORMAT_NUMBER_COLUMN_SQL = """
+SELECT id, CASE WHEN length(replace(CAST(id AS VARCHAR), '-', '')) <= 5 THEN CAST(id AS VARCHAR)
+                ELSE '#####' END AS label FROM person"""

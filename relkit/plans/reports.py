@@ -88,3 +88,106 @@ def approx_distinct_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_liked_classes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return R.top_liked_classes(read_table(spark, tables_dir, "like_to_master_class"), k)
+
+
+# ---- reference SQL (DuckDB dialect, tables as views under their own names) ----------------
+
+LECTORS_RATING_SQL = """
+SELECT p.name, p.sername, r.rating
+FROM (SELECT id_evaluated_person AS id, avg("count") AS rating FROM rating_evaluation
+      WHERE type_duty = 'lector' GROUP BY 1) r
+JOIN person p ON p.id = r.id"""
+
+ORGANIZERS_RATING_SQL = """
+SELECT p.id, p.name, p.sername, r.rating
+FROM (SELECT id_evaluated_person AS id, avg("count") AS rating FROM rating_evaluation
+      WHERE type_duty = 'organizer' GROUP BY 1) r
+JOIN person p ON p.id = r.id"""
+
+COMMENTS_FOR_PERSON_SQL = """
+SELECT a.name, c.comment_text
+FROM person_comment pc JOIN comments c ON pc.id_comment = c.id JOIN person a ON c.id_commentator = a.id
+WHERE pc.id_person = 1"""
+
+LIKES_PER_CLASS_SQL = """
+SELECT m.subject, count(l.id_master_class) AS count
+FROM master_class m LEFT JOIN like_to_master_class l ON l.id_master_class = m.id
+GROUP BY m.id, m.subject
+UNION ALL
+SELECT NULL AS subject, count(l.id_master_class) AS count
+FROM like_to_master_class l
+WHERE NOT EXISTS (SELECT 1 FROM master_class m WHERE m.id = l.id_master_class)
+HAVING count(*) > 0"""
+
+TOP_MASTER_CLASSES_SQL = """
+WITH counted AS (
+  SELECT m.id, m.subject, count(l.id_master_class) AS n
+  FROM master_class m LEFT JOIN like_to_master_class l ON l.id_master_class = m.id
+  GROUP BY m.id, m.subject
+  UNION ALL
+  SELECT NULL, NULL, count(l.id_master_class) FROM like_to_master_class l
+  WHERE NOT EXISTS (SELECT 1 FROM master_class m WHERE m.id = l.id_master_class)
+  HAVING count(*) > 0)
+SELECT subject, n AS rating FROM counted ORDER BY n DESC, id ASC NULLS LAST LIMIT 5"""
+
+COHORT_VISITORS_SQL = """
+SELECT m.subject, v.n AS count
+FROM (SELECT id_master_class, count(*) AS n FROM visit
+      WHERE id_person IN (SELECT id FROM person WHERE education = 'Kelvar University')
+      GROUP BY 1) v
+JOIN master_class m ON m.id = v.id_master_class"""
+
+COHORT_MATRIX_SQL = """
+SELECT p.education, v.id_master_class, m.subject, count(*) AS visits
+FROM visit v JOIN person p ON p.id = v.id_person JOIN master_class m ON m.id = v.id_master_class
+WHERE p.education IS NOT NULL
+GROUP BY p.education, v.id_master_class, m.subject"""
+
+CLASS_LECTOR_JOIN_SQL = """
+SELECT m.*, p.id AS lector_id, p.education AS lector_education, p.cv AS lector_cv, p.name AS lector_name,
+       p.sername AS lector_sername, p.login AS lector_login, p.password AS lector_password,
+       p.telephone AS lector_telephone, p.birthday AS lector_birthday, p.email AS lector_email,
+       p.photo AS lector_photo, p.comments_count AS lector_comments_count,
+       p.description_info AS lector_description_info
+FROM master_class m JOIN person p ON m.id_lector = p.id"""
+
+CLASS_OVERVIEW_SQL = """
+SELECT m.id, m.subject, p.name AS lector_name, p.sername AS lector_sername,
+       coalesce(v.visits, 0) AS visits, coalesce(v.visitors, 0) AS visitors,
+       coalesce(l.likes, 0) AS likes, r.rating AS lector_rating
+FROM master_class m
+LEFT JOIN person p ON p.id = m.id_lector
+LEFT JOIN (SELECT id_master_class, count(*) AS visits, count(DISTINCT id_person) AS visitors
+           FROM visit GROUP BY 1) v ON v.id_master_class = m.id
+LEFT JOIN (SELECT id_master_class, count(*) AS likes FROM like_to_master_class GROUP BY 1) l
+       ON l.id_master_class = m.id
+LEFT JOIN (SELECT id_evaluated_person, avg("count") AS rating FROM rating_evaluation
+           WHERE type_duty = 'lector' GROUP BY 1) r ON r.id_evaluated_person = m.id_lector"""
+
+PERSON_ACTIVITY_SQL = """
+SELECT p.id,
+  (SELECT count(DISTINCT v.id_master_class) FROM visit v WHERE v.id_person = p.id) AS classes_visited,
+  (SELECT count(*) FROM like_to_master_class l WHERE l.id_evaluator_person = p.id) AS likes_given,
+  (SELECT count(*) FROM rating_evaluation r WHERE r.id_evaluator_person = p.id) AS ratings_given,
+  (SELECT count(*) FROM comments c WHERE c.id_commentator = p.id) AS comments_written,
+  (SELECT count(*) FROM person_comment pc WHERE pc.id_person = p.id) AS comments_received,
+  (SELECT count(*) FROM messages s WHERE s.id_sender = p.id) AS messages_sent,
+  (SELECT count(*) FROM messages s WHERE s.id_recipient = p.id) AS messages_received
+FROM person p"""
+
+LECTOR_SEARCH_SQL = """
+SELECT p.id, p.name, p.sername, c.classes, r.rating
+FROM person p
+JOIN (SELECT id_lector, count(*) AS classes FROM master_class WHERE id_lector IS NOT NULL GROUP BY 1) c
+  ON c.id_lector = p.id
+LEFT JOIN (SELECT id_evaluated_person, avg("count") AS rating FROM rating_evaluation
+           WHERE type_duty = 'lector' GROUP BY 1) r ON r.id_evaluated_person = p.id
+WHERE coalesce(contains(lower(p.education), 'university'), false)
+   OR coalesce(contains(lower(p.cv), 'university'), false)"""
+
+ORGANIZER_CLASSES_SQL = """
+WITH vc AS (SELECT id_master_class, count(*) AS n FROM visit GROUP BY 1),
+     mc AS (SELECT m.id, m.id_creater, coalesce(vc.n, 0) AS n
+            FROM master_class m LEFT JOIN vc ON vc.id_master_class = m.id WHERE m.id_creater IS NOT NULL)
+SELECT id_creater, count(*) AS classes, sum(n)::BIGINT AS visits, first(id ORDER BY n DESC, id ASC) AS busiest_class
+FROM mc GROUP BY id_creater"""
