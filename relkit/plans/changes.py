@@ -153,3 +153,29 @@ UNION ALL SELECT 'messages', 'id_recipient', count(*) FILTER (WHERE id_recipient
 ASSIGN_IDS_SQL = """
 SELECT seq, (SELECT max(id) FROM comments) + row_number() OVER (ORDER BY seq) AS id
 FROM (SELECT DISTINCT seq FROM comment_changes WHERE upper(trim(op)) = 'INSERT')"""
+
+
+def _all_tables(spark, tables_dir):
+    from relkit import domain as D
+    return read_tables(spark, tables_dir, [t.name for t in D.DOMAIN_TABLES] + ["change_requests"])
+
+
+def apply_change_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all requests in order; write the nine tables; return the outcomes."""
+    from relkit.operators import requests as Q
+    t = _all_tables(spark, tables_dir)
+    folded = Q.fold_requests(spark, t["change_requests"], t)
+    for name, df in Q.apply_fates(folded, t).items():
+        write_new(spark, df, name)
+    return Q.outcomes(folded)
+
+
+def update_key_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the key changes only, in order; write the changed tables; return
+    the moved references per foreign-key column."""
+    from relkit.operators import requests as Q
+    t = _all_tables(spark, tables_dir)
+    folded = Q.fold_requests(spark, t["change_requests"].where(F.col("op") == "rekey"), t)
+    for name, df in Q.apply_fates(folded, t).items():
+        write_new(spark, df, name)
+    return Q.moved_references(folded, t)

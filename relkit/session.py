@@ -56,3 +56,20 @@ def work_dir(spark: SparkSession) -> str:
 def new_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used location under the shared folder."""
     return os.path.join(work_dir(spark), "relkit", f"{name}-{uuid.uuid4().hex}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make relkit importable in the Python workers (once per SparkContext).
+
+    Only the Pandas-UDF stages need this; on a cluster where relkit is
+    installed on every node the zip is simply unused."""
+    import shutil
+    sc = spark.sparkContext
+    if getattr(sc, "_relkit_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="relkit-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "relkit"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="relkit")
+    sc.addPyFile(archive)
+    sc._relkit_shipped = True
