@@ -153,8 +153,9 @@ def update_where(master_class: DataFrame, as_of: str) -> DataFrame:
 # ---- merges of change logs --------------------------------------------------------------
 
 def _pair_key(cm="id_master_class", cp="id_person"):
-    return F.concat_ws(",", F.coalesce(F.col(cm).cast("string"), F.lit("NULL")),
-                       F.coalesce(F.col(cp).cast("string"), F.lit("NULL")))
+    """The (class, person) pair as one key; struct equality treats NULL fields
+    as equal, so (NULL, 5) rows group and join together."""
+    return F.struct(F.col(cm).alias("m"), F.col(cp).alias("p"))
 
 
 def unknown_reference(log: DataFrame, master_class: DataFrame, person: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def visit_change_steps(visit_changes: DataFrame, master_class: DataFrame, person
     log = log.withColumn("reason", reason)
     quarantine = log.where(F.col("reason").isNotNull()).select(*visit_changes.columns, "reason")
     steps = (log.where(F.col("reason").isNull())
-             .select(_pair_key().alias("key"), "seq", "id_master_class", "id_person",
+             .select(_pair_key().alias("key"), "seq",
                      F.when(F.col("_op") == "INSERT", 1).otherwise(-1).alias("d")))
     return steps, quarantine
 
@@ -190,15 +191,14 @@ def merge_visit_changes(visit: DataFrame, visit_changes: DataFrame, master_class
     seq order.  Returns (pairs, quarantine): pairs is (id_master_class,
     id_person, n_rows) for pairs still present."""
     steps, quarantine = visit_change_steps(visit_changes, master_class, person)
-    start_pairs = (pair_counts(visit).select(_pair_key().alias("key"), "id_master_class", "id_person",
-                                             F.col("n_rows").alias("s"))
-                   .unionByName(steps.select("key", "id_master_class", "id_person", F.lit(0).cast("long").alias("s")))
-                   .groupBy("key").agg(F.first("id_master_class").alias("id_master_class"),
-                                       F.first("id_person").alias("id_person"), F.sum("s").alias("s")))
+    start_pairs = (visit.select(_pair_key().alias("key"), F.lit(1).cast("long").alias("s"))
+                   .unionByName(steps.select("key", F.lit(0).cast("long").alias("s")))
+                   .groupBy("key").agg(F.sum("s").alias("s")))
     kwargs = {"chunk_span": chunk_span} if chunk_span else {}
-    counters = floored_counters(start_pairs.select("key", "s"), steps.select("key", "seq", "d"), **kwargs)
-    pairs = (counters.where(F.col("counter") > 0).join(start_pairs.drop("s"), "key")
-             .select("id_master_class", "id_person", F.col("counter").alias("n_rows")))
+    counters = floored_counters(start_pairs, steps.select("key", "seq", "d"), starts_nonnegative=True, **kwargs)
+    pairs = (counters.where(F.col("counter") > 0)
+             .select(F.col("key.m").alias("id_master_class"), F.col("key.p").alias("id_person"),
+                     F.col("counter").alias("n_rows")))
     return pairs, quarantine
 
 

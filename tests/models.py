@@ -82,3 +82,48 @@ def apply_requests(tables: dict[str, list[dict]], requests: list[dict], ops=("de
         tables[t] = [row for row in tables[t] if row["id"] != key]
         out.append((r["request_id"], "applied", None))
     return out
+
+
+def op_of(value):
+    return None if value is None else value.strip(" ").upper()
+
+
+def ordered_log(rows: list[dict]) -> list[dict]:
+    """Log rows in ascending seq, one per seq."""
+    seen, out = set(), []
+    for r in sorted(rows, key=lambda r: r["seq"]):
+        if r["seq"] not in seen:
+            seen.add(r["seq"])
+            out.append(r)
+    return out
+
+
+def fold_counters(parents: list[dict], stored: str, log: list[dict], key: str) -> dict:
+    """Counter per parent id after applying the log one change at a time."""
+    value = {p["id"]: (p[stored] if p[stored] is not None else 0) for p in parents}
+    for r in ordered_log(log):
+        k, op = r[key], op_of(r["op"])
+        if k not in value:
+            continue
+        if op == "INSERT":
+            value[k] += 1
+        elif op == "DELETE" and value[k] > 0:
+            value[k] -= 1
+    return value
+
+
+def fold_visit_pairs(visit, log, class_ids, person_ids) -> dict:
+    """Row count per (class, person) pair after the subscribe/unsubscribe log."""
+    m: dict = {}
+    for v in visit:
+        pair = (v["id_master_class"], v["id_person"])
+        m[pair] = m.get(pair, 0) + 1
+    for r in ordered_log(log):
+        pair, op = (r["id_master_class"], r["id_person"]), op_of(r["op"])
+        if op == "INSERT":
+            if (pair[0] is not None and pair[0] not in class_ids) or (pair[1] is not None and pair[1] not in person_ids):
+                continue
+            m[pair] = m.get(pair, 0) + 1
+        elif op == "DELETE" and m.get(pair, 0) > 0:
+            m[pair] -= 1
+    return {p: n for p, n in m.items() if n > 0}
