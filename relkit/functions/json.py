@@ -170,7 +170,7 @@ def contains_value(v: Column, lit, top: bool = True) -> Column:
         arr = as_array(v)
         cond = arr.isNotNull()
         for sub in lit:
-            cond = cond & F.exists(arr, lambda e, s=sub: F.coalesce(contains_value(e, s, False), F.lit(False)))
+            cond = cond & F.exists(arr, _contained_by(sub))
         return cond
     cond = F.coalesce(_scalar_equals(v, lit), F.lit(False))
     if top:
@@ -179,6 +179,11 @@ def contains_value(v: Column, lit, top: bool = True) -> Column:
     return cond
 
 
+def _contained_by(sub):
+    """One-argument predicate for ``exists``: the element contains ``sub``."""
+    return lambda e: F.coalesce(contains_value(e, sub, False), F.lit(False))
+
+
 def has_key(v: Column, key: str) -> Column:
     """Object with top-level key ``key``, array with string element ``key``, or string ``key``."""
     obj_has = F.coalesce(F.map_contains_key(as_object(v), F.lit(key)), F.lit(False))
