@@ -126,10 +126,11 @@ def load_master_class(master_class: DataFrame, people: DataFrame):
         _ref_rule("id_creater", "_c_ok"),
         _ref_rule("id_lector", "_l_ok"),
     ])
-    out = (_cut_all(df, spec)
+    # Rules are judged on the values as given, before an excess of spaces is cut.
+    out = (_cut_all(df.withColumn("_r", rules), spec)
            .withColumn("start", F.col("_start")).withColumn("finish", F.col("_finish"))
            .withColumn("spend", F.coalesce(F.col("spend"), F.lit(False))))
-    accepted, quarantine = _split(out, rules, spec.names)
+    accepted, quarantine = _split(out, F.col("_r"), spec.names)
     return accepted, quarantine
 
 
@@ -138,7 +139,7 @@ def load_comments(comments: DataFrame, people: DataFrame):
     df = _known(comments, "id_commentator", people, "_a_ok")
     rules = _rules([("not_null:comment_text", F.col("comment_text").isNull()),
                     *_length_rules(spec), _ref_rule("id_commentator", "_a_ok")])
-    return _split(_cut_all(df, spec), rules, spec.names)
+    return _split(_cut_all(df.withColumn("_r", rules), spec), F.col("_r"), spec.names)
 
 
 def load_visit(visit: DataFrame, classes: DataFrame, people: DataFrame):
@@ -213,7 +214,7 @@ def load_messages(messages: DataFrame, people: DataFrame):
     rules = _rules([("not_null:message_text", F.col("message_text").isNull()),
                     ("not_null:date_of_sending", F.col("date_of_sending").isNull()),
                     *_length_rules(spec), _ref_rule("id_sender", "_s_ok"), _ref_rule("id_recipient", "_r_ok")])
-    return _split(_cut_all(df, spec), rules, spec.names)
+    return _split(_cut_all(df.withColumn("_r", rules), spec), F.col("_r"), spec.names)
 
 
 # ---- defaults and literal rows ---------------------------------------------------------

@@ -127,3 +127,53 @@ def fold_visit_pairs(visit, log, class_ids, person_ids) -> dict:
         elif op == "DELETE" and m.get(pair, 0) > 0:
             m[pair] -= 1
     return {p: n for p, n in m.items() if n > 0}
+
+
+import datetime as _dt
+import re as _re
+
+_TS = _re.compile(r"([0-9]{4}|[0-9]{5})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?")
+
+
+def parse_ts(text):
+    m = _TS.fullmatch(text) if text is not None else None
+    if not m:
+        return None
+    year = m.group(1)
+    if len(year) == 5:
+        year = year[0] + year[2:]
+    try:
+        return _dt.datetime(int(year), int(m.group(2)), int(m.group(3)), int(m.group(4)), int(m.group(5)),
+                            int(m.group(6) or 0))
+    except ValueError:
+        return None
+
+
+def too_long(v, limit):
+    return v is not None and len(v) > limit and len(v.rstrip(" ")) > limit
+
+
+def cut(v, limit):
+    return v[:limit] if v is not None and len(v) > limit else v
+
+
+def model_load_person(rows):
+    spec = D.PERSON
+    accepted, logins, emails = [], set(), set()
+    for r in sorted(rows, key=lambda r: r["id"]):
+        if any(r[c.name] is None for c in spec.columns if c.required and c.name != "id"):
+            continue
+        if any(too_long(r[c.name], c.max_len) for c in spec.columns if c.max_len):
+            continue
+        r = dict(r)
+        for c in spec.columns:
+            if c.max_len:
+                r[c.name] = cut(r[c.name], c.max_len)
+        if r["login"] in logins or r["email"] in emails:
+            continue
+        logins.add(r["login"])
+        emails.add(r["email"])
+        r["photo"] = r["photo"] if r["photo"] is not None else "empty.jpg"
+        r["comments_count"] = r["comments_count"] if r["comments_count"] is not None else 0
+        accepted.append(r)
+    return accepted
