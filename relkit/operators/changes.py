@@ -20,6 +20,7 @@ from relkit.functions.temporal import parse_minute_timestamp
 from relkit.functions.text import breaks_length, cut_to_length
 from relkit.operators.counters import floored_counters, normalized_op
 from relkit.operators.ids import number_rows
+from relkit.operators.refs import flag_known
 
 
 def requested_keys(requests: DataFrame, target: str, op: str) -> DataFrame:
@@ -160,9 +161,7 @@ def _pair_key(cm="id_master_class", cp="id_person"):
 
 def unknown_reference(log: DataFrame, master_class: DataFrame, person: DataFrame) -> DataFrame:
     """``log`` with boolean ``bad_ref``: a non-NULL class or person id names no row."""
-    classes = master_class.select(F.col("id").alias("key"))
-    people = person.select(F.col("id").alias("key"))
-    flagged = _flag(_flag(log, "id_master_class", classes, "_mc_ok"), "id_person", people, "_p_ok")
+    flagged = flag_known(flag_known(log, "id_master_class", master_class, "_mc_ok"), "id_person", person, "_p_ok")
     bad = ((F.col("id_master_class").isNotNull() & ~F.col("_mc_ok"))
            | (F.col("id_person").isNotNull() & ~F.col("_p_ok")))
     return flagged.withColumn("bad_ref", bad).drop("_mc_ok", "_p_ok")
@@ -261,8 +260,7 @@ def merge_comment_changes(spark: SparkSession, comments: DataFrame, comment_chan
     limit = D.COMMENTS.column("comment_text").max_len
     log = comment_changes.dropDuplicates(["seq"]).withColumn("_op", normalized_op("op"))
     inserts = log.where(F.col("_op") == "INSERT")
-    authors = person.select(F.col("id").alias("key"))
-    inserts = _flag(inserts, "id_commentator", authors, "_author_ok")
+    inserts = flag_known(inserts, "id_commentator", person, "_author_ok")
     reason = (F.when(F.col("comment_text").isNull(), F.lit("not_null:comment_text"))
               .when(breaks_length("comment_text", limit), F.lit("length:comment_text"))
               .when(F.col("id_commentator").isNotNull() & ~F.col("_author_ok"), F.lit("foreign_key:id_commentator")))

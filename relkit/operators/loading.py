@@ -16,6 +16,7 @@ from relkit import domain as D
 from relkit.functions import json as J
 from relkit.functions.temporal import parse_minute_timestamp
 from relkit.functions.text import breaks_length, cut_to_length
+from relkit.operators.refs import flag_known
 
 
 def _rules(pairs: list[tuple[str, Column]]) -> Column:
@@ -24,9 +25,7 @@ def _rules(pairs: list[tuple[str, Column]]) -> Column:
 
 
 def _known(df: DataFrame, col: str, parent_ids: DataFrame, flag: str) -> DataFrame:
-    ids = parent_ids.select(F.col("id").alias(f"_{flag}"), F.lit(True).alias(flag)).distinct()
-    return (df.join(ids, F.col(col) == F.col(f"_{flag}"), "left").drop(f"_{flag}")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+    return flag_known(df, col, parent_ids, flag)
 
 
 def _ref_rule(col: str, flag: str) -> tuple[str, Column]:
