@@ -2,7 +2,7 @@
 
 import pytest
 
-from relkit.plans import changes, generate, quality, reports
+from relkit.plans import changes, generate, primitives, quality, reports
 from tests.conftest import data_dir
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -36,6 +36,20 @@ CASES = {
     "delete_set_null": (changes.delete_set_null, changes.DELETE_SET_NULL_SQL),
     "assign_ids": (changes.assign_ids, changes.ASSIGN_IDS_SQL),
     "format_number_column": (generate.format_number_column, generate.FORMAT_NUMBER_COLUMN_SQL),
+    "scan_table": (primitives.scan_table, primitives.SCAN_TABLE_SQL),
+    "project_alias": (primitives.project_alias, primitives.PROJECT_ALIAS_SQL),
+    "filter_equals": (primitives.filter_equals, primitives.FILTER_EQUALS_SQL),
+    "filter_compound": (primitives.filter_compound, primitives.FILTER_COMPOUND_SQL),
+    "join_inner": (primitives.join_inner, reports.CLASS_LECTOR_JOIN_SQL),
+    "join_full_outer": (primitives.join_full_outer, primitives.JOIN_FULL_OUTER_SQL),
+    "join_semi": (primitives.join_semi, primitives.JOIN_SEMI_SQL),
+    "join_derived": (primitives.join_derived, reports.COMMENTS_FOR_PERSON_SQL),
+    "agg_count": (primitives.agg_count, primitives.AGG_COUNT_SQL),
+    "agg_avg": (primitives.agg_avg, primitives.AGG_AVG_SQL),
+    "agg_by_primary_key": (primitives.agg_by_primary_key, primitives.AGG_BY_PRIMARY_KEY_SQL),
+    "sort_desc": (primitives.sort_desc, primitives.AGG_AVG_SQL),
+    "top_k": (primitives.top_k, reports.TOP_MASTER_CLASSES_SQL),
+    "label_column": (primitives.label_column, primitives.LABEL_COLUMN_SQL),
 }
 
 
