@@ -23,7 +23,7 @@ def number_rows(spark: SparkSession, df: DataFrame, order_col: str, first_id: in
     """``df`` with ``id_col`` = first_id, first_id + 1, ... in ascending ``order_col``
     (which must be unique), the same however the input is split."""
     work_dir(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, F.col(order_col))
               .sortWithinPartitions(order_col)
               .withColumn("_part", F.spark_partition_id())

@@ -166,22 +166,25 @@ def request_facts(spark: SparkSession, requests: DataFrame, tables: dict[str, Da
     named = named.unionByName(comment_authors).distinct()
     named_of = {t: named.where(F.col("tgt") == t).select("id") for t in TARGETS}
 
+    # Parent tables are only scanned and matched against the few named ids.
     exists = reduce(lambda x, y: x.unionByName(y), [
-        named_of[t].join(tables[t].select("id").distinct().withColumn("_e", F.lit(1)), "id", "left")
+        named_of[t].join(tables[t].select("id").join(named_of[t], "id", "left_semi").distinct()
+                         .withColumn("_e", F.lit(1)), "id", "left")
         .select(F.lit(t).alias("tgt"), F.col("id").alias("a"), F.coalesce("_e", F.lit(0)).cast("long").alias("b"))
         for t in TARGETS])
 
     mc = tables["master_class"]
     named_classes = named_of["master_class"]
     other_classes = mc.join(named_classes, "id", "left_anti")
+    named_person_ids = named_of["person"]
     class_refs = (other_classes.select(F.explode(F.array("id_creater", "id_lector")).alias("id"))
-                  .where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n")))
+                  .join(named_person_ids, "id", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("n")))
     rating = tables["rating_evaluation"]
     rating_refs = (rating.select(F.explode(F.array_distinct(F.array("id_evaluator_person", "id_evaluated_person")))
-                                 .alias("id")).where(F.col("id").isNotNull()))
+                                 .alias("id")).join(named_person_ids, "id", "left_semi"))
     pc = tables["person_comment"]
     link_refs = (pc.join(named_comments.withColumnRenamed("id", "id_comment"), "id_comment", "left_anti")
-                 .select(F.col("id_person").alias("id")).where(F.col("id").isNotNull()))
+                 .select(F.col("id_person").alias("id")).join(named_person_ids, "id", "left_semi"))
     key_refs = rating_refs.unionByName(link_refs).groupBy("id").agg(F.count(F.lit(1)).alias("m"))
     prefs = (named_of["person"].join(class_refs, "id", "left").join(key_refs, "id", "left")
              .select(F.col("id").alias("a"), F.coalesce("n", F.lit(0)).cast("long").alias("b"),
