@@ -17,7 +17,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
     labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for _round in range(max_rounds):
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("offer")))
         nxt = (labels.join(offered, "node", "left")

@@ -163,7 +163,8 @@ def request_facts(spark: SparkSession, requests: DataFrame, tables: dict[str, Da
     comment_authors = (tables["comments"].join(named_comments, "id", "left_semi")
                        .where(F.col("id_commentator").isNotNull())
                        .select(F.lit("person").alias("tgt"), F.col("id_commentator").alias("id")))
-    named = named.unionByName(comment_authors).distinct()
+    # The named ids are few; materialise them once for the many joins below.
+    named = named.unionByName(comment_authors).distinct().checkpoint(eager=True)
     named_of = {t: named.where(F.col("tgt") == t).select("id") for t in TARGETS}
 
     # Parent tables are only scanned and matched against the few named ids.
@@ -199,6 +200,7 @@ def request_facts(spark: SparkSession, requests: DataFrame, tables: dict[str, Da
     cauthor = tables["comments"].join(named_comments, "id", "left_semi").select(
         F.col("id").alias("a"), F.col("id_commentator").alias("b"))
 
+    class_rows, clinks, cauthor = (df.checkpoint(eager=True) for df in (class_rows, clinks, cauthor))
     # Links between ids whose decisions interact.
     people_nodes = named_people.select(F.col("id").alias("pid"))
     edges = (reqs.where(F.col("op") == "rekey").where(F.col("b").isNotNull())
