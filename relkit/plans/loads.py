@@ -91,16 +91,21 @@ def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_database(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all nine tables in dependency order into one new folder.
 
-    Tables are written under ``<out>/_staging`` and the folder is published by
-    writing ``<out>/_PUBLISHED`` (the list of tables) only after every load
-    succeeded; readers open a load only through that marker.  Returns
+    Tables are written under ``<out>`` (person and master_class first under
+    ``<out>/_staging``, then again with their recomputed counters), and the
+    folder is published by writing ``<out>/_PUBLISHED`` (the list of tables)
+    only after every load succeeded; readers open a load only through that
+    marker, so a failed run leaves nothing visible.  Returns
     (table_name, rows_in, accepted, rejected)."""
     out = out_dir or new_path(spark, "database")
     raw = read_tables(spark, tables_dir, [t.name for t in D.DOMAIN_TABLES])
     staged = {}
 
     def stage(name, df):
-        path = os.path.join(out, "_staging", name)
+        # Parents are staged (their counters are rewritten at the end); every
+        # other table is written once, straight to its published place.
+        folder = "_staging" if name in ("person", "master_class") else ""
+        path = os.path.join(out, folder, name) if folder else os.path.join(out, name)
         df.write.mode("errorifexists").parquet(path)
         staged[name] = spark.read.parquet(path)
         return staged[name]
@@ -131,10 +136,6 @@ def load_database(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     for name, df in (("master_class", mc_new), ("person", pe_new)):
         path = os.path.join(out, name)
         df.write.mode("errorifexists").parquet(path)
-    for name in staged:
-        if name not in ("master_class", "person"):
-            spark.read.parquet(os.path.join(out, "_staging", name)).write.mode("errorifexists").parquet(
-                os.path.join(out, name))
     from functools import reduce
     reduce(lambda a, b: a.unionByName(b), quarantine).write.mode("errorifexists").parquet(
         os.path.join(out, "_quarantine"))
@@ -149,3 +150,13 @@ def load_database(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     spark.createDataFrame([(t,) for t in raw], "table_name string").coalesce(1).write.mode(
         "errorifexists").parquet(os.path.join(out, "_PUBLISHED"))
     return spark.read.parquet(report_path)
+
+
+def open_loaded_database(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The tables of a finished load_database run; refuses a folder whose run
+    did not publish (failed or still running)."""
+    try:
+        names = [r["table_name"] for r in spark.read.parquet(os.path.join(out_dir, "_PUBLISHED")).collect()]
+    except Exception as exc:
+        raise RuntimeError(f"{out_dir} holds no published load") from exc
+    return {n: spark.read.parquet(os.path.join(out_dir, n)) for n in names}

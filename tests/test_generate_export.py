@@ -54,6 +54,15 @@ def test_gen_visit_draws_existing_ids(spark):
     assert fixed.agg(F.min("id_master_class"), F.max("id_master_class")).first() == (1, 5)
 
 
+def test_random_int_column_reproducible(spark):
+    from relkit.plans import primitives
+    d = data_dir("sf0.01")
+    a = {r["id"]: r["value"] for r in primitives.random_int_column(spark, d, n=10).collect()}
+    b = {r["id"]: r["value"] for r in primitives.random_int_column(spark, d, n=10).repartition(5).collect()}
+    assert a == b and set(a.values()) <= set(range(1, 11))
+    assert chi2_ok({v: sum(1 for x in a.values() if x == v) for v in range(1, 11)}, len(a), 10)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_exports_round_trip(spark, folder):
     d = data_dir(folder)

@@ -123,7 +123,16 @@ def test_child_loads(spark, folder):
 
 def test_load_database_report(spark):
     d = data_dir("odd")
-    report = {r["table_name"]: r for r in loads.load_database(spark, d).collect()}
+    from relkit.session import new_path
+    out = new_path(spark, "db")
+    report = {r["table_name"]: r for r in loads.load_database(spark, d, out).collect()}
+    loaded = loads.open_loaded_database(spark, out)
+    assert {n: df.count() for n, df in loaded.items()} == {n: r["accepted"] for n, r in report.items()}
+    visits = loaded["visit"].groupBy("id_master_class").count()
+    counters = loaded["master_class"].join(visits, loaded["master_class"]["id"] == visits["id_master_class"], "left")
+    assert counters.where("coalesce(count, 0) != visitors_count").count() == 0
+    with pytest.raises(RuntimeError):
+        loads.open_loaded_database(spark, new_path(spark, "never-loaded"))
     assert set(report) == {t.name for t in D.DOMAIN_TABLES}
     for name, r in report.items():
         assert r["rows_in"] == len(load_rows(d, name))
