@@ -245,3 +245,38 @@ def top_liked_classes(likes: DataFrame, k: int = 5) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(F.col("likes_estimate").desc(),
                                                          F.col("id_master_class").asc())).alias("rank"),
                       "id_master_class", "likes_estimate")
+
+
+def lector_schedule_conflicts(master_class: DataFrame, bucket_seconds: int = 30 * 24 * 3600) -> DataFrame:
+    """Classes whose [start, finish) overlaps another class of the same lector.
+
+    With a lector's classes ordered by (start, id), class i overlaps an earlier
+    one exactly when it starts before the latest finish among the earlier
+    classes, and a later one exactly when the next class starts before it
+    finishes, so no pairs are formed.  The order is cut into start-time buckets
+    per lector: windows run per (lector, bucket), and bucket summaries (latest
+    finish, first start) carry the neighbours across bucket edges, so a busy
+    lector is spread over many tasks.  Classes whose start or finish does not
+    parse, and classes that take no time (finish not after start), are left out.
+
+    Returns (id_lector, id, start_ts, finish_ts)."""
+    from pyspark.sql import Window
+    from relkit.functions.temporal import parse_minute_timestamp
+    rows = (master_class.where(F.col("id_lector").isNotNull())
+            .select("id_lector", "id", parse_minute_timestamp("start").alias("s"),
+                    parse_minute_timestamp("finish").alias("f"))
+            .where(F.col("s").isNotNull() & F.col("f").isNotNull() & (F.col("f") > F.col("s")))
+            .withColumn("b", F.floor(F.unix_timestamp(F.col("s").cast("timestamp")) / F.lit(bucket_seconds))))
+    inside = Window.partitionBy("id_lector", "b").orderBy("s", "id")
+    rows = (rows.withColumn("prev_f", F.max("f").over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("next_s", F.lead("s").over(inside)))
+    buckets = rows.groupBy("id_lector", "b").agg(F.max("f").alias("bucket_f"), F.min("s").alias("bucket_s"))
+    across = Window.partitionBy("id_lector").orderBy("b")
+    buckets = (buckets.withColumn("earlier_f", F.max("bucket_f").over(across.rowsBetween(Window.unboundedPreceding, -1)))
+               .withColumn("later_s", F.lead("bucket_s").over(across))
+               .select("id_lector", "b", "earlier_f", "later_s"))
+    joined = rows.join(buckets, ["id_lector", "b"])
+    latest_before = F.greatest(F.coalesce("prev_f", "earlier_f"), F.coalesce("earlier_f", "prev_f"))
+    following = F.coalesce("next_s", "later_s")
+    conflict = F.coalesce(F.col("s") < latest_before, F.lit(False)) | F.coalesce(following < F.col("f"), F.lit(False))
+    return joined.where(conflict).select("id_lector", "id", F.col("s").alias("start_ts"), F.col("f").alias("finish_ts"))

@@ -191,3 +191,7 @@ WITH vc AS (SELECT id_master_class, count(*) AS n FROM visit GROUP BY 1),
             FROM master_class m LEFT JOIN vc ON vc.id_master_class = m.id WHERE m.id_creater IS NOT NULL)
 SELECT id_creater, count(*) AS classes, sum(n)::BIGINT AS visits, first(id ORDER BY n DESC, id ASC) AS busiest_class
 FROM mc GROUP BY id_creater"""
+
+
+def lector_schedule_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.lector_schedule_conflicts(read_table(spark, tables_dir, "master_class"))
