@@ -280,3 +280,13 @@ def lector_schedule_conflicts(master_class: DataFrame, bucket_seconds: int = 30
     following = F.coalesce("next_s", "later_s")
     conflict = F.coalesce(F.col("s") < latest_before, F.lit(False)) | F.coalesce(following < F.col("f"), F.lit(False))
     return joined.where(conflict).select("id_lector", "id", F.col("s").alias("start_ts"), F.col("f").alias("finish_ts"))
+
+
+def message_threads(messages: DataFrame) -> DataFrame:
+    """Per unordered pair of people: messages exchanged, first and last date.
+    Messages with a NULL sender or recipient belong to no thread."""
+    both = messages.where(F.col("id_sender").isNotNull() & F.col("id_recipient").isNotNull())
+    return (both.groupBy(F.least("id_sender", "id_recipient").alias("person_a"),
+                         F.greatest("id_sender", "id_recipient").alias("person_b"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("date_of_sending").alias("first_sent"),
+                 F.max("date_of_sending").alias("last_sent")))

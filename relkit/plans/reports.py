@@ -195,3 +195,13 @@ FROM mc GROUP BY id_creater"""
 
 def lector_schedule_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.lector_schedule_conflicts(read_table(spark, tables_dir, "master_class"))
+
+
+def message_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.message_threads(read_table(spark, tables_dir, "messages"))
+
+
+MESSAGE_THREADS_SQL = """
+SELECT least(id_sender, id_recipient) AS person_a, greatest(id_sender, id_recipient) AS person_b,
+       count(*) AS messages, min(date_of_sending) AS first_sent, max(date_of_sending) AS last_sent
+FROM messages WHERE id_sender IS NOT NULL AND id_recipient IS NOT NULL GROUP BY 1, 2"""
