@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relkit.session import work_dir
+
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
                          max_rounds: int = 10000) -> DataFrame:
@@ -14,6 +16,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     edges each round until no label changes; every round is checkpointed to the
     shared folder, so the plan stays short and a lost executor recomputes one
     round only."""
+    work_dir(spark)
     both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
     labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint(eager=True)

@@ -17,6 +17,7 @@ from relkit.functions import json as J
 from relkit.functions.temporal import parse_minute_timestamp
 from relkit.functions.text import breaks_length, cut_to_length
 from relkit.operators.refs import flag_known
+from relkit.session import work_dir
 
 
 def _rules(pairs: list[tuple[str, Column]]) -> Column:
@@ -58,6 +59,7 @@ def _greedy_unique(spark: SparkSession, cand: DataFrame, keys: list[str], max_ro
     undecided row; rows with unique values are decided in the first round.
     Grouped minima are combined map-side, so one hot value does not land in
     a single task."""
+    work_dir(spark)
     state = cand.select("id", *keys).withColumn("st", F.lit(0))  # 0 open, 1 in, 2 out
     for _ in range(max_rounds):
         nxt = state

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from relkit import domain as D
 from relkit.operators.graph import connected_components
-from relkit.session import ship_package
+from relkit.session import ship_package, work_dir
 
 TARGETS = ("person", "master_class", "comments")
 FACT_SCHEMA = "comp string, kind string, rid long, tgt string, op string, a long, b long, c long"
@@ -233,6 +233,7 @@ def request_facts(spark: SparkSession, requests: DataFrame, tables: dict[str, Da
 
 def fold_requests(spark: SparkSession, requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Outcome rows, id fates and counter decrements of all requests (see OUT_SCHEMA)."""
+    work_dir(spark)
     ship_package(spark)
     facts = request_facts(spark, requests, tables).checkpoint(eager=True)
     return facts.groupBy("comp").applyInPandas(_fold, OUT_SCHEMA).checkpoint(eager=True)

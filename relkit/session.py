@@ -36,22 +36,20 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a fresh private folder; a cluster session without
-    it is refused, because a machine-local folder would not survive the loss of
-    an executor.
+    without that setting gets a fresh private folder (set as the context's
+    checkpoint folder); a cluster session without it is refused, because a
+    machine-local folder would not survive the loss of an executor.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not conf_dir:
-        conf_dir = sc.getCheckpointDir()
-    if not conf_dir:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or getattr(sc, "_relkit_work_dir", None)
+    if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running relkit jobs")
-        conf_dir = tempfile.mkdtemp(prefix="relkit-")
-        spark.conf.set("spark.checkpoint.dir", conf_dir)
+        folder = tempfile.mkdtemp(prefix="relkit-")
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(conf_dir)
-    return conf_dir.rstrip("/")
+        sc.setCheckpointDir(folder)
+    sc._relkit_work_dir = folder
+    return folder.rstrip("/")
 
 
 def new_path(spark: SparkSession, name: str) -> str:

@@ -15,9 +15,8 @@ def data_dir(sf: str = "sf0.01") -> str:
 def spark():
     session = build_session("local[4]", app_name="relkit-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="relkit-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="relkit-tests-"))
     yield session
     session.stop()
 
