@@ -113,3 +113,16 @@ def test_change_scenarios(spark, seed, request_row, outcome):
         assert mc[3] == (80, 80) and mc[4] == (80, 4)
         assert after["rating_evaluation"].where("id_evaluated_person = 80").count() == 2
         assert [tuple(r) for r in after["person_comment"].where("id_comment = 3").collect()] == [(80, 3)]
+
+
+def test_namesakes_and_null_means(spark, seed):
+    # A made-up namesake of person 6 rated as lector, and a person whose only rating has no stars.
+    people = seed["person"].unionByName(spark.createDataFrame(
+        [(11, None, "cv", "Mila", "Tabletkovna", "l11", "pw", None, None, "m11@x.test", None, 0, "info"),
+         (12, None, "cv", "Null", "Stars", "l12", "pw", None, None, "m12@x.test", None, 0, "info")], D.PERSON.schema))
+    ratings = seed["rating_evaluation"].unionByName(spark.createDataFrame(
+        [("lector", 1, 11, 4), ("lector", 2, 11, 3), ("lector", 3, 12, None)], D.RATING.schema))
+    rows = [tuple(r) for r in R.lectors_rating(people, ratings).collect()]
+    assert rows[0] == ("Null", "Stars", None)
+    assert ("Mila", "Tabletkovna", 5.0) in rows and ("Mila", "Tabletkovna", 3.5) in rows
+    assert len(rows) == 5
