@@ -1,7 +1,6 @@
 """JSON place filters against a Python model of the same rules."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from relkit.functions import json as J
 from relkit.plans import quality, reports
@@ -80,4 +79,3 @@ def test_filter_jobs_keep_whole_rows(spark):
     out = quality.json_contains(spark, d)
     assert out.columns == mc.columns
     assert out.count() == mc.where(J.doc_contains("place", '{"house_num": 2}')).count()
-    assert F is not None
