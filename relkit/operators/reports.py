@@ -290,3 +290,22 @@ def message_threads(messages: DataFrame) -> DataFrame:
                          F.greatest("id_sender", "id_recipient").alias("person_b"))
             .agg(F.count(F.lit(1)).alias("messages"), F.min("date_of_sending").alias("first_sent"),
                  F.max("date_of_sending").alias("last_sent")))
+
+
+def monthly_attendance(master_class: DataFrame, visit: DataFrame) -> DataFrame:
+    """Per calendar month of class start: classes starting, visit rows naming
+    them, and distinct visitors among those rows.  Classes whose start does not
+    parse are left out.  Visitors are first reduced to distinct (month, person)
+    pairs, so no month's visits are gathered in one task."""
+    from relkit.functions.temporal import parse_minute_timestamp
+    classes = (master_class.select("id", F.trunc(parse_minute_timestamp("start").cast("date"), "month").alias("month"))
+               .where(F.col("month").isNotNull()))
+    per_class = visit.groupBy(F.col("id_master_class").alias("id"), "id_person").agg(F.count(F.lit(1)).alias("n"))
+    visits = per_class.join(classes, "id")
+    people = (visits.where(F.col("id_person").isNotNull()).select("month", "id_person").distinct()
+              .groupBy("month").agg(F.count(F.lit(1)).alias("visitors")))
+    totals = visits.groupBy("month").agg(F.sum("n").alias("visits"))
+    held = classes.groupBy("month").agg(F.count(F.lit(1)).alias("classes"))
+    return (held.join(totals, "month", "left").join(people, "month", "left")
+            .select("month", "classes", F.coalesce(F.col("visits"), F.lit(0)).cast("long").alias("visits"),
+                    F.coalesce(F.col("visitors"), F.lit(0)).alias("visitors")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from relkit.operators import reports as R
+from relkit.plans.quality import temporal_sql as _temporal_sql
 from relkit.sources.tables import read_table
 
 
@@ -205,3 +206,15 @@ MESSAGE_THREADS_SQL = """
 SELECT least(id_sender, id_recipient) AS person_a, greatest(id_sender, id_recipient) AS person_b,
        count(*) AS messages, min(date_of_sending) AS first_sent, max(date_of_sending) AS last_sent
 FROM messages WHERE id_sender IS NOT NULL AND id_recipient IS NOT NULL GROUP BY 1, 2"""
+
+
+def monthly_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = lambda n: read_table(spark, tables_dir, n)
+    return R.monthly_attendance(t("master_class"), t("visit"))
+
+MONTHLY_ATTENDANCE_SQL = f"""
+WITH classes AS (SELECT id, CAST(date_trunc('month', {_temporal_sql('start')}) AS DATE) AS month FROM master_class),
+     c AS (SELECT * FROM classes WHERE month IS NOT NULL)
+SELECT c.month, count(DISTINCT c.id) AS classes, count(v.id_master_class) AS visits,
+       count(DISTINCT v.id_person) AS visitors
+FROM c LEFT JOIN visit v ON v.id_master_class = c.id GROUP BY c.month"""

@@ -20,6 +20,7 @@ CASES = {
     "lector_search": (reports.lector_search, reports.LECTOR_SEARCH_SQL),
     "organizer_classes": (reports.organizer_classes, reports.ORGANIZER_CLASSES_SQL),
     "message_threads": (reports.message_threads, reports.MESSAGE_THREADS_SQL),
+    "monthly_attendance": (reports.monthly_attendance, reports.MONTHLY_ATTENDANCE_SQL),
     "check_not_null": (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
     "check_enum": (quality.check_enum, quality.CHECK_ENUM_SQL),
     "check_predicate": (quality.check_predicate, quality.CHECK_PREDICATE_SQL),
