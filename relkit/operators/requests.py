@@ -28,7 +28,7 @@ from collections import Counter, defaultdict
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relkit import domain as D
@@ -77,8 +77,21 @@ def _fold(rows: pd.DataFrame) -> pd.DataFrame:
         if new is not None:
             values[t].setdefault(new, new)
     row_of = {v: v for (t, v), e in exists.items() if t == "person" and e}  # current id -> original row
+    class_row_at = {v: v for (t, v), e in exists.items() if t == "master_class" and e}
+    deleted_at = {t: {} for t in TARGETS}
     decrements = Counter()
     out = []
+    # Which class row each named class value points at, from which request on.
+    segments, attached = [], {}
+
+    def note_attachments(rid):
+        for orig, cur in values["master_class"].items():
+            row = class_row_at.get(cur) if cur is not None else None
+            if orig not in attached or attached[orig] != row:
+                attached[orig] = row
+                segments.append((orig, row, rid))
+
+    note_attachments(-1)
 
     def move(t, a, b):
         for orig, cur in values[t].items():
@@ -110,6 +123,8 @@ def _fold(rows: pd.DataFrame) -> pd.DataFrame:
             elif t == "master_class":
                 if key in classes:
                     classes[new] = classes.pop(key)
+                class_row_at[new] = class_row_at.pop(key)
+                note_attachments(rid)
             else:
                 clinks[new].update(clinks.pop(key, Counter()))
                 if key in authors:
@@ -130,13 +145,19 @@ def _fold(rows: pd.DataFrame) -> pd.DataFrame:
                 row_of.pop(key, None)
             elif t == "master_class":
                 classes.pop(key, None)
+                class_row_at.pop(key, None)
             else:
                 clinks.pop(key, None)
                 author = authors.pop(key, None)
                 if author is not None and exists.get(("person", author), False):
                     decrements[row_of.get(author, author)] += 1
             exists[(t, key)] = False
+            for orig, cur in values[t].items():
+                if cur == key:
+                    deleted_at[t][orig] = rid
             move(t, key, None)
+            if t == "master_class":
+                note_attachments(rid)
             out.append(("outcome", rid, "applied", None))
         else:
             out.append(("outcome", rid, "rejected", "not_found"))
@@ -144,7 +165,10 @@ def _fold(rows: pd.DataFrame) -> pd.DataFrame:
     for t, mapping in values.items():
         for orig, cur in mapping.items():
             if cur != orig:
-                records.append(dict(kind="fate", tgt=t, a=orig, b=cur, deleted=cur is None))
+                records.append(dict(kind="fate", tgt=t, a=orig, b=cur, deleted=cur is None,
+                                    rid=deleted_at[t].get(orig)))
+    for orig, row, rid in segments:
+        records.append(dict(kind="seg", tgt="master_class", a=orig, b=row, rid=rid))
     for person, n in decrements.items():
         records.append(dict(kind="decr", tgt="person", a=person, n=n))
     columns = ["kind", "rid", "outcome", "reason", "tgt", "a", "b", "deleted", "n"]
@@ -246,7 +270,7 @@ def outcomes(folded: DataFrame) -> DataFrame:
 def _fates(folded: DataFrame, target: str, prefix: str) -> DataFrame:
     return (folded.where((F.col("kind") == "fate") & (F.col("tgt") == target))
             .select(F.col("a").alias(f"{prefix}_old"), F.col("b").alias(f"{prefix}_new"),
-                    F.col("deleted").alias(f"{prefix}_gone")))
+                    F.col("deleted").alias(f"{prefix}_gone"), F.col("rid").alias(f"{prefix}_rid")))
 
 
 def _follow(df: DataFrame, column: str, fates: DataFrame, prefix: str, on_delete: str) -> DataFrame:
@@ -277,13 +301,25 @@ def apply_fates(folded: DataFrame, tables: dict[str, DataFrame]) -> dict[str, Da
                 df = _follow(df, fk.column, fates[fk.parent], "f",
                              "cascade" if fk.on_delete == "cascade" else "set_null")
         out[spec.name] = df.select(*spec.names)
-    # Visits removed with a deleted person lower their (surviving) class's counter.
-    people_gone = fates["person"].where("f_gone").select(F.col("f_old").alias("id_person"))
+    # Visits removed with a deleted person lower the counter of the class row
+    # their class value named at that moment, if that row still exists at the end.
+    people_gone = fates["person"].where("f_gone").select(F.col("f_old").alias("id_person"),
+                                                          F.col("f_rid").alias("t"))
+    lost = tables["visit"].join(people_gone, "id_person").select(F.col("id_master_class").alias("w"), "t")
+    after = Window.partitionBy("w").orderBy("from_rid")
+    segs = (folded.where(F.col("kind") == "seg")
+            .select(F.col("a").alias("w"), F.col("b").alias("row"), F.col("rid").alias("from_rid"))
+            .withColumn("to_rid", F.lead("from_rid").over(after)))
+    named_values = segs.select("w").distinct()
+    in_play = (lost.join(segs, "w")
+               .where((F.col("from_rid") < F.col("t")) & (F.col("to_rid").isNull() | (F.col("t") < F.col("to_rid"))))
+               .where(F.col("row").isNotNull()).select("row"))
+    elsewhere = lost.join(named_values, "w", "left_anti").select(F.col("w").alias("row"))
     classes = fates["master_class"]
-    lost = (tables["visit"].join(people_gone, "id_person", "left_semi")
-            .join(classes, F.col("id_master_class") == F.col("f_old"), "left")
+    lost = (in_play.unionByName(elsewhere)
+            .join(classes, F.col("row") == F.col("f_old"), "left")
             .where(~F.coalesce(F.col("f_gone"), F.lit(False)))
-            .select(F.coalesce(F.col("f_new"), F.col("id_master_class")).alias("id"))
+            .select(F.coalesce(F.col("f_new"), F.col("row")).alias("id"))
             .groupBy("id").agg(F.count(F.lit(1)).alias("k")))
     out["master_class"] = _lower(out["master_class"], lost, "visitors_count")
     person_fates = fates["person"]

@@ -126,3 +126,20 @@ def test_namesakes_and_null_means(spark, seed):
     assert rows[0] == ("Null", "Stars", None)
     assert ("Mila", "Tabletkovna", 5.0) in rows and ("Mila", "Tabletkovna", 3.5) in rows
     assert len(rows) == 5
+
+
+def test_counter_follows_the_row_named_at_deletion_time(spark, seed):
+    from tests.models import apply_requests
+    tables = dict(seed)
+    tables["master_class"] = seed["master_class"].withColumn(
+        "visitors_count", F.when(F.col("id") == 1, F.lit(3)).otherwise(F.col("visitors_count")))
+    # Person 10 visits class 1 and the not-yet-existing class id 77.
+    tables["visit"] = seed["visit"].unionByName(spark.createDataFrame([(None, 77, 10), (None, 1, 10)], D.VISIT.schema))
+    requests = [("person", "delete", 10, None), ("master_class", "rekey", 1, 77)]
+    folded = Q.fold_requests(spark, requests_frame(spark, requests), tables)
+    after = Q.apply_fates(folded, tables)
+    got = {r["id"]: r["visitors_count"] for r in after["master_class"].collect()}
+    model = {n: [r.asDict() for r in df.collect()] for n, df in tables.items()}
+    apply_requests(model, [r.asDict() for r in requests_frame(spark, requests).collect()])
+    assert got == {r["id"]: r["visitors_count"] for r in model["master_class"]}
+    assert got[77] == 2
