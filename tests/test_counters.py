@@ -134,3 +134,14 @@ def test_stream_visit_merge_matches_batch(spark):
     state = S.stream_visit_changes(spark, src, t["visit"], t["master_class"], t["person"], max_files_per_trigger=1)
     got = state.final("visit_pairs")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_stream_comment_counters_match_batch(spark):
+    d = data_dir("odd")
+    t = read_tables(spark, d, ["person", "comment_changes"])
+    want = {r["id"]: r["comments_count"] for r in K.maintained_comments(t["person"], t["comment_changes"]).collect()}
+    src = new_path(spark, "stream-src")
+    _split_log(spark, d, "comment_changes", 3, src)
+    state = S.stream_comments_count(spark, src, t["person"], max_files_per_trigger=1)
+    got = {r["id"]: r["comments_count"] for r in state.final("counters").collect()}
+    assert got == want
