@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relkit.llm import near_text, packing, personal_data, toxicity
+from relkit.llm.joins import join_listed
 from relkit.sources.store import write_and_read
 from relkit.sources.tables import table_path
 
@@ -24,8 +25,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id."""
-    kept = near_text.near_duplicates(spark, docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    dropped = near_text.near_duplicates(spark, docs).where("not kept").select("doc_id")
+    return join_listed(spark, docs, dropped, "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -179,7 +179,7 @@ def encode_documents(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTE
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
         encode = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks.value,
-                                   special_tokens={})._core_bpe.encode_single_piece
+                                   special_tokens={})._encode_single_piece
         known: dict[bytes, list[int]] = {}
         for batch in batches:
             for row in batch.to_pylist():

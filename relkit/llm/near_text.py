@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from relkit.llm.arrays import binary_array, slices_by_size, text_sizes
 from relkit.llm.components import connected_components
+from relkit.llm.joins import join_listed
 from relkit.session import ship_package
 from relkit.sources.store import write_and_read
 
@@ -248,8 +249,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, mis
                              "buckets")
     own_cell = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("cells"))
     members = write_and_read(spark, banded.join(buckets, "bucket").withColumn("own", own_cell), "bucket-members")
-    wanted = members.select("doc_id").distinct()
-    sets = _shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), slice_bytes)
+    wanted = join_listed(spark, docs.select("doc_id", "text"), members.select("doc_id").distinct(), "left_semi")
+    sets = _shingle_sets(wanted, slice_bytes)
     profiles = write_and_read(spark, sets.join(classes.select("doc_id", "signature"), "doc_id"), "profiles")
 
     every_cell = F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)

@@ -13,7 +13,9 @@ from __future__ import annotations
 import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from itertools import count, islice
+from functools import lru_cache
+from itertools import chain, count, islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +32,37 @@ SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+CLOSING_MARKS = ".,;:!?"
+WORD_END = b"\xff"  # stands for the mark </w>; no UTF-8 text holds this byte
+
+
+def merge_table(vocabulary: dict[str, int]):
+    """A function from a word's bytes and WORD_END to its ids, for a byte-level vocabulary.
+
+    Such vocabularies write printable Latin-1 bytes as themselves and the others, in
+    order, as the characters from 256 on."""
+    import tiktoken
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in set(printable)]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
+    ranks = {bytes(byte[c] for c in t.removesuffix("</w>")) + WORD_END * t.endswith("</w>"): i
+             for t, i in vocabulary.items() if set(t.removesuffix("</w>")) <= byte.keys()}
+    ranks.setdefault(WORD_END, max(ranks.values()) + 1)
+    return tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+
+
 class WordEncoder:
     """Token ids of whole texts through a cache of white-space separated words.
 
-    Right for tokenizers whose splitting never joins text across white space
-    and drops the white space itself.  ``max_words`` bounds the cache."""
+    Right for byte-level BPE tokenizers with word ends whose ids follow the order of
+    their merges, which drop white space and leave a word of lower-case letters whole.
+    Such words need the merges alone, which tiktoken applies in a third of the time.
+    ``max_words`` bounds the cache."""
 
-    def __init__(self, tokenizer_file: str, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 400_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merge = merge_table(self.tokenizer.get_vocab(with_added_tokens=False))
         self.max_words = max_words
         self._reset()
 
@@ -48,14 +72,26 @@ class WordEncoder:
         self.used = 0
         self.starts = np.zeros(1, np.int64)
 
+    def _letters(self, word: str) -> list[int] | None:
+        """Ids of a word of letters, closing marks allowed; None for any other."""
+        core = word.rstrip(CLOSING_MARKS)
+        if not (low := core.lower()).isalpha() or "Σ" in core or not is_normalized("NFC", core):
+            return None
+        ids = self.merge(low.encode() + WORD_END)
+        return ids if core is word else ids + self.merge(word[len(core):].encode() + WORD_END)
+
     def _learn(self, known: int):
         new = list(islice(reversed(self.words), len(self.words) - known))[::-1]
-        pieces = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        pieces = [self._letters(w) for w in new]
+        others = [i for i, p in enumerate(pieces) if p is None]
+        encoded = self.tokenizer.encode_batch_fast([new[i] for i in others], add_special_tokens=False)
+        for i, e in zip(others, encoded, strict=True):
+            pieces[i] = e.ids
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         end = self.used + int(lengths.sum())
         if end > len(self.flat):
             self.flat = np.concatenate([self.flat, np.empty(max(end, len(self.flat)), np.uint32)])
-        self.flat[self.used:end] = np.fromiter((i for p in pieces for i in p), np.uint32, end - self.used)
+        self.flat[self.used:end] = np.fromiter(chain.from_iterable(pieces), np.uint32, end - self.used)
         self.starts = np.concatenate([self.starts, self.used + np.cumsum(lengths)])
         self.used = end
 
@@ -84,22 +120,26 @@ class WordEncoder:
         return np.array([i for t, i in self.tokenizer.get_vocab().items() if ends.fullmatch(t)], np.uint32)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The Python worker's encoder, so that later tasks find its words."""
+    return WordEncoder(tokenizer_file)
+
+
 def possible_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, total: int, sentence_penalty: float,
                   inside_penalty: float, longest_gap: int) -> tuple[np.ndarray, np.ndarray]:
     """Token positions at which a window may end, ascending, with their penalties.
 
     A stretch longer than ``longest_gap`` without a document or sentence end
     also offers cuts inside it, so that no sentence can exceed a window."""
-    marks = np.unique(np.concatenate([[0], doc_ends, sentence_ends, [total]]))
-    gaps = np.diff(marks)
-    extra = np.concatenate([np.arange(marks[i] + longest_gap, marks[i + 1], longest_gap)
-                            for i in np.flatnonzero(gaps > longest_gap)] or [np.empty(0, np.int64)])
-    cuts = np.unique(np.concatenate([marks, extra])).astype(np.int64)
-    penalty = np.full(len(cuts), inside_penalty)
-    penalty[np.isin(cuts, sentence_ends)] = sentence_penalty
-    penalty[np.isin(cuts, doc_ends)] = 0.0
-    penalty[[0, -1]] = 0.0
-    return cuts, penalty
+    penalty = np.full(total + 1, np.inf)
+    penalty[sentence_ends] = sentence_penalty
+    penalty[doc_ends] = penalty[[0, total]] = 0.0
+    marks = np.flatnonzero(penalty < np.inf)
+    for i in np.flatnonzero(np.diff(marks) > longest_gap):
+        penalty[marks[i] + longest_gap:marks[i + 1]:longest_gap] = inside_penalty
+    cuts = np.flatnonzero(penalty < np.inf)
+    return cuts, penalty[cuts]
 
 
 def choose_windows(cuts: np.ndarray, penalty: np.ndarray, window: int) -> list[int]:
@@ -186,7 +226,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         closing = encoder.sentence_ends()
         stream = _Stream(window, TaskContext.get().partitionId() << 40)
         for batch in batches:

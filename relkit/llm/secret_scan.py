@@ -16,7 +16,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relkit.sources.store import write_and_read
+from relkit.llm.joins import join_listed
 
 
 @dataclass(frozen=True)
@@ -126,8 +126,8 @@ def find_secrets(spark: SparkSession, docs: DataFrame, rules: tuple[Rule, ...] =
     empty = F.array().cast("array<struct<start:int,end:int,kind:string,base:boolean>>")
     read_all = docs.select("doc_id", F.concat(empty, *[F.coalesce(rule_spans(F.col("text"), r), empty)
                                                        for r in rules if r not in indexed]).alias("scanned"))
-    asked = write_and_read(spark, candidates(spark, docs, indexed), "secret-candidates")
-    verified = docs.join(asked, "doc_id").select("doc_id", F.concat(empty, *[
+    asked = join_listed(spark, docs, candidates(spark, docs, indexed), "inner")
+    verified = asked.select("doc_id", F.concat(empty, *[
         F.coalesce(F.when(F.array_contains("kinds", r.kind), rule_spans(F.col("text"), r)), empty)
         for r in indexed]).alias("verified")).where(F.size("verified") > 0)
     rank = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)])
