@@ -32,7 +32,7 @@ ROUTED = "bucket int, block long, kind string, words binary, counts binary, plac
 RESOLVED = "block long, kind string, ids binary, lengths binary, counts binary, places binary"
 ENCODED = "doc_id long, ids binary"
 #: Encoded words that one Python worker remembers before it starts afresh.
-MAX_WORDS = 500_000
+MAX_WORDS = 300_000
 
 
 def read_ranks(spark: SparkSession, rank_file: str) -> dict[bytes, int]:
@@ -93,7 +93,7 @@ def _unpack(data: bytes, kind: str, n: int) -> np.ndarray:
 
 
 def _pack_gaps(values: np.ndarray) -> bytes:
-    """Non-negative integers with their bytes in four planes, which compress well."""
+    """Integers modulo 2**32 with their bytes in four planes, which compress well."""
     return np.int64(len(values)).tobytes() + _pack(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
 
 
@@ -124,20 +124,23 @@ def _routed_rows(block: int, words: list[str], codes: np.ndarray, hot: int, buck
         places = gather_runs(order, start[own], size[own])
         firsts = np.cumsum(size[own]) - size[own]
         gaps = np.diff(places, prepend=0)
-        gaps[firsts] = places[firsts]
+        gaps[firsts] = np.diff(places[firsts], prepend=0)  # words come in the order in which they first occur
         yield int(b), block, "words", _write_words([words[w] for w in word[own]]), _pack_gaps(size[own]), \
             _pack_gaps(gaps)
 
 
 def _write_words(words: list[str]) -> bytes:
-    """Words in one blob: parted by NUL, or led by their lengths if one holds a NUL."""
+    """Words in one compressed blob: parted by NUL, or led by their lengths if one holds a NUL."""
     if (text := "\0".join(words)).count("\0") == len(words) - 1:
-        return b"\0" + text.encode()
-    blobs = [w.encode() for w in words]
-    return b"\1" + np.array([len(blobs), *map(len, blobs)], "<i8").tobytes() + b"".join(blobs)
+        data = b"\0" + text.encode()
+    else:
+        blobs = [w.encode() for w in words]
+        data = b"\1" + np.array([len(blobs), *map(len, blobs)], "<i8").tobytes() + b"".join(blobs)
+    return np.int64(len(data)).tobytes() + _pack(np.frombuffer(data, np.uint8))
 
 
 def _read_words(data: bytes) -> list[bytes]:
+    data = _unpack(data[8:], "u1", int(np.frombuffer(data, np.int64, 1)[0])).tobytes()
     if data[0] == 0:
         return data[1:].split(b"\0")
     n = int(np.frombuffer(data, "<i8", 1, 1)[0])
@@ -209,8 +212,10 @@ def encode_documents(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTE
             if r["kind"] == "words":
                 counts, gaps, own = (_unpack_gaps(r[k]) for k in ("counts", "places", "lengths"))
                 firsts = np.cumsum(counts) - counts
+                begin = np.cumsum(gaps[firsts]) % 2**32
+                gaps[firsts] = 0
                 run = np.cumsum(gaps)
-                places = run - np.repeat(run[firsts] - gaps[firsts], counts)
+                places = run + np.repeat(begin - run[firsts], counts)
                 ids = _unpack_gaps(r["ids"]).astype("<u4")
                 starts[places] = np.repeat(used + np.cumsum(own) - own, counts)
                 lengths[places] = np.repeat(own, counts)
@@ -248,7 +253,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int):
         yield names, texts
 
 
-def decode_documents(encoded: DataFrame, rank_file: str, slice_ids: int = 2_000_000) -> DataFrame:
+def decode_documents(encoded: DataFrame, rank_file: str, slice_ids: int = 200_000) -> DataFrame:
     """(doc_id, ids, decoded): the bytes that the ids of ``encode_documents`` stand for.
 
     The token-byte table has one entry per vocabulary item, a fixed size, so it is
