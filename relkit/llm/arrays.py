@@ -11,9 +11,10 @@ def gather_runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     total = int(lengths.sum())
     if total == 0:
         return flat[:0]
-    ends = np.cumsum(lengths)
-    shift = np.repeat(starts - (ends - lengths), lengths)
-    return flat[shift + np.arange(total, dtype=shift.dtype)]
+    kind = np.int32 if max(total, len(flat)) < 2**31 else np.int64  # places take more room than what they point at
+    shift = np.repeat((starts - (np.cumsum(lengths) - lengths)).astype(kind), lengths)
+    shift += np.arange(total, dtype=kind)
+    return flat[shift]
 
 
 def slices_by_size(sizes: np.ndarray, limit: int):

@@ -206,7 +206,7 @@ def encode_documents(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTE
         rows = table.to_pylist()
         head = next(r for r in rows if r["kind"] == "documents")
         names, sizes = np.frombuffer(head["ids"], "<i8"), np.frombuffer(head["counts"], "<i8")
-        flat, starts, lengths = [], np.zeros(int(sizes.sum()), np.int64), np.zeros(int(sizes.sum()), np.int64)
+        flat, (starts, lengths) = [], np.zeros((2, int(sizes.sum())), np.int32)
         used = 0
         for r in rows:
             if r["kind"] == "words":
