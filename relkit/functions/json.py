@@ -32,7 +32,7 @@ _WS = "[ \\t\\n\\r]"
 # backtracking on long strings.
 _STRING_TOKEN = '"(?:[^"\\\\]++|\\\\.)*+"'
 _SCALAR = ('^(?:' + _STRING_TOKEN + '|-?(?:0|[1-9][0-9]*)(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?'
-           '|true|false|null)$')
+           '|true|false|null)\\z')
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -56,8 +56,8 @@ def _ends_at_end(text: Column) -> Column:
             (acc["z"] + F.when(
                 (ch != "") & (acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1) == 0), 1
             ).otherwise(0)).alias("z")),
-    )["z"]
-    composite = stripped.rlike("[\\]}]$") & (depth == 1)
+    )
+    composite = stripped.rlike("[\\]}]\\z") & (depth["z"] == 1) & (depth["d"] == 0)
     trimmed = F.regexp_replace(text, "^" + _WS + "+|" + _WS + "+$", "")
     return F.when(text.rlike("^" + _WS + "*[\\[{]"), composite).otherwise(trimmed.rlike(_SCALAR))
 
@@ -132,13 +132,25 @@ def _scalar_equals(v: Column, lit) -> Column:
     if isinstance(lit, bool):
         return (_type(v) == "BOOLEAN") & (F.try_variant_get(v, "$", "boolean") == F.lit(lit))
     if isinstance(lit, Decimal):
-        return is_number(v) & (F.try_variant_get(v, "$", "decimal(38,18)")
-                               == F.lit(lit).cast("decimal(38,18)"))
+        return is_number(v) & _same_number(v, lit)
     if isinstance(lit, str):
         return is_string(v) & (string_value(v) == F.lit(lit))
     raise TypeError(f"not a JSON scalar: {lit!r}")
 
 
+def _same_number(v: Column, lit: Decimal) -> Column:
+    """Equality by value.  Decimals and integers are compared as decimals with as many
+    places as fit beside the literal's whole digits, and as doubles too, which tells
+    apart what those places cannot hold; numbers written with an exponent are doubles."""
+    as_double = F.try_variant_get(v, "$", "double") == F.lit(float(lit))
+    whole = max(1, lit.adjusted() + 1) if lit else 1
+    if whole > 38:
+        return as_double
+    places = min(38 - whole, max(18, -lit.as_tuple().exponent))
+    exact = F.try_variant_get(v, "$", f"decimal(38,{places})") == F.lit(f"{lit:f}").cast(f"decimal(38,{places})")
+    return F.when(_type(v).isin("DOUBLE", "FLOAT"), as_double).otherwise(as_double & exact)
+
+
 def equals_value(v: Column, lit) -> Column:
     """``v`` equals the parsed literal: same type, numbers by value, objects as
     key sets in any order, arrays position by position."""
@@ -226,8 +238,10 @@ def field_text(c, key: str) -> Column:
     as JSON text; NULL for JSON null; objects and arrays as JSON text.  NULL
     when the document is not a well-formed object or lacks the key."""
     child = field(document(c), key)
-    return F.when(is_string(child), string_value(child)).when(
-        child.isNotNull() & ~is_json_null(child), F.to_json(child))
+    # The document's own text keeps 2.0 apart from 2 and the order of keys; its path
+    # syntax has no way to write a quote.
+    written = F.to_json(child) if "'" in key else F.get_json_object(_col(c), f"$['{key}']")
+    return F.when(is_string(child), string_value(child)).when(child.isNotNull() & ~is_json_null(child), written)
 
 
 def field_string(c, key: str) -> Column:

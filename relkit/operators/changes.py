@@ -153,7 +153,7 @@ def update_where(master_class: DataFrame, as_of: str) -> DataFrame:
 
 # ---- merges of change logs --------------------------------------------------------------
 
-def _pair_key(cm="id_master_class", cp="id_person"):
+def pair_key(cm="id_master_class", cp="id_person"):
     """The (class, person) pair as one key; struct equality treats NULL fields
     as equal, so (NULL, 5) rows group and join together."""
     return F.struct(F.col(cm).alias("m"), F.col(cp).alias("p"))
@@ -177,7 +177,7 @@ def visit_change_steps(visit_changes: DataFrame, master_class: DataFrame, person
     log = log.withColumn("reason", reason)
     quarantine = log.where(F.col("reason").isNotNull()).select(*visit_changes.columns, "reason")
     steps = (log.where(F.col("reason").isNull())
-             .select(_pair_key().alias("key"), "seq",
+             .select(pair_key().alias("key"), "seq",
                      F.when(F.col("_op") == "INSERT", 1).otherwise(-1).alias("d")))
     return steps, quarantine
 
@@ -190,7 +190,7 @@ def merge_visit_changes(visit: DataFrame, visit_changes: DataFrame, master_class
     seq order.  Returns (pairs, quarantine): pairs is (id_master_class,
     id_person, n_rows) for pairs still present."""
     steps, quarantine = visit_change_steps(visit_changes, master_class, person)
-    start_pairs = (visit.select(_pair_key().alias("key"), F.lit(1).cast("long").alias("s"))
+    start_pairs = (visit.select(pair_key().alias("key"), F.lit(1).cast("long").alias("s"))
                    .unionByName(steps.select("key", F.lit(0).cast("long").alias("s")))
                    .groupBy("key").agg(F.sum("s").alias("s")))
     kwargs = {"chunk_span": chunk_span} if chunk_span else {}
@@ -204,7 +204,7 @@ def merge_visit_changes(visit: DataFrame, visit_changes: DataFrame, master_class
 def visit_rows_from_counts(visit: DataFrame, pairs: DataFrame) -> DataFrame:
     """The visit table holding ``n_rows`` rows per pair: existing rows are kept
     (with their address) up to that number, added rows get a NULL address."""
-    key = _pair_key()
+    key = pair_key()
     existing_rows = visit.withColumn("_key", key)
     target = pairs.select(key.alias("_key"), "n_rows")
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from relkit.session import work_dir
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 10000) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node in its component.
 
     nodes: (node) strings; edges: (src, dst).  Minimum labels spread along the
@@ -20,7 +19,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
     labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint(eager=True)
-    for _round in range(max_rounds):
+    while True:
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("offer")))
         nxt = (labels.join(offered, "node", "left")
@@ -29,5 +28,4 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
                .checkpoint(eager=True))
         labels = nxt.select("node", "component")
         if nxt.where(F.col("changed")).limit(1).count() == 0:
-            break
-    return labels
+            return labels

@@ -49,7 +49,7 @@ def _split(df: DataFrame, rules: Column, columns: list[str]):
 
 # ---- person: first come, first served on login and email ------------------------------
 
-def _greedy_unique(spark: SparkSession, cand: DataFrame, keys: list[str], max_rounds: int = 1000) -> DataFrame:
+def _greedy_unique(spark: SparkSession, cand: DataFrame, keys: list[str]) -> DataFrame:
     """(id, ok) for candidate rows taken in ascending id: a row is accepted
     unless an already accepted row has the same value in one of ``keys``.
 
@@ -61,7 +61,7 @@ def _greedy_unique(spark: SparkSession, cand: DataFrame, keys: list[str], max_ro
     a single task."""
     work_dir(spark)
     state = cand.select("id", *keys).withColumn("st", F.lit(0))  # 0 open, 1 in, 2 out
-    for _ in range(max_rounds):
+    while True:
         nxt = state
         for i, k in enumerate(keys):
             g = (state.where(F.col(k).isNotNull()).groupBy(k)
@@ -77,8 +77,7 @@ def _greedy_unique(spark: SparkSession, cand: DataFrame, keys: list[str], max_ro
         nxt = nxt.select("id", *keys, st.alias("st")).checkpoint(eager=True)
         state = nxt
         if state.where(F.col("st") == 0).limit(1).count() == 0:
-            break
-    return state.select("id", (F.col("st") == 1).alias("ok"))
+            return state.select("id", (F.col("st") == 1).alias("ok"))
 
 
 def load_person(spark: SparkSession, person: DataFrame):
@@ -98,14 +97,14 @@ def load_person(spark: SparkSession, person: DataFrame):
         F.when(F.coalesce(F.col("_l_id") < F.col("id"), F.lit(False)), F.lit("unique:login")),
         F.when(F.coalesce(F.col("_e_id") < F.col("id"), F.lit(False)), F.lit("unique:email"))),
         lambda x: x.isNotNull())
-    rules = F.when(F.size("_row_rules") > 0, F.col("_row_rules")).otherwise(
-        F.when(F.coalesce(F.col("ok"), F.lit(False)), F.array().cast("array<string>")).otherwise(uniq))
+    rules = F.when(F.coalesce(F.col("ok"), F.lit(False)), F.array().cast("array<string>")).otherwise(
+        F.concat("_row_rules", uniq))
     filled = judged.withColumns({
         "photo": F.coalesce(F.col("photo"), F.lit("empty.jpg")),
         "comments_count": F.coalesce(F.col("comments_count"), F.lit(0)),
     })
-    accepted, quarantine = _split(filled, rules, spec.names)
-    return accepted, quarantine
+    accepted, refused = _split(filled, rules, spec.names)
+    return accepted, person.select(*spec.names).join(refused.select("id", "rules"), "id")  # rejected rows as they came
 
 
 def load_master_class(master_class: DataFrame, people: DataFrame):
@@ -127,12 +126,10 @@ def load_master_class(master_class: DataFrame, people: DataFrame):
         _ref_rule("id_creater", "_c_ok"),
         _ref_rule("id_lector", "_l_ok"),
     ])
-    # Rules are judged on the values as given, before an excess of spaces is cut.
-    out = (_cut_all(df.withColumn("_r", rules), spec)
-           .withColumn("start", F.col("_start")).withColumn("finish", F.col("_finish"))
-           .withColumn("spend", F.coalesce(F.col("spend"), F.lit(False))))
-    accepted, quarantine = _split(out, F.col("_r"), spec.names)
-    return accepted, quarantine
+    accepted, quarantine = _split(df, rules, [*spec.names, "_start", "_finish"])
+    accepted = (_cut_all(accepted, spec).withColumn("start", F.col("_start")).withColumn("finish", F.col("_finish"))
+                .withColumn("spend", F.coalesce(F.col("spend"), F.lit(False))).select(*spec.names))
+    return accepted, quarantine.drop("_start", "_finish")
 
 
 def load_comments(comments: DataFrame, people: DataFrame):
@@ -140,7 +137,8 @@ def load_comments(comments: DataFrame, people: DataFrame):
     df = _known(comments, "id_commentator", people, "_a_ok")
     rules = _rules([("not_null:comment_text", F.col("comment_text").isNull()),
                     *_length_rules(spec), _ref_rule("id_commentator", "_a_ok")])
-    return _split(_cut_all(df.withColumn("_r", rules), spec), F.col("_r"), spec.names)
+    accepted, quarantine = _split(df, rules, spec.names)
+    return _cut_all(accepted, spec), quarantine
 
 
 def load_visit(visit: DataFrame, classes: DataFrame, people: DataFrame):
@@ -179,12 +177,16 @@ def load_rating_evaluation(rating: DataFrame, people: DataFrame):
     ])
     valid, rejected = _split(df, rules, D.RATING.names)
     key = list(D.RATING.primary_key)
-    distinct_rows = valid.distinct()
+    copies = valid.groupBy(*D.RATING.names).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = copies.select(*D.RATING.names)
     per_key = distinct_rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_versions"))
     accepted = distinct_rows.join(per_key.where(F.col("_versions") == 1).select(*key), key, "left_semi")
     ambiguous = (valid.join(per_key.where(F.col("_versions") > 1).select(*key), key, "left_semi")
                  .withColumn("rules", F.array(F.lit("unique:" + "+".join(key)))))
-    return accepted, rejected.unionByName(ambiguous)
+    surplus = (copies.where(F.col("_n") > 1).join(per_key.where(F.col("_versions") == 1).select(*key), key, "left_semi")
+               .withColumn("_i", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))))
+               .select(*D.RATING.names, F.array(F.lit("unique:" + "+".join(key))).alias("rules")))
+    return accepted, rejected.unionByName(ambiguous).unionByName(surplus)
 
 
 def load_comment_links(person_comment: DataFrame, master_class_comment: DataFrame,
@@ -215,7 +217,8 @@ def load_messages(messages: DataFrame, people: DataFrame):
     rules = _rules([("not_null:message_text", F.col("message_text").isNull()),
                     ("not_null:date_of_sending", F.col("date_of_sending").isNull()),
                     *_length_rules(spec), _ref_rule("id_sender", "_s_ok"), _ref_rule("id_recipient", "_r_ok")])
-    return _split(_cut_all(df.withColumn("_r", rules), spec), F.col("_r"), spec.names)
+    accepted, quarantine = _split(df, rules, spec.names)
+    return _cut_all(accepted, spec), quarantine
 
 
 # ---- defaults and literal rows ---------------------------------------------------------

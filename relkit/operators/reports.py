@@ -67,6 +67,24 @@ def register_lectors_rating_function(spark: SparkSession, person: DataFrame, rat
     return name
 
 
+def register_report_functions(spark: SparkSession, person: DataFrame, rating: DataFrame, comments: DataFrame,
+                              person_comment: DataFrame) -> None:
+    """Register two reports as SQL table functions: ``get_organizers_rating()`` and
+    ``comments_for_person(id)``."""
+    organizers_rating(person, rating).createOrReplaceTempView("_organizers_rating_rows")
+    columns = ", ".join(f"{n} {t}" for n, t in spark.table("_organizers_rating_rows").dtypes)
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION get_organizers_rating() RETURNS TABLE ({columns})
+                  RETURN SELECT * FROM _organizers_rating_rows""")
+    authors = person.select(F.col("id").alias("id_commentator"), "name")
+    written = comments.select(F.col("id").alias("id_comment"), "id_commentator", "comment_text")
+    (person_comment.join(written, "id_comment").join(authors, "id_commentator")
+     .select("id_person", "name", "comment_text").createOrReplaceTempView("_person_comment_rows"))
+    spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION comments_for_person(id_num BIGINT)
+                 RETURNS TABLE (name STRING, comment_text STRING)
+                 RETURN SELECT r.name, r.comment_text FROM _person_comment_rows r
+                        WHERE r.id_person = comments_for_person.id_num""")
+
+
 def comments_for_person(person: DataFrame, comments: DataFrame, person_comment: DataFrame,
                         id_num: int) -> DataFrame:
     """Comments written about person ``id_num`` with each author's name; comments

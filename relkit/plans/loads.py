@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from relkit import domain as D
 from relkit.operators import checks as C
 from relkit.operators import loading as LD
+from relkit.operators.generate import last_id
 from relkit.session import new_path
 from relkit.sources.store import write_and_read, write_new
 from relkit.sources.tables import read_table, read_tables
@@ -160,3 +161,22 @@ def open_loaded_database(spark: SparkSession, out_dir: str) -> dict[str, DataFra
     except Exception as exc:
         raise RuntimeError(f"{out_dir} holds no published load") from exc
     return {n: spark.read.parquet(os.path.join(out_dir, n)) for n in names}
+
+
+# Invented people in the form of an insert statement: one row leaves a value to its
+# default, one gives an explicit NULL.
+SAMPLE_COLUMNS = ["education", "cv", "name", "sername", "login", "password", "telephone", "birthday", "email", "photo"]
+SAMPLE_PEOPLE = [
+    ("Harbour College", "Teaches pottery", "Ada", "Quill", "ada.quill", "made-up-1", None, "1988-02-29",
+     "ada@quill.example", LD.DEFAULT),
+    (None, "Restores clocks", "Tomas", "Fenn", "tfenn", "made-up-2", "555-0100", None, "tomas@fenn.example", "tomas.jpg"),
+    ("Night School 4", "Bakes bread", "Ines", "Marlow", "ines_m", "made-up-3", LD.DEFAULT, LD.DEFAULT,
+     "ines@marlow.example", None),
+]
+
+
+def load_values(spark: SparkSession, tables_dir: str, columns: list[str] = SAMPLE_COLUMNS,
+                rows: list[tuple] = SAMPLE_PEOPLE) -> DataFrame:
+    """Literal person rows as typed rows, with defaults and ids after the last one issued."""
+    start = last_id(read_table(spark, tables_dir, "person"))
+    return LD.literal_rows(spark, D.PERSON, columns, rows, start + 1)

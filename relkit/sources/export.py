@@ -81,7 +81,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back: quoted fields may span lines, spaces are kept,
     an empty unquoted field is NULL and "" is the empty string."""
     wire = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    raw = (spark.read.schema(wire).option("header", "false").option("multiLine", "true")
+    raw = (spark.read.schema(wire).option("header", "false").option("multiLine", "true").option("lineSep", "\n")
            .option("quote", '"').option("escape", '"')
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("nullValue", None).option("emptyValue", "")

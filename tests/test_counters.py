@@ -145,3 +145,24 @@ def test_stream_comment_counters_match_batch(spark):
     state = S.stream_comments_count(spark, src, t["person"], max_files_per_trigger=1)
     got = {r["id"]: r["comments_count"] for r in state.final("counters").collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("layout", ["reversed", "redelivered", "folder"])
+def test_streams_take_files_in_any_order(spark, layout):
+    d = data_dir("sf0.01")
+    t = read_tables(spark, d, ["visit", "visit_changes", "master_class", "person"])
+    src = new_path(spark, "stream-src")
+    if layout == "folder":  # a log written by Spark is a folder of part files
+        t["visit_changes"].repartition(3).write.parquet(os.path.join(src, "visit_changes.parquet"))
+    else:
+        files = _split_log(spark, d, "visit_changes", 3, src)
+        for age, file in enumerate(files):
+            os.utime(file, (1_500_000_000 - 60 * age,) * 2)
+        if layout == "redelivered":
+            os.link(files[0], os.path.join(src, "visit_changes-again.parquet"))
+    counters = S.stream_visitors_count(spark, src, t["master_class"], max_files_per_trigger=1).final("counters")
+    want = K.maintained_visitors(t["master_class"], t["visit_changes"])
+    assert sorted(map(tuple, counters.collect())) == sorted(map(tuple, want.collect()))
+    pairs = S.stream_visit_changes(spark, src, t["visit"], t["master_class"], t["person"], max_files_per_trigger=1)
+    want, _ = X.merge_visit_changes(t["visit"], t["visit_changes"], t["master_class"], t["person"])
+    assert sorted(map(tuple, pairs.final("visit_pairs").collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

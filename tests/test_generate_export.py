@@ -81,3 +81,9 @@ def test_csv_quoting_rules(spark):
                                 (7, "plain")], "id long, t string")
     lines = [r["value"] for r in df.select(E.csv_field(F.col("t")).alias("value")).collect()]
     assert lines == ['"a""b"', '" lead"', '""', "", '"x,y"', '"line\nbreak"', "plain"]
+
+
+def test_csv_keeps_every_line_break(spark):
+    rows = [(1, "a\rb"), (2, "a\r\nb"), (3, "\n"), (4, " "), (5, ""), (6, None)]
+    df = spark.createDataFrame(rows, "id long, t string").coalesce(1)
+    assert sorted(map(tuple, E.read_csv(spark, E.export_csv(spark, df), df.schema).collect())) == rows

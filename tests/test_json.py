@@ -14,7 +14,8 @@ from tests.models import load_rows
 EXTRA = ['{"street":"Linden Row","house_num":2.0}', '{"house_num":2e0,"street":"Linden Row"}', '{"house_num":"2"}',
          '{"street":null}', '["street","house_num"]', '"street"', '[2]', '2', '{}', '[]', '{"a":1}{"b":2}',
          '{"a":1} x', '{"a":{"b":1,"b":2}}', ' {"street" : "Linden Row" , "house_num" : 2 } ', 'NaN', '',
-         '{"house_num":[2]}', '{"x":[1,{"house_num":2}]}', '[{"house_num":2}]', '{"street":"Linden\\u0020Row"}']
+         '{"house_num":[2]}', '{"x":[1,{"house_num":2}]}', '[{"house_num":2}]', '{"house_num":2}}', '[2]]', '{"house_num":2}]', '{"house_num":1e-19}',
+         '{"house_num":0}', '{"street":"Linden\\u0020Row"}']
 
 
 def documents(spark, folder):
@@ -79,3 +80,13 @@ def test_filter_jobs_keep_whole_rows(spark):
     out = quality.json_contains(spark, d)
     assert out.columns == mc.columns
     assert out.count() == mc.where(J.doc_contains("place", '{"house_num": 2}')).count()
+
+
+def test_numbers_by_value_and_as_written(spark):
+    docs = spark.createDataFrame([(i, d) for i, d in enumerate(
+        ['{"n":1e-19}', '{"n":0}', '{"n":1e25}', '{"n":10000000000000000000000000}', '{"n":2.0}', '{"n":2}'])], "i int, d string")
+    match = lambda cond: [r.i for r in docs.where(cond).orderBy("i").collect()]
+    assert match(J.doc_equals("d", '{"n":0}')) == [1]
+    assert match(J.doc_contains("d", '{"n":1e25}')) == [2, 3]
+    assert match(J.doc_contains("d", '{"n":2}')) == [4, 5]
+    assert match(J.field_text("d", "n") == "2.0") == [4] and match(J.field_text("d", "n") == "2") == [5]

@@ -150,3 +150,30 @@ def test_load_values_defaults_and_ids(spark):
     assert out[0]["photo"] == "empty.jpg" and out[1]["photo"] is None
     assert out[0]["comments_count"] == 0 and str(out[0]["birthday"]) == "1990-05-01"
     assert out[1]["description_info"] is None
+
+
+def test_rejected_rows_stay_as_they_came(spark):
+    """People and classes made up for the test."""
+    from pyspark.sql import functions as F
+    d = data_dir("odd")
+    person, master_class, rating = (read_table(spark, d, n) for n in ("person", "master_class", "rating_evaluation"))
+    accepted, refused = LD.load_person(spark, person)
+    accepted = accepted.persist()
+    assert refused.drop("rules").select(*person.columns).exceptAll(person).count() == 0
+    _, refused = LD.load_master_class(master_class, accepted)
+    assert refused.drop("rules").select(*master_class.columns).exceptAll(master_class).count() == 0
+    kept, refused = LD.load_rating_evaluation(rating, accepted)
+    assert kept.count() + refused.count() == rating.count()
+    chain = [(i, f"login{i // 2}", f"mail{(i + 1) // 2}") for i in range(1, 60)]  # each row clashes with the next
+    decided = LD._greedy_unique(spark, spark.createDataFrame(chain, "id long, login string, email string"), ["login", "email"])
+    assert [r.id for r in decided.where(F.col("ok")).orderBy("id").collect()] == list(range(1, 60, 2))
+
+
+def test_reports_as_sql_functions(spark):
+    from relkit.operators import reports as R
+    d = data_dir("sf0.01")
+    person, rating, comments, links = (read_table(spark, d, n) for n in ("person", "rating_evaluation", "comments", "person_comment"))
+    R.register_report_functions(spark, person, rating, comments, links)
+    for sql, want in (("get_organizers_rating()", R.organizers_rating(person, rating)),
+                      ("comments_for_person(1)", R.comments_for_person(person, comments, links, 1))):
+        assert sorted(map(str, spark.sql(f"SELECT * FROM {sql}").collect())) == sorted(map(str, want.collect()))
