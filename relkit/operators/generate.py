@@ -56,12 +56,10 @@ def gen_master_class(spark: SparkSession, n: int, start_id: int, seed: int, lect
         F.lit(0).alias("visitors_count"))
 
 
-def _pick_from(spark: SparkSession, draws: DataFrame, ids: DataFrame, pick_col: str, out_col: str) -> DataFrame:
-    """Replace the 1-based index ``pick_col`` by the id at that rank among the distinct ``ids``."""
-    ranked = number_rows(spark, ids.select(F.col("id").alias("_v")).where(F.col("_v").isNotNull()).distinct(),
-                         "_v", 1, id_col="_rank")
-    return (draws.join(ranked, draws[pick_col] == ranked["_rank"])
-            .drop(pick_col, "_rank").withColumnRenamed("_v", out_col))
+def _look_up(spark: SparkSession, draws: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Replace the number in ``column``, counted from 1, by the id at that rank among ``ids``."""
+    ranked = number_rows(spark, ids.select(F.col("id").alias("_id")), "_id", 1, id_col="_rank")
+    return draws.join(ranked, draws[column] == ranked["_rank"]).drop(column, "_rank").withColumnRenamed("_id", column)
 
 
 def gen_visit(spark: SparkSession, n: int, seed: int, master_class: DataFrame | None = None,
@@ -71,21 +69,17 @@ def gen_visit(spark: SparkSession, n: int, seed: int, master_class: DataFrame |
 
     With ``classes`` / ``people`` given, that column is uniform in 1..k;
     otherwise it is uniform over the distinct ids of the given table: the ids
-    are numbered consecutively once and the draws join on that number."""
-    base = _numbers(spark, n, partitions).select("i")
-
-    def column(name, k, table):
-        if k is not None:
-            return base.select("i", uniform_int(seed, name, "i", int(k)).alias(name)), None
-        size = table.select("id").where(F.col("id").isNotNull()).distinct().count()
-        if size == 0:
-            return None, 0
-        draws = base.select("i", uniform_int(seed, name, "i", size).alias("_pick"))
-        return _pick_from(spark, draws, table, "_pick", name), size
-
-    mc, mc_size = column("id_master_class", classes, master_class)
-    pe, pe_size = column("id_person", people, person)
-    if mc is None or pe is None:
-        return spark.createDataFrame([], "adress string, id_master_class long, id_person long")
-    return mc.join(pe, "i").select(F.lit(None).cast("string").alias("adress"),
-                                   F.col("id_master_class").cast("long"), F.col("id_person").cast("long"))
+    are numbered consecutively once and the draws look up that number."""
+    sizes, lookups = {}, {}
+    for name, k, table in (("id_master_class", classes, master_class), ("id_person", people, person)):
+        if k is None:
+            lookups[name] = table.select("id").where(F.col("id").isNotNull()).distinct()
+            k = lookups[name].count()
+            if k == 0:
+                return spark.createDataFrame([], "adress string, id_master_class long, id_person long")
+        sizes[name] = int(k)
+    visits = _numbers(spark, n, partitions).select(*[uniform_int(seed, name, "i", k).alias(name) for name, k in sizes.items()])
+    for name, ids in lookups.items():
+        visits = _look_up(spark, visits, ids, name)
+    return visits.select(F.lit(None).cast("string").alias("adress"),
+                         F.col("id_master_class").cast("long"), F.col("id_person").cast("long"))

@@ -128,8 +128,8 @@ def load_master_class(master_class: DataFrame, people: DataFrame):
     ])
     accepted, quarantine = _split(df, rules, [*spec.names, "_start", "_finish"])
     accepted = (_cut_all(accepted, spec).withColumn("start", F.col("_start")).withColumn("finish", F.col("_finish"))
-                .withColumn("spend", F.coalesce(F.col("spend"), F.lit(False))).select(*spec.names))
-    return accepted, quarantine.drop("_start", "_finish")
+                .select(*spec.names))
+    return apply_defaults(accepted, spec), quarantine.drop("_start", "_finish")
 
 
 def load_comments(comments: DataFrame, people: DataFrame):

@@ -243,12 +243,13 @@ def classes_by_street(master_class: DataFrame) -> DataFrame:
             .groupBy("street").agg(F.count(F.lit(1)).alias("classes")))
 
 
-def approx_distinct_visitors(visit: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per class, an estimate of the distinct visitors (HyperLogLog++ sketches
-    merged map-side, so memory per class is fixed whatever the visit count)."""
+def approx_distinct_visitors(visit: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per class, an estimate of the distinct visitors.  HyperLogLog sketches are merged
+    map-side: small for a class with few visitors, and never above 2**sketch_bits
+    bytes, at which the standard error is below 1 %."""
     return (visit.where(F.col("id_master_class").isNotNull())
             .groupBy("id_master_class")
-            .agg(F.approx_count_distinct("id_person", rsd).cast("double").alias("visitors_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id_person", sketch_bits)).cast("double").alias("visitors_estimate")))
 
 
 def top_liked_classes(likes: DataFrame, k: int = 5) -> DataFrame:

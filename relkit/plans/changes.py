@@ -76,15 +76,15 @@ def apply_visit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insert_rows(spark: SparkSession, tables_dir: str, day: str = "2015-08-12") -> DataFrame:
     """Append one day's subscribe events as one statement: all rows or none.
-    The acceptance and the bad rows are written beside the new visit table."""
+    Only the accepted batch is written, to be read together with the files of visit;
+    the acceptance and the bad rows are written beside it."""
     t = read_tables(spark, tables_dir, ["visit", "visit_changes", "master_class", "person"])
     batch, bad = X.insert_batch(t["visit"], t["visit_changes"], t["master_class"], t["person"], day)
     bad_saved = write_and_read(spark, bad, "insert_rows_bad")
     accepted = bad_saved.limit(1).count() == 0
-    visit = t["visit"].unionByName(batch) if accepted else t["visit"]
-    saved = write_and_read(spark, visit, "visit")
+    visit = t["visit"].unionByName(write_and_read(spark, batch, "visit_batch")) if accepted else t["visit"]
     write_new(spark, spark.createDataFrame([(accepted,)], "accepted boolean"), "insert_rows_status")
-    return X.pair_counts(saved)
+    return X.pair_counts(visit)
 
 
 def assign_ids(spark: SparkSession, tables_dir: str, last_id: int | None = None) -> DataFrame:

@@ -48,11 +48,16 @@ def join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_full_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes and likes full outer joined: classes without likes and likes
-    without a known class both stay."""
+    without a known class both stay.  Written as likes with their classes plus
+    the classes without likes, since Spark can split a popular class's likes in
+    a left join but not in a full one."""
     mc = read_table(spark, tables_dir, "master_class").select("id", "subject")
     likes = read_table(spark, tables_dir, "like_to_master_class")
-    return mc.join(likes, mc["id"] == likes["id_master_class"], "full").select(
-        "id", "subject", "id_evaluator_person", "id_master_class")
+    liked = likes.select("id_master_class").distinct()
+    unliked = mc.join(liked, mc["id"] == liked["id_master_class"], "left_anti")
+    return (likes.join(mc, mc["id"] == likes["id_master_class"], "left")
+            .select("id", "subject", "id_evaluator_person", "id_master_class")
+            .unionByName(unliked, allowMissingColumns=True))
 
 
 def join_semi(spark: SparkSession, tables_dir: str, edu: str = "Kelvar University") -> DataFrame:

@@ -6,6 +6,8 @@ new folder that is never the one being read.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -13,26 +15,37 @@ from pyspark.sql.types import StringType, StructField, StructType
 from relkit.sources.store import new_path
 
 XSI_NS = "http://www.w3.org/2001/XMLSchema-instance"
-_NAME_RE = r"^[A-Za-z_][A-Za-z0-9_.-]*$"
+
+
+def _column(name: str) -> Column:
+    """A column by its exact name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 # ---- XML ------------------------------------------------------------------------------
 
+def element_name(column: str) -> str:
+    """A column name as an XML name: characters that may not stand there become _xHHHH_,
+    as SQL/XML writes them."""
+    return re.sub(r"_(?=x)|^(?=[xX][mM][lL])[xX]|^[^A-Za-z_]|[^A-Za-z0-9_.-]", lambda m: f"_x{ord(m[0]):04X}_", column)
+
+
 def export_xml(spark: SparkSession, df: DataFrame, path: str | None = None,
                root_tag: str = "table", row_tag: str = "row") -> str:
     """Write ``df`` as XML: ``<table>`` of ``<row>`` elements, one child per
     column; NULL is an empty element with ``xsi:nil="true"``.  Markup is
-    escaped, and surrounding spaces and newlines are kept."""
-    import re
-    for c in df.columns:
-        if not re.match(_NAME_RE, c) or c.lower().startswith("xml"):
-            raise ValueError(f"column name is not an XML element name: {c!r}")
+    escaped, and surrounding spaces and newlines are kept.  Readers may skip text
+    made only of white space, so such an element repeats it in the attribute
+    ``blank``."""
     path = path or new_path(spark, "xml")
-    children = [F.struct(F.when(F.col(c).isNull(), F.lit(True)).alias("_xsi:nil"),
-                         F.col(c).cast("string").alias("_VALUE")).alias(c) for c in df.columns]
+    text = {c: _column(c).cast("string") for c in df.columns}
+    children = [F.struct(F.when(t.isNull(), F.lit(True)).alias("@xsi:nil"),
+                         F.when(t.rlike(r"\A\s+\z"), t).alias("@blank"),
+                         t.alias("_VALUE")).alias(element_name(c)) for c, t in text.items()]
     (df.select(*children).write.format("xml")
      .option("rootTag", f'{root_tag} xmlns:xsi="{XSI_NS}"')
      .option("rowTag", row_tag)
+     .option("attributePrefix", "@")
      .option("validateName", "false")
      .option("nullValue", None)
      .mode("errorifexists").save(path))
@@ -42,17 +55,16 @@ def export_xml(spark: SparkSession, df: DataFrame, path: str | None = None,
 def read_xml(spark: SparkSession, path: str, schema: StructType, row_tag: str = "row") -> DataFrame:
     """Read an export back with the given types: a nil element is NULL, an
     empty element without the nil attribute is the empty string."""
-    wire = StructType([StructField(f.name, StructType([StructField("_VALUE", StringType()),
-                                                       StructField("_xsi:nil", StringType())]))
-                       for f in schema.fields])
+    parts = StructType([StructField(n, StringType()) for n in ("_VALUE", "@blank", "@xsi:nil")])
+    wire = StructType([StructField(element_name(f.name), parts) for f in schema.fields])
     raw = (spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", "false")
-           .option("ignoreNamespace", "false").option("valueTag", "_VALUE").option("attributePrefix", "_")
+           .option("ignoreNamespace", "false").option("valueTag", "_VALUE").option("attributePrefix", "@")
            .schema(wire).load(path))
 
     def restore(f: StructField) -> Column:
-        v = F.col(f.name)["_VALUE"]
-        nil = F.coalesce(F.lower(F.col(f.name)["_xsi:nil"]) == "true", F.lit(False))
-        text = F.when(nil, F.lit(None).cast("string")).otherwise(F.coalesce(v, F.lit("")))
+        element = _column(element_name(f.name))
+        nil = F.coalesce(F.lower(element["@xsi:nil"]) == "true", F.lit(False))
+        text = F.when(~nil, F.coalesce(element["@blank"], element["_VALUE"], F.lit("")))
         return text.cast(f.dataType).alias(f.name)
     return raw.select(*[restore(f) for f in schema.fields])
 
@@ -72,18 +84,19 @@ def csv_field(c: Column) -> Column:
 def export_csv(spark: SparkSession, df: DataFrame, path: str | None = None) -> str:
     """Write ``df`` as headerless CSV lines built JVM-side, one file per task."""
     path = path or new_path(spark, "csv")
-    line = F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns]).alias("value")
+    line = F.concat_ws(",", *[csv_field(_column(c)) for c in df.columns]).alias("value")
     df.select(line).write.option("lineSep", "\n").mode("errorifexists").text(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back: quoted fields may span lines, spaces are kept,
-    an empty unquoted field is NULL and "" is the empty string."""
+    an empty unquoted field is NULL and "" is the empty string.  Spark skips empty
+    lines, which is what a NULL looks like in an export of a single column."""
     wire = StructType([StructField(f.name, StringType()) for f in schema.fields])
     raw = (spark.read.schema(wire).option("header", "false").option("multiLine", "true").option("lineSep", "\n")
            .option("quote", '"').option("escape", '"')
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("nullValue", None).option("emptyValue", "")
            .csv(path))
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[_column(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

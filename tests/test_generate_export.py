@@ -68,9 +68,8 @@ def test_exports_round_trip(spark, folder):
     d = data_dir(folder)
     person = read_table(spark, d, "person")
     back = exports.export_xml(spark, d)
-    # Spark's XML reader drops element text made only of white space.
-    want = [tuple(norm(v) if not isinstance(v, str) or v.strip() else "" for v in r) for r in person.collect()]
-    assert_same_rows([tuple(norm(v) for v in r) for r in back.collect()], want)
+    assert_same_rows([tuple(norm(v) for v in r) for r in back.collect()],
+                     [tuple(norm(v) for v in r) for r in person.collect()])
     comments = read_table(spark, d, "comments")
     assert_same_rows([tuple(r) for r in exports.export_csv(spark, d).collect()], [tuple(r) for r in comments.collect()])
 
@@ -83,7 +82,10 @@ def test_csv_quoting_rules(spark):
     assert lines == ['"a""b"', '" lead"', '""', "", '"x,y"', '"line\nbreak"', "plain"]
 
 
-def test_csv_keeps_every_line_break(spark):
-    rows = [(1, "a\rb"), (2, "a\r\nb"), (3, "\n"), (4, " "), (5, ""), (6, None)]
-    df = spark.createDataFrame(rows, "id long, t string").coalesce(1)
-    assert sorted(map(tuple, E.read_csv(spark, E.export_csv(spark, df), df.schema).collect())) == rows
+@pytest.mark.parametrize("write, read", [(E.export_csv, E.read_csv), (E.export_xml, E.read_xml)])
+def test_exports_keep_white_space_and_column_names(spark, write, read):
+    rows = [(1, "a\rb"), (2, "a\r\nb"), (3, "\n"), (4, " "), (5, ""), (6, None), (7, "\r\n\t"), (8, " <b>&amp; ")]
+    df = spark.createDataFrame(rows, "id long, `2 xml.names, _x0020_ & \u0446` string").coalesce(1)
+    back = read(spark, write(spark, df), df.schema)
+    assert back.columns == df.columns
+    assert sorted(map(tuple, back.collect())) == rows

@@ -42,7 +42,7 @@ def model_classes(rows, people):
               and (r["id_lector"] is None or r["id_lector"] in people))
         if ok:
             r = dict(r, subject=cut(r["subject"], 70), helper_firms=cut(r["helper_firms"], 100), start=s, finish=f,
-                     spend=r["spend"] if r["spend"] is not None else False)
+                     spend=r["spend"] if r["spend"] is not None else False, price=price, visitors_count=visitors)
             out.append(r)
     return out
 
