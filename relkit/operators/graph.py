@@ -11,8 +11,9 @@ from relkit.session import work_dir
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node in its component.
 
-    nodes: (node) strings; edges: (src, dst).  Minimum labels spread along the
-    edges each round until no label changes; every round is checkpointed to the
+    nodes: (node); edges: (src, dst).  Minimum labels spread along the edges each
+    round, and every node then takes the label of its label, so a chain needs few
+    rounds.  Rounds go on until no label changes; each is checkpointed to the
     shared folder, so the plan stays short and a lost executor recomputes one
     round only."""
     work_dir(spark)
@@ -26,6 +27,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
                .select("node", F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component")))
                        .alias("component"), (F.col("offer") < F.col("component")).alias("changed"))
                .checkpoint(eager=True))
-        labels = nxt.select("node", "component")
+        further = nxt.select(F.col("node").alias("component"), F.col("component").alias("further"))
+        labels = (nxt.select("node", "component").join(further, "component")
+                  .select("node", F.col("further").alias("component")).checkpoint(eager=True))
         if nxt.where(F.col("changed")).limit(1).count() == 0:
             return labels

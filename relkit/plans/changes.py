@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from relkit.operators import changes as X
 from relkit.operators import counters as K
+from relkit.operators import people as P
 from relkit.operators.generate import last_id as max_id
 from relkit.sources.store import write_and_read, write_new
 from relkit.sources.tables import read_table, read_tables
@@ -107,6 +108,16 @@ def apply_comment_changes(spark: SparkSession, tables_dir: str, last_id: int | N
     return saved
 
 
+def merge_duplicate_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep one account of each person registered more than once and write the changed
+    tables; return the merged ids with the number of values moved."""
+    t = read_tables(spark, tables_dir, ["person", *(name for name, columns in P.REFERENCES.items() if columns)])
+    merged = write_and_read(spark, P.duplicate_people(spark, t["person"]), "merged_people")
+    for name, df in P.merge_people(merged, t).items():
+        write_new(spark, df, name)
+    return P.moved_references(merged, t)
+
+
 # ---- reference SQL (DuckDB dialect, tables as views under their own names) ----------------
 
 DELETE_ROWS_SQL = """
@@ -155,6 +166,22 @@ SELECT seq, (SELECT max(id) FROM comments) + row_number() OVER (ORDER BY seq) AS
 FROM (SELECT DISTINCT seq FROM comment_changes WHERE upper(trim(op)) = 'INSERT')"""
 
 
+MERGE_DUPLICATE_PEOPLE_SQL = """
+WITH RECURSIVE names AS (
+  SELECT id, 'login' AS kind, lower(trim(login)) AS name FROM person WHERE trim(login) <> ''
+  UNION ALL SELECT id, 'email', lower(trim(email)) FROM person WHERE trim(email) <> ''),
+links AS (SELECT DISTINCT a.id AS a, b.id AS b FROM names a JOIN names b USING (kind, name)),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+merged AS (SELECT a AS id, min(b) AS kept_id FROM reached GROUP BY a HAVING min(b) < a),
+named AS (
+  SELECT id_creater AS id FROM master_class UNION ALL SELECT id_lector FROM master_class
+  UNION ALL SELECT id_person FROM visit UNION ALL SELECT id_evaluator_person FROM like_to_master_class
+  UNION ALL SELECT id_evaluator_person FROM rating_evaluation UNION ALL SELECT id_evaluated_person FROM rating_evaluation
+  UNION ALL SELECT id_commentator FROM comments UNION ALL SELECT id_person FROM person_comment
+  UNION ALL SELECT id_sender FROM messages UNION ALL SELECT id_recipient FROM messages)
+SELECT m.id, m.kept_id, count(n.id) AS n_moved FROM merged m LEFT JOIN named n ON n.id = m.id GROUP BY ALL"""
+
+
 def _all_tables(spark, tables_dir):
     from relkit import domain as D
     return read_tables(spark, tables_dir, [t.name for t in D.DOMAIN_TABLES] + ["change_requests"])

@@ -153,6 +153,15 @@ def load_database(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return spark.read.parquet(report_path)
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that load_database rejected, per table and broken rule; a row that breaks
+    several rules counts under each."""
+    out = new_path(spark, "database")
+    load_database(spark, tables_dir, out)
+    return (spark.read.parquet(os.path.join(out, "_quarantine")).select("table_name", F.explode("rules").alias("rule"))
+            .groupBy("table_name", "rule").agg(F.count("*").alias("n_rows")))
+
+
 def open_loaded_database(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The tables of a finished load_database run; refuses a folder whose run
     did not publish (failed or still running)."""

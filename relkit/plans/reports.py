@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from relkit.operators import audience as A
 from relkit.operators import reports as R
 from relkit.plans.quality import temporal_sql as _temporal_sql
 from relkit.sources.tables import read_table
@@ -194,6 +195,31 @@ SELECT id_creater, count(*) AS classes, sum(n)::BIGINT AS visits, first(id ORDER
 FROM mc GROUP BY id_creater"""
 
 
+def class_catchment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.class_catchment(read_table(spark, tables_dir, "master_class"), read_table(spark, tables_dir, "visit"))
+
+
+def visitors_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.visitors_history(read_table(spark, tables_dir, "master_class"), read_table(spark, tables_dir, "visit_changes"))
+
+
+def organizer_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rated organiser with all comments about them, from the two SQL functions."""
+    t = lambda n: read_table(spark, tables_dir, n)
+    R.register_report_functions(spark, t("person"), t("rating_evaluation"), t("comments"), t("person_comment"))
+    return spark.sql("""
+        SELECT o.id, o.name, o.sername, o.rating, c.name AS author, c.comment_text
+        FROM get_organizers_rating() o LEFT JOIN LATERAL comments_for_person(o.id) c""")
+
+
+ORGANIZER_FEEDBACK_SQL = f"""
+SELECT o.*, c.name AS author, c.comment_text
+FROM ({ORGANIZERS_RATING_SQL}) o
+LEFT JOIN (SELECT pc.id_person, a.name, c.comment_text
+           FROM person_comment pc JOIN comments c ON pc.id_comment = c.id JOIN person a ON c.id_commentator = a.id) c
+  ON c.id_person = o.id"""
+
+
 def lector_schedule_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.lector_schedule_conflicts(read_table(spark, tables_dir, "master_class"))
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from relkit.plans import changes, generate, primitives, quality, reports
+from relkit.plans import changes, exports, generate, primitives, quality, reports
 from tests.conftest import data_dir
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -21,6 +21,9 @@ CASES = {
     "organizer_classes": (reports.organizer_classes, reports.ORGANIZER_CLASSES_SQL),
     "message_threads": (reports.message_threads, reports.MESSAGE_THREADS_SQL),
     "monthly_attendance": (reports.monthly_attendance, reports.MONTHLY_ATTENDANCE_SQL),
+    "organizer_feedback": (reports.organizer_feedback, reports.ORGANIZER_FEEDBACK_SQL),
+    "export_query": (exports.export_query, exports.COMMENTS_ON_CLASSES_SQL),
+    "merge_duplicate_people": (changes.merge_duplicate_people, changes.MERGE_DUPLICATE_PEOPLE_SQL),
     "check_not_null": (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
     "check_enum": (quality.check_enum, quality.CHECK_ENUM_SQL),
     "check_predicate": (quality.check_predicate, quality.CHECK_PREDICATE_SQL),
