@@ -24,7 +24,7 @@ they name, so:
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from functools import reduce
 
 import pandas as pd
@@ -45,132 +45,129 @@ def _node(table_col, id_col):
     return F.concat_ws(":", table_col, id_col.cast("string"))
 
 
+class _Value:
+    """One current id and all references that hold it, which move together.
+
+    row is the original id of the row that has this id now, None while references
+    dangle; named lists the original values that have come to be this one."""
+    __slots__ = ("now", "row", "named", "class_refs", "key_refs", "links", "people", "author", "deleted_by", "joined")
+
+    def __init__(self, now: int):
+        self.now, self.row, self.named = now, None, []
+        self.class_refs = self.key_refs = 0  # of a person: references that restrict a delete, or are part of a key
+        self.links = []  # of a comment: (person, how many links)
+        self.people = ()  # of a class: creator and lector
+        self.author = self.deleted_by = self.joined = None
+
+
+def _current(value: _Value) -> _Value:
+    """The value that this one has joined, if any."""
+    end = value
+    while end.joined is not None:
+        end = end.joined
+    while value.joined is not None:
+        value.joined, value = end, value.joined
+    return end
+
+
 def _fold(rows: pd.DataFrame) -> pd.DataFrame:
-    """Apply one component's requests in request_id order."""
-    exists: dict[tuple[str, int], bool] = {}
-    static_class = Counter()
-    nullkey = Counter()
-    classes: dict[int, list] = {}
-    clinks: dict[int, Counter] = defaultdict(Counter)
-    authors: dict[int, int | None] = {}
-    reqs = []
+    """Apply one component's requests in request_id order.
+
+    A key change moves one _Value, whatever number of references hold it, so the time
+    for a request does not grow with the component."""
+    at: dict[str, dict[int, _Value]] = {t: {} for t in TARGETS}
+    original: dict[str, dict[int, _Value]] = {t: {} for t in TARGETS}
+
+    def value(t: str, number) -> _Value | None:
+        if pd.isna(number):
+            return None
+        return at[t].setdefault(int(number), _Value(int(number)))
+
+    def name(t: str, number):
+        if (v := value(t, number)) is not None and v.now not in original[t]:
+            original[t][v.now] = v
+            v.named.append(v.now)
+
+    requests = []
     for r in rows.itertuples(index=False):
         if r.kind == "req":
-            reqs.append((int(r.rid), r.tgt, r.op, int(r.a), None if pd.isna(r.b) else int(r.b)))
+            requests.append((int(r.rid), r.tgt, r.op, int(r.a), None if pd.isna(r.b) else int(r.b)))
+            name(r.tgt, r.a)
+            name(r.tgt, r.b)
         elif r.kind == "exists":
-            exists[(r.tgt, int(r.a))] = bool(r.b)
+            name(r.tgt, r.a)
+            if r.b:
+                value(r.tgt, r.a).row = int(r.a)
         elif r.kind == "pref":
-            static_class[int(r.a)] += int(r.b)
-            nullkey[int(r.a)] += int(r.c)
+            value("person", r.a).class_refs += int(r.b)
+            value("person", r.a).key_refs += int(r.c)
         elif r.kind == "class":
-            classes[int(r.a)] = [None if pd.isna(r.b) else int(r.b), None if pd.isna(r.c) else int(r.c)]
+            people = [p for p in (value("person", r.b), value("person", r.c)) if p is not None]
+            value("master_class", r.a).people = people
+            for p in people:
+                p.class_refs += 1
         elif r.kind == "clink":
-            clinks[int(r.a)][int(r.b)] += int(r.c)
+            value("comments", r.a).links.append((value("person", r.b), int(r.c)))
+            value("person", r.b).key_refs += int(r.c)
         elif r.kind == "cauthor":
-            authors[int(r.a)] = None if pd.isna(r.b) else int(r.b)
-    # value trajectories: original value -> current value, None once deleted
-    values = {t: {} for t in TARGETS}
-    for (t, v) in exists:
-        values[t][v] = v
-    for _, t, _, key, new in reqs:
-        values[t].setdefault(key, key)
-        if new is not None:
-            values[t].setdefault(new, new)
-    row_of = {v: v for (t, v), e in exists.items() if t == "person" and e}  # current id -> original row
-    class_row_at = {v: v for (t, v), e in exists.items() if t == "master_class" and e}
-    deleted_at = {t: {} for t in TARGETS}
-    decrements = Counter()
-    out = []
-    # Which class row each named class value points at, from which request on.
-    segments, attached = [], {}
-
-    def note_attachments(rid):
-        for orig, cur in values["master_class"].items():
-            row = class_row_at.get(cur) if cur is not None else None
-            if orig not in attached or attached[orig] != row:
-                attached[orig] = row
-                segments.append((orig, row, rid))
-
-    note_attachments(-1)
-
-    def move(t, a, b):
-        for orig, cur in values[t].items():
-            if cur == a:
-                values[t][orig] = b
-
-    for rid, t, op, key, new in sorted(reqs):
-        if not exists.get((t, key), False):
-            out.append(("outcome", rid, "rejected", "not_found"))
-            continue
-        if op == "rekey":
-            if new is None or exists.get((t, new), False):
-                out.append(("outcome", rid, "rejected", "key_exists"))
-                continue
-            exists[(t, key)], exists[(t, new)] = False, True
-            move(t, key, new)
-            if t == "person":
-                static_class[new] += static_class.pop(key, 0)
-                nullkey[new] += nullkey.pop(key, 0)
-                for roles in classes.values():
-                    roles[:] = [new if x == key else x for x in roles]
-                for links in clinks.values():
-                    if key in links:
-                        links[new] += links.pop(key)
-                for k, a in authors.items():
-                    if a == key:
-                        authors[k] = new
-                row_of[new] = row_of.pop(key)
-            elif t == "master_class":
-                if key in classes:
-                    classes[new] = classes.pop(key)
-                class_row_at[new] = class_row_at.pop(key)
-                note_attachments(rid)
-            else:
-                clinks[new].update(clinks.pop(key, Counter()))
-                if key in authors:
-                    authors[new] = authors.pop(key)
-            out.append(("outcome", rid, "applied", None))
-        elif op == "delete":
-            if t == "person":
-                class_refs = static_class[key] + sum(roles.count(key) for roles in classes.values())
-                if class_refs > 0:
-                    out.append(("outcome", rid, "rejected", "restricted"))
-                    continue
-                if nullkey[key] + sum(links[key] for links in clinks.values()) > 0:
-                    out.append(("outcome", rid, "rejected", "null_key"))
-                    continue
-                for k, a in authors.items():
-                    if a == key:
-                        authors[k] = None
-                row_of.pop(key, None)
-            elif t == "master_class":
-                classes.pop(key, None)
-                class_row_at.pop(key, None)
-            else:
-                clinks.pop(key, None)
-                author = authors.pop(key, None)
-                if author is not None and exists.get(("person", author), False):
-                    decrements[row_of.get(author, author)] += 1
-            exists[(t, key)] = False
-            for orig, cur in values[t].items():
-                if cur == key:
-                    deleted_at[t][orig] = rid
-            move(t, key, None)
+            value("comments", r.a).author = value("person", r.b)
+
+    records = []
+    lost_comments = Counter()
+
+    def attach(values: list[int], row: int | None, rid: int):
+        """From this request on, references to these class ids name this class row."""
+        records.extend(dict(kind="seg", tgt="master_class", a=v, b=row, rid=rid) for v in values)
+
+    for number, v in original["master_class"].items():
+        attach([number], v.row, -1)
+
+    def rekey(rid: int, t: str, key: int, new: int | None) -> str | None:
+        there = at[t].get(new)
+        if new is None or (there is not None and there.row is not None):
+            return "key_exists"
+        moved = at[t].pop(key)
+        moved.now, at[t][new] = new, moved
+        if there is not None:  # references that dangled until now
+            there.joined = moved
+            moved.class_refs += there.class_refs
+            moved.key_refs += there.key_refs
+            moved.links += there.links
+            moved.named += there.named
             if t == "master_class":
-                note_attachments(rid)
-            out.append(("outcome", rid, "applied", None))
+                attach(there.named, moved.row, rid)
+        return None
+
+    def delete(rid: int, t: str, key: int) -> str | None:
+        v = at[t][key]
+        if v.class_refs > 0:
+            return "restricted"
+        if v.key_refs > 0:
+            return "null_key"
+        for p in v.people:
+            _current(p).class_refs -= 1
+        for p, n in v.links:
+            _current(p).key_refs -= n
+        if v.author is not None and (author := _current(v.author)).row is not None:
+            lost_comments[author.row] += 1
+        if t == "master_class":
+            attach(v.named, None, rid)
+        v.now, v.row, v.deleted_by = None, None, rid
+        del at[t][key]
+        return None
+
+    for rid, t, op, key, new in sorted(requests, key=lambda r: r[0]):
+        if key not in at[t] or at[t][key].row is None or op not in ("rekey", "delete"):
+            reason = "not_found"
         else:
-            out.append(("outcome", rid, "rejected", "not_found"))
-    records = [dict(kind=k, rid=rid, outcome=o, reason=reason) for k, rid, o, reason in out]
-    for t, mapping in values.items():
-        for orig, cur in mapping.items():
-            if cur != orig:
-                records.append(dict(kind="fate", tgt=t, a=orig, b=cur, deleted=cur is None,
-                                    rid=deleted_at[t].get(orig)))
-    for orig, row, rid in segments:
-        records.append(dict(kind="seg", tgt="master_class", a=orig, b=row, rid=rid))
-    for person, n in decrements.items():
-        records.append(dict(kind="decr", tgt="person", a=person, n=n))
+            reason = rekey(rid, t, key, new) if op == "rekey" else delete(rid, t, key)
+        records.append(dict(kind="outcome", rid=rid, outcome="rejected" if reason else "applied", reason=reason))
+    for t, values in original.items():
+        for number, v in values.items():
+            v = _current(v)
+            if v.now != number:
+                records.append(dict(kind="fate", tgt=t, a=number, b=v.now, deleted=v.now is None, rid=v.deleted_by))
+    records.extend(dict(kind="decr", tgt="person", a=person, n=n) for person, n in lost_comments.items())
     columns = ["kind", "rid", "outcome", "reason", "tgt", "a", "b", "deleted", "n"]
     return pd.DataFrame({c: pd.Series([r.get(c) for r in records], dtype=object) for c in columns})
 

@@ -2,6 +2,7 @@
 
 import copy
 
+import pandas as pd
 import pytest
 
 from relkit import domain as D
@@ -45,3 +46,30 @@ def test_update_key_cascade_counts_moved_references(spark, folder):
     folded = Q.fold_requests(spark, t["change_requests"].where(F.col("op") == "rekey"), t)
     got = [tuple(r) for r in Q.moved_references(folded, t).collect()]
     assert sorted(got) == sorted(want)
+
+
+def fold_facts(facts):
+    columns = ["kind", "rid", "tgt", "op", "a", "b", "c"]
+    return Q._fold(pd.DataFrame([dict(zip(columns, f)) for f in facts], columns=columns)).to_dict("records")
+
+
+def test_many_requests_around_one_person():
+    """A person leads 20,000 classes and can only be deleted once all of them are, while
+    the person's own id and those of the classes keep changing."""
+    n = 20_000
+    facts = [("exists", None, "person", None, 1, 1, None), ("req", 0, "person", "delete", 1, None, None)]
+    for i in range(1, n + 1):
+        facts += [("exists", None, "master_class", None, i, 1, None), ("class", None, None, None, i, None, 1),
+                  ("req", 3 * i, "person", "rekey", i, i + 1, None), ("req", 3 * i + 1, "master_class", "rekey", i, n + i, None),
+                  ("req", 3 * i + 2, "master_class", "delete", n + i, None, None)]
+    facts.append(("req", 4 * n, "person", "delete", n + 1, None, None))
+    outcomes = {r["rid"]: r["reason"] for r in fold_facts(facts) if r["kind"] == "outcome"}
+    assert outcomes.pop(0) == "restricted"
+    assert len(outcomes) == 3 * n + 1 and set(outcomes.values()) == {None}
+
+
+def test_value_moved_away_and_back_is_not_moved():
+    facts = [("exists", None, "person", None, 5, 1, None), ("req", 1, "person", "rekey", 5, 6, None),
+             ("req", 2, "person", "rekey", 6, 5, None)]
+    moved = {r["a"]: r["b"] for r in fold_facts(facts) if r["kind"] == "fate"}
+    assert moved == {6: 5}  # 5 is 5 again; what named 6 while nobody had that id went along
