@@ -50,34 +50,34 @@ def _split(df: DataFrame, rules: Column, columns: list[str]):
 # ---- person: first come, first served on login and email ------------------------------
 
 def _greedy_unique(spark: SparkSession, cand: DataFrame, keys: list[str]) -> DataFrame:
-    """(id, ok) for candidate rows taken in ascending id: a row is accepted
-    unless an already accepted row has the same value in one of ``keys``.
+    """(id, ok) with ok true for the accepted rows, taking the candidates in ascending
+    id: a row is accepted unless an already accepted row has the same value in
+    one of ``keys``.
 
     Rounds of group minima: a row is refused once an earlier row sharing a key
-    value is accepted, and accepted once it is the smallest not-refused id in
-    every group it belongs to.  Each round decides at least the smallest
-    undecided row; rows with unique values are decided in the first round.
-    Grouped minima are combined map-side, so one hot value does not land in
-    a single task."""
+    value is accepted, and accepted once it is the smallest open id in every
+    group it belongs to.  Each round decides at least the smallest open row and
+    hands only open and newly accepted rows to the next; rows with unique
+    values are decided in the first round.  Grouped minima are combined
+    map-side, so one hot value does not land in a single task."""
     work_dir(spark)
-    state = cand.select("id", *keys).withColumn("st", F.lit(0))  # 0 open, 1 in, 2 out
+    state = cand.select("id", *keys, F.lit(False).alias("ok"))
+    accepted, rounds = None, 0
     while True:
-        nxt = state
+        judged, refused, first = state, F.lit(False), F.lit(True)
         for i, k in enumerate(keys):
-            g = (state.where(F.col(k).isNotNull()).groupBy(k)
-                 .agg(F.min(F.when(F.col("st") == 1, F.col("id"))).alias(f"_in{i}"),
-                      F.min(F.when(F.col("st") != 2, F.col("id"))).alias(f"_live{i}")))
-            nxt = nxt.join(g, k, "left")
-        out = F.lit(False)
-        first = F.lit(True)
-        for i, _k in enumerate(keys):
-            out = out | F.coalesce(F.col(f"_in{i}") < F.col("id"), F.lit(False))
-            first = first & F.coalesce(F.col(f"_live{i}") == F.col("id"), F.lit(True))
-        st = (F.when(F.col("st") != 0, F.col("st")).when(out, F.lit(2)).when(first, F.lit(1)).otherwise(F.lit(0)))
-        nxt = nxt.select("id", *keys, st.alias("st")).checkpoint(eager=True)
-        state = nxt
-        if state.where(F.col("st") == 0).limit(1).count() == 0:
-            return state.select("id", (F.col("st") == 1).alias("ok"))
+            groups = (state.where(F.col(k).isNotNull()).groupBy(k)
+                      .agg(F.min(F.when(F.col("ok"), F.col("id"))).alias(f"_in{i}"), F.min("id").alias(f"_first{i}")))
+            judged = judged.join(groups, k, "left")
+            refused = refused | F.coalesce(F.col(f"_in{i}") < F.col("id"), F.lit(False))
+            first = first & F.coalesce(F.col(f"_first{i}") == F.col("id"), F.lit(True))
+        state = judged.where(~F.col("ok") & ~refused).select("id", *keys, first.alias("ok")).checkpoint(eager=True)
+        new = state.where("ok").select("id", "ok")
+        accepted, rounds = new if accepted is None else accepted.unionByName(new), rounds + 1
+        if rounds % 16 == 0:
+            accepted = accepted.checkpoint(eager=True)  # keeps the plan short
+        if state.where(~F.col("ok")).isEmpty():
+            return accepted
 
 
 def load_person(spark: SparkSession, person: DataFrame):

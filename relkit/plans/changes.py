@@ -13,6 +13,7 @@ from relkit.operators import changes as X
 from relkit.operators import counters as K
 from relkit.operators import people as P
 from relkit.operators.generate import last_id as max_id
+from relkit.plans.quality import temporal_sql
 from relkit.sources.store import write_and_read, write_new
 from relkit.sources.tables import read_table, read_tables
 
@@ -166,6 +167,10 @@ SELECT seq, (SELECT max(id) FROM comments) + row_number() OVER (ORDER BY seq) AS
 FROM (SELECT DISTINCT seq FROM comment_changes WHERE upper(trim(op)) = 'INSERT')"""
 
 
+UPDATE_WHERE_SQL = f"""
+SELECT id, CASE WHEN {temporal_sql('finish')} < TIMESTAMP '2016-01-01 00:00' THEN true ELSE spend END AS spend
+FROM master_class"""
+
 MERGE_DUPLICATE_PEOPLE_SQL = """
 WITH RECURSIVE names AS (
   SELECT id, 'login' AS kind, lower(trim(login)) AS name FROM person WHERE trim(login) <> ''

@@ -40,6 +40,23 @@ def test_comment_log_merge_equals_model(spark, folder):
     assert got == comments
 
 
+def test_deletes_change_the_tables_as_counted(spark):
+    t = read_tables(spark, data_dir("sf0.01"), ["change_requests", "person", "master_class", "comments", "visit", "messages",
+                                                "person_comment", "master_class_comment", "rating_evaluation",
+                                                "like_to_master_class"])
+    counts, after = X.delete_cascade(t["change_requests"], t["master_class"], t["comments"], t["visit"],
+                                     t["person_comment"], t["master_class_comment"])
+    for r in counts.collect():
+        kept = after[r["table_name"]]
+        assert t[r["table_name"]].count() - kept.count() == r["n_deleted"]
+        assert kept.exceptAll(t[r["table_name"]]).isEmpty()
+    counts, after = X.delete_set_null(t["change_requests"], t)
+    for r in counts.collect():
+        nulls = [df[r["table_name"]].where(F.col(r["column_name"]).isNull()).count() for df in (t, after)]
+        assert nulls[1] - nulls[0] == r["n_nulled"]
+        assert after[r["table_name"]].count() == t[r["table_name"]].count()
+
+
 def test_number_rows_ignores_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("seq")).repartition(13)
     a = {r["seq"]: r["id"] for r in number_rows(spark, df, "seq", 101, partitions=3).collect()}

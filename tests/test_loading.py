@@ -140,6 +140,18 @@ def test_load_database_report(spark):
     assert report["person"]["accepted"] == len(model_load_person(load_rows(d, "person")))
 
 
+def test_quarantine_summary_counts_every_rejected_row(spark):
+    d = data_dir("odd")
+    summary = [tuple(r) for r in loads.quarantine_summary(spark, d).collect()]
+    report = {r["table_name"]: r["rejected"] for r in loads.load_database(spark, d).collect()}
+    people = {r["id"] for r in model_load_person(load_rows(d, "person"))}
+    for table, rejected in report.items():
+        counts = [n for t, _, n in summary if t == table]
+        assert max(counts, default=0) <= rejected <= sum(counts)
+    unknown = sum(r["id_commentator"] is not None and r["id_commentator"] not in people for r in load_rows(d, "comments"))
+    assert dict((s[:2], s[2]) for s in summary).get(("comments", "foreign_key:id_commentator"), 0) == unknown
+
+
 def test_load_values_defaults_and_ids(spark):
     # Made-up literal rows for the test.
     rows = [("KFU", "cv", "Ann", "Lee", "ann", "pw", None, "1990-05-01", "a@x.test", LD.DEFAULT),

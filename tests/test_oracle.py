@@ -39,6 +39,7 @@ CASES = {
     "delete_restrict": (changes.delete_restrict, changes.DELETE_RESTRICT_SQL),
     "delete_cascade": (changes.delete_cascade, changes.DELETE_CASCADE_SQL),
     "delete_set_null": (changes.delete_set_null, changes.DELETE_SET_NULL_SQL),
+    "update_where": (changes.update_where, changes.UPDATE_WHERE_SQL),
     "assign_ids": (changes.assign_ids, changes.ASSIGN_IDS_SQL),
     "format_number_column": (generate.format_number_column, generate.FORMAT_NUMBER_COLUMN_SQL),
     "scan_table": (primitives.scan_table, primitives.SCAN_TABLE_SQL),
@@ -64,3 +65,9 @@ def test_matches_reference_sql(spark, folder, name):
     tables = data_dir(folder)
     job, sql = CASES[name]
     assert_same_rows(spark_rows(job(spark, tables)), duck_rows(tables, sql))
+
+
+def test_sort_desc_orders_rows(spark):
+    tables = data_dir("odd")
+    ordered = primitives.AGG_AVG_SQL + " ORDER BY rating DESC NULLS FIRST, id_evaluated_person NULLS FIRST"
+    assert spark_rows(primitives.sort_desc(spark, tables)) == duck_rows(tables, ordered)
