@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from relkit.operators import audience as A
+from relkit.operators import candidates as C
 from relkit.operators import reports as R
 from relkit.plans.quality import temporal_sql as _temporal_sql
 from relkit.sources.tables import read_table
@@ -203,6 +204,28 @@ def visitors_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.visitors_history(read_table(spark, tables_dir, "master_class"), read_table(spark, tables_dir, "visit_changes"))
 
 
+def lector_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = lambda n: read_table(spark, tables_dir, n)
+    return C.lector_candidates(spark, t("master_class"), t("person"), t("rating_evaluation"))
+
+
+LECTOR_CANDIDATES_SQL = f"""
+WITH timed AS (
+  SELECT * FROM (SELECT id, id_lector, spend, {_temporal_sql('start')} AS s, {_temporal_sql('finish')} AS f FROM master_class)
+  WHERE f > s),
+candidates AS (
+  SELECT p.id, r.rating FROM person p
+  LEFT JOIN (SELECT id_evaluated_person AS id, avg("count") AS rating FROM rating_evaluation
+             WHERE type_duty = 'lector' GROUP BY 1) r ON r.id = p.id
+  WHERE p.id IN (SELECT id_lector FROM master_class)),
+open AS (SELECT * FROM timed t WHERE spend IS NOT TRUE AND NOT EXISTS (SELECT 1 FROM person p WHERE p.id = t.id_lector)),
+busy AS (SELECT DISTINCT o.id, t.id_lector FROM open o JOIN timed t ON t.s < o.f AND o.s < t.f),
+free AS (SELECT o.id AS id_master_class, c.id AS id_lector, c.rating FROM open o CROSS JOIN candidates c
+         WHERE NOT EXISTS (SELECT 1 FROM busy b WHERE b.id = o.id AND b.id_lector = c.id))
+SELECT id_master_class, row_number() OVER (PARTITION BY id_master_class ORDER BY rating DESC NULLS LAST, id_lector) AS place_no,
+       id_lector, rating FROM free QUALIFY place_no <= 5"""
+
+
 def organizer_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rated organiser with all comments about them, from the two SQL functions."""
     t = lambda n: read_table(spark, tables_dir, n)
