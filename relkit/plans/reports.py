@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from relkit.operators import audience as A
 from relkit.operators import candidates as C
 from relkit.operators import reports as R
+from relkit.operators import similar as S
 from relkit.plans.quality import temporal_sql as _temporal_sql
 from relkit.sources.tables import read_table
 
@@ -267,3 +268,19 @@ WITH classes AS (SELECT id, CAST(date_trunc('month', {_temporal_sql('start')}) A
 SELECT c.month, count(DISTINCT c.id) AS classes, count(v.id_master_class) AS visits,
        count(DISTINCT v.id_person) AS visitors
 FROM c LEFT JOIN visit v ON v.id_master_class = c.id GROUP BY c.month"""
+
+
+def similar_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.similar_classes(spark, read_table(spark, tables_dir, "master_class"), read_table(spark, tables_dir, "visit"))
+
+
+SIMILAR_CLASSES_SQL = """
+WITH v AS (SELECT DISTINCT id_master_class AS id, id_person FROM visit
+           WHERE id_person IS NOT NULL AND id_master_class IN (SELECT id FROM master_class)),
+     sizes AS (SELECT id, count(*) AS n FROM v GROUP BY id),
+     pairs AS (SELECT a.id, b.id AS similar_id, count(*) AS shared
+               FROM v a JOIN v b ON a.id_person = b.id_person AND a.id <> b.id GROUP BY ALL),
+     scored AS (SELECT p.*, shared / (a.n + b.n - shared) AS similarity
+                FROM pairs p JOIN sizes a ON a.id = p.id JOIN sizes b ON b.id = p.similar_id)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, similar_id) AS place_no, similar_id, shared, similarity
+FROM scored QUALIFY place_no <= 5"""

@@ -6,7 +6,10 @@ from datetime import datetime
 import pytest
 
 from relkit.operators import audience as A
+from relkit.operators import similar as S
 from relkit.plans import reports
+from relkit.sources.tables import read_table
+from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_dir
 from tests.json_model import Bad, parse
 from tests.models import load_rows, op_of
@@ -63,3 +66,11 @@ def test_history_from_stored_counters_below_zero(spark):
     got = A.visitors_history(spark.createDataFrame(classes, "id long, visitors_count int"),
                              spark.createDataFrame(changes, "seq long, ts timestamp, op string, id_master_class long"))
     assert sorted(map(tuple, got.collect())) == history(classes, changes)
+
+
+@pytest.mark.parametrize("busy", [0, 3, 30])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_similar_classes_whoever_counts_as_busy(spark, folder, busy):
+    d = data_dir(folder)
+    got = S.similar_classes(spark, read_table(spark, d, "master_class"), read_table(spark, d, "visit"), busy=busy)
+    assert_same_rows(spark_rows(got), duck_rows(d, reports.SIMILAR_CLASSES_SQL))

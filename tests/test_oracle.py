@@ -21,6 +21,7 @@ CASES = {
     "organizer_classes": (reports.organizer_classes, reports.ORGANIZER_CLASSES_SQL),
     "message_threads": (reports.message_threads, reports.MESSAGE_THREADS_SQL),
     "monthly_attendance": (reports.monthly_attendance, reports.MONTHLY_ATTENDANCE_SQL),
+    "similar_classes": (reports.similar_classes, reports.SIMILAR_CLASSES_SQL),
     "lector_candidates": (reports.lector_candidates, reports.LECTOR_CANDIDATES_SQL),
     "organizer_feedback": (reports.organizer_feedback, reports.ORGANIZER_FEEDBACK_SQL),
     "export_query": (exports.export_query, exports.COMMENTS_ON_CLASSES_SQL),
