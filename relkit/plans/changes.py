@@ -67,13 +67,20 @@ def maintain_comments_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved
 
 
-def apply_visit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = read_tables(spark, tables_dir, ["visit", "visit_changes", "master_class", "person"])
+def merge_visits(spark: SparkSession, t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(pairs, visit, quarantine) after the visit log: the pairs with their number of rows, the
+    new visit table and the rejected changes."""
     pairs, quarantine = X.merge_visit_changes(t["visit"], t["visit_changes"], t["master_class"], t["person"])
     saved = write_and_read(spark, pairs, "visit_pairs")
-    write_new(spark, X.visit_rows_from_counts(t["visit"], saved), "visit")
+    return saved, X.visit_rows_from_counts(t["visit"], saved), quarantine
+
+
+def apply_visit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir, ["visit", "visit_changes", "master_class", "person"])
+    pairs, visit, quarantine = merge_visits(spark, t)
+    write_new(spark, visit, "visit")
     write_new(spark, quarantine, "visit_changes_quarantine")
-    return saved
+    return pairs
 
 
 def insert_rows(spark: SparkSession, tables_dir: str, day: str = "2015-08-12") -> DataFrame:
@@ -95,18 +102,24 @@ def assign_ids(spark: SparkSession, tables_dir: str, last_id: int | None = None)
     return X.assign_comment_ids(spark, t["comment_changes"], start)
 
 
+def merge_comments(spark: SparkSession, t: dict[str, DataFrame], last_id: int) -> tuple[dict[str, DataFrame], DataFrame]:
+    """(tables, quarantine) after the comment log: comments and the two tables of links to
+    them, and the rejected changes."""
+    result, deleted, quarantine = X.merge_comment_changes(spark, t["comments"], t["comment_changes"], t["person"], last_id)
+    gone = write_and_read(spark, deleted, "deleted_comments")
+    links = {name: t[name].join(gone, t[name]["id_comment"] == gone["id"], "left_anti")
+             for name in ("person_comment", "master_class_comment")}
+    return {"comments": write_and_read(spark, result, "comments")} | links, quarantine
+
+
 def apply_comment_changes(spark: SparkSession, tables_dir: str, last_id: int | None = None) -> DataFrame:
     t = read_tables(spark, tables_dir, ["comments", "comment_changes", "person",
                                         "person_comment", "master_class_comment"])
-    start = max_id(t["comments"]) if last_id is None else last_id
-    result, deleted, quarantine = X.merge_comment_changes(spark, t["comments"], t["comment_changes"],
-                                                          t["person"], start)
-    saved = write_and_read(spark, result, "comments")
-    gone = write_and_read(spark, deleted, "deleted_comments")
+    tables, quarantine = merge_comments(spark, t, max_id(t["comments"]) if last_id is None else last_id)
     for name in ("person_comment", "master_class_comment"):
-        write_new(spark, t[name].join(gone, t[name]["id_comment"] == gone["id"], "left_anti"), name)
+        write_new(spark, tables[name], name)
     write_new(spark, quarantine, "comment_changes_quarantine")
-    return saved
+    return tables["comments"]
 
 
 def merge_duplicate_people(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,11 +148,16 @@ def load_database(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     report = report.select("table_name", "rows_in", "accepted", (F.col("rows_in") - F.col("accepted")).alias("rejected"))
     report_path = os.path.join(out, "_report")
     report.write.mode("errorifexists").parquet(report_path)
-    spark.createDataFrame([(t,) for t in raw], "table_name string").coalesce(1).write.mode(
-        "errorifexists").parquet(os.path.join(out, "_PUBLISHED"))
+    publish(spark, out, list(raw))
     return spark.read.parquet(report_path)
 
 
+def publish(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Make the finished tables of ``folder`` visible to open_loaded_database."""
+    marker = spark.createDataFrame([(name,) for name in names], "table_name string").coalesce(1)
+    marker.write.mode("errorifexists").parquet(os.path.join(folder, "_PUBLISHED"))
+
+
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows that load_database rejected, per table and broken rule; a row that breaks
     several rules counts under each."""
@@ -163,8 +168,8 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def open_loaded_database(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The tables of a finished load_database run; refuses a folder whose run
-    did not publish (failed or still running)."""
+    """The tables of a finished load_database or refresh_database run; refuses a folder
+    whose run did not publish (failed or still running)."""
     try:
         names = [r["table_name"] for r in spark.read.parquet(os.path.join(out_dir, "_PUBLISHED")).collect()]
     except Exception as exc:

@@ -129,6 +129,21 @@ def fold_visit_pairs(visit, log, class_ids, person_ids) -> dict:
     return {p: n for p, n in m.items() if n > 0}
 
 
+def fold_comments(comments, log, person_ids, last_id: int) -> dict:
+    """(author, text) per comment id after the insert and delete log."""
+    kept = {r["id"]: (r["id_commentator"], r["comment_text"]) for r in comments}
+    for r in ordered_log(log):
+        op, text = op_of(r["op"]), r["comment_text"]
+        if op == "INSERT":
+            if text is None or too_long(text, 300) or (r["id_commentator"] not in person_ids | {None}):
+                continue
+            last_id += 1
+            kept[last_id] = (r["id_commentator"], cut(text, 300))
+        elif op == "DELETE":
+            kept.pop(r["id"], None)
+    return kept
+
+
 import datetime as _dt
 import re as _re
 

@@ -12,27 +12,15 @@ from relkit.operators.ids import number_rows
 from relkit.plans import changes, reports
 from relkit.sources.tables import read_tables
 from tests.conftest import data_dir
-from tests.models import cut, load_rows, op_of, ordered_log, too_long
+from tests.models import fold_comments, load_rows, op_of, ordered_log
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_comment_log_merge_equals_model(spark, folder):
     d = data_dir(folder)
-    comments = {r["id"]: (r["id_commentator"], r["comment_text"]) for r in load_rows(d, "comments")}
-    people = {r["id"] for r in load_rows(d, "person")}
-    nxt = max(comments)
-    for r in ordered_log(load_rows(d, "comment_changes")):
-        op = op_of(r["op"])
-        if op == "INSERT":
-            text = r["comment_text"]
-            if text is None or too_long(text, 300):
-                continue
-            if r["id_commentator"] is not None and r["id_commentator"] not in people:
-                continue
-            nxt += 1
-            comments[nxt] = (r["id_commentator"], cut(text, 300))
-        elif op == "DELETE" and r["id"] is not None:
-            comments.pop(r["id"], None)
+    rows = load_rows(d, "comments")
+    comments = fold_comments(rows, load_rows(d, "comment_changes"), {r["id"] for r in load_rows(d, "person")},
+                             max(r["id"] for r in rows))
     t = read_tables(spark, d, ["comments", "comment_changes", "person"])
     result, _, _ = X.merge_comment_changes(spark, t["comments"], t["comment_changes"], t["person"],
                                            last_id(t["comments"]))
