@@ -24,9 +24,16 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
-    dropped = near_text.near_duplicates(spark, docs).where("not kept").select("doc_id")
-    return join_listed(spark, docs, dropped, "left_anti")
+    """One document of each group of near duplicates, the one with the smallest doc_id.
+
+    Of equal rows one stays; documents without a doc_id all stay."""
+    report = write_and_read(spark, near_text.near_duplicates(spark, docs).select("doc_id", "kept"), "near-report")
+    kept = join_listed(spark, docs, report.where("not kept").select("doc_id").distinct(), "left_anti")
+    repeated = report.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return (join_listed(spark, kept, repeated, "left_anti")
+            .unionByName(join_listed(spark, kept, repeated, "left_semi").distinct()))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

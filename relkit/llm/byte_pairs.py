@@ -155,7 +155,7 @@ def encode_documents(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTE
     little-endian 32-bit integers, equal to tiktoken's ``encode_ordinary``.
 
     Null and empty texts have no ids; further columns are ignored; repeated rows
-    are encoded apart.  Memory per task is bounded by ``block_bytes`` of text (or
+    and rows without a doc_id are encoded apart.  Memory per task is bounded by ``block_bytes`` of text (or
     the longest text).  docs must give the same rows when a part of it is computed
     again, as a table does."""
     spark = docs.sparkSession
@@ -172,8 +172,8 @@ def encode_documents(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTE
                 words = find(text) if text else []
                 codes.append(np.fromiter(map(lookup, words), np.int32, len(words)))
                 sizes.append(len(words))
-            rows = [(block % buckets, block, "documents", np.array(names, "<i8").tobytes(),
-                     np.array(sizes, "<i8").tobytes(), b"")]
+            rows = [(block % buckets, block, "documents", np.array([n or 0 for n in names], "<i8").tobytes(),
+                     np.array(sizes, "<i8").tobytes(), np.array([n is None for n in names]).tobytes())]
             rows += _routed_rows(block, list(seen), np.concatenate(codes), hot_places, buckets) if seen else []
             yield pa.RecordBatch.from_pylist([dict(zip(BATCH_ROUTED.names, r, strict=True)) for r in rows],
                                              BATCH_ROUTED)
@@ -205,7 +205,8 @@ def encode_documents(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTE
     def reassemble(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         head = next(r for r in rows if r["kind"] == "documents")
-        names, sizes = np.frombuffer(head["ids"], "<i8"), np.frombuffer(head["counts"], "<i8")
+        names, sizes = (np.frombuffer(head[k], "<i8") for k in ("ids", "counts"))
+        names = pa.array(names, mask=np.frombuffer(head["places"], bool))
         flat, (starts, lengths) = [], np.zeros((2, int(sizes.sum())), np.int32)
         used = 0
         for r in rows:

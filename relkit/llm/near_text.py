@@ -228,7 +228,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, mis
     over links, and a document is kept if that is its own.  A text with fewer than
     five words has its whole word sequence as its one shingle.  Null texts and texts
     without words have no shingles and are linked with nothing.  Further columns are
-    ignored; doc_id must be unique and not null.
+    ignored.  Rows that repeat a doc_id count as one document with the links of all of
+    them.  Rows without a doc_id are linked with nothing, kept, and have no component_id.
 
     ``miss`` is the probability of pruning a pair that is exactly at the threshold.
     A bucket of more than ``cell_rows`` documents is compared in cells of that size:
@@ -236,7 +237,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, mis
     not connected to it with all others."""
     ship_package(spark)
     sketch = write_and_read(spark, _sketch(docs, slice_bytes), "sketches")
-    classes = write_and_read(spark, sketch.where("n_shingles > 0").groupBy("set_a", "set_b")
+    takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    classes = write_and_read(spark, sketch.where(takes_part).groupBy("set_a", "set_b")
                              .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
                              .select("set_a", "set_b", "first.*"), "equal-sets")
     bands = F.arrow_udf(_bands, "array<long>")
@@ -283,7 +285,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, mis
     named = write_and_read(spark, classes.select("set_a", "set_b", "doc_id")
                            .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                            .select("set_a", "set_b", F.coalesce("component", "doc_id").alias("component")), "set-labels")
-    own = sketch.where("n_shingles > 0").join(named, ["set_a", "set_b"]).select("doc_id", "n_shingles", "component")
-    alone = sketch.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
+    own = sketch.where(takes_part).join(named, ["set_a", "set_b"]).select("doc_id", "n_shingles", "component")
+    alone = sketch.where(~takes_part).select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
     return own.unionByName(alone).select("doc_id", "n_shingles", F.col("component").alias("component_id"),
-                                         (F.col("doc_id") == F.col("component")).alias("kept"))
+                                         F.col("doc_id").eqNullSafe(F.col("component")).alias("kept"))

@@ -188,9 +188,12 @@ def near_vectors(spark: SparkSession, embeddings: DataFrame, threshold: float =
     vectors linked directly, component_id is the smallest vec_id reachable over links.
     Equal vectors are searched once.  Vectors that are null, empty or zero, or hold null or
     non-finite components, link with nothing.  Vectors of different lengths are not compared.
-    Further columns are ignored; vec_id must be unique and not null."""
+    Further columns are ignored.  Each row counts as a vector, also one that repeats a vec_id;
+    rows without a vec_id link with nothing and have no component_id."""
     ship_package(spark)
-    valid = finite_vectors(embeddings).where(F.exists("vector", lambda x: x != 0))
+    takes_part = (F.col("vec_id").isNotNull() & is_finite("embedding")
+                  & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False)))
+    valid = finite_vectors(embeddings.where(takes_part))
     classes = write_and_read(spark, valid.groupBy("vector", "dims").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
     n = classes.count()
@@ -223,6 +226,6 @@ def near_vectors(spark: SparkSession, embeddings: DataFrame, threshold: float =
                      F.coalesce("component", "vec_id").alias("component_id")))
     named = write_and_read(spark, named, "vector-components")
     linked = valid.join(named, "vector").select("vec_id", "n_links", "component_id")
-    alone = (embeddings.where(~(is_finite("embedding") & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False))))
+    alone = (embeddings.where(~takes_part)
              .select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))
-    return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

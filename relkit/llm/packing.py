@@ -195,9 +195,9 @@ class _Stream:
         doc = np.searchsorted(doc_ends, first, side="right")
         starts = np.concatenate([[0], ends]).astype(np.int64)
         sequence = np.searchsorted(starts, first, side="right") - 1
-        names = np.array([d[0] for d in self.docs], np.int64)
+        names = np.array([d[0] for d in self.docs], object)  # None for a missing id
         batch = pa.RecordBatch.from_arrays([
-            pa.array(names[doc]), pa.array(first - begins[doc]), pa.array(length),
+            pa.array(names[doc], pa.int64()), pa.array(first - begins[doc]), pa.array(length),
             binary_array(self.ids[:total].astype("<u4"), 4 * edges), pa.array(sizes[doc]),
             pa.array(self.next_sequence + sequence), pa.array(first - starts[sequence]),
             pa.array(np.diff(starts)[sequence])], names=[f.split()[0] for f in SCHEMA.split(", ")])
@@ -222,7 +222,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end
     by ``block_bytes`` of text (or the longest text): windows are settled block by
     block, and the open last window is carried on.  What a task has left at its
     end is written as sequences whose lengths are powers of two, which need no
-    padding.  An empty table gives no rows; repeated doc_ids are packed apart."""
+    padding.  An empty table gives no rows; repeated and null doc_ids are packed apart."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -72,22 +72,24 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 
 
 def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
-    """(trigram, doc_id): which of the given trigrams each text holds, whatever the case."""
+    """(trigram, doc): which of the given trigrams each text holds, whatever the case."""
     asked = F.array(*map(F.lit, trigrams))
     held = F.transform(F.array(F.lower("text")), lambda low: F.filter(asked, lambda t: F.contains(low, t)))
-    return docs.select("doc_id", F.explode(held[0]).alias("trigram"))
+    return docs.select("doc", F.explode(held[0]).alias("trigram"))
 
 
 def candidates(spark: SparkSession, docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """(doc_id, kinds): the rules whose trigram query a document answers."""
+    """(doc, kinds): the rules whose trigram query a document answers.
+
+    Rows that share a document's key are judged together, which can only add rules."""
     terms = [(r.kind, i, t, len(grams)) for r in rules for i, grams in enumerate(trigram_query(r.pattern)) for t in grams]
     if not terms:
-        return docs.select("doc_id", F.array(F.lit("")).alias("kinds")).limit(0)
+        return docs.select("doc", F.array(F.lit("")).alias("kinds")).limit(0)
     query = spark.createDataFrame(terms, "kind string, form int, trigram string, needed long")
     postings = trigram_postings(docs, sorted({t[2] for t in terms}))
     return (postings.join(F.broadcast(query), "trigram")  # a few rows for each rule
-            .groupBy("doc_id", "kind", "form").agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
-            .where("n = needed").groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
+            .groupBy("doc", "kind", "form").agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
+            .where("n >= needed").groupBy("doc").agg(F.collect_set("kind").alias("kinds")))
 
 
 def rule_spans(text: Column, rule: Rule) -> Column:
@@ -119,19 +121,17 @@ def find_secrets(spark: SparkSession, docs: DataFrame, rules: tuple[Rule, ...] =
 
     spans: (start, end, kind, base) by start, then by the order of the rules; base
     tells the rules that are always part of a report.  Whole texts are read; null and
-    empty texts have no spans; further columns are ignored.  doc_id must be unique and
-    not null."""
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    empty texts have no spans; further columns are ignored; rows with a repeated or null
+    doc_id are each reported."""
+    # as a struct, a missing doc_id equals another one
+    docs = docs.select("doc_id", F.struct("doc_id").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     indexed = tuple(r for r in rules if trigram_query(r.pattern) != [frozenset()])
+    asked = join_listed(spark, docs, candidates(spark, docs, indexed), "left", "doc")
     empty = F.array().cast("array<struct<start:int,end:int,kind:string,base:boolean>>")
-    read_all = docs.select("doc_id", F.concat(empty, *[F.coalesce(rule_spans(F.col("text"), r), empty)
-                                                       for r in rules if r not in indexed]).alias("scanned"))
-    asked = join_listed(spark, docs, candidates(spark, docs, indexed), "inner")
-    verified = asked.select("doc_id", F.concat(empty, *[
-        F.coalesce(F.when(F.array_contains("kinds", r.kind), rule_spans(F.col("text"), r)), empty)
-        for r in indexed]).alias("verified")).where(F.size("verified") > 0)
+    found = lambda r: F.when(F.array_contains("kinds", r.kind), rule_spans(F.col("text"), r)) if r in indexed \
+        else rule_spans(F.col("text"), r)
     rank = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)])
-    spans = F.concat("scanned", F.coalesce("verified", empty))
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), rank[s["kind"]].alias("rank"), s.alias("span"))))
-    return (read_all.join(verified, "doc_id", "left")
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), rank[s["kind"]].alias("rank"),
+                                                                   s.alias("span"))))
+    return (asked.select("doc_id", F.concat(empty, *[F.coalesce(found(r), empty) for r in rules]).alias("spans"))
             .select("doc_id", F.transform(ordered, lambda s: s["span"]).alias("spans")))

@@ -78,13 +78,14 @@ def top_scores(spark: SparkSession, embeddings: DataFrame, every: int = 20, k: i
     product.  Queries are the rows whose vec_id is divisible by ``every``; all other
     rows are their candidates, ties going to the smaller vec_id.  Vectors that are
     null or hold null or non-finite components take no part; vectors of different
-    lengths are not compared.  Further columns are ignored; vec_id must be unique.
+    lengths are not compared.  Further columns are ignored.  Rows without a vec_id take
+    no part, and rows equal in vec_id and vector count once.
 
     Queries and rows are dealt into parts of bounded size, and each pair of parts is
     one group, so no task holds more than ``part_rows`` rows."""
     ship_package(spark)
-    rows = write_and_read(spark, finite_vectors(embeddings).select("vec_id", "dims", F.transform(
-        "vector", lambda x: F.floor(x * scale).cast("long")).alias("vector")), "scaled-vectors")
+    rows = write_and_read(spark, finite_vectors(embeddings.where("vec_id is not null")).select("vec_id", "dims", F.transform(
+        "vector", lambda x: F.floor(x * scale).cast("long")).alias("vector")).distinct(), "scaled-vectors")
     is_query = F.col("vec_id") % every == 0
     n, n_queries = rows.agg(F.count("*"), F.count_if(is_query)).first()
     row_parts, query_parts = -(-n // part_rows) or 1, -(-n_queries // part_queries) or 1
