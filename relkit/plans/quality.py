@@ -184,15 +184,13 @@ CONFORM_SCHEMA_SQL = " UNION ALL ".join(
     for t, cols in C.LENGTH_LIMITS.items() for c, n in cols.items())
 
 COUNTER_AUDIT_SQL = """
-SELECT * FROM (
+WITH counts AS (
   SELECT 'master_class' AS entity, m.id, coalesce(m.visitors_count, 0)::BIGINT AS stored,
          (SELECT count(*) FROM visit v WHERE v.id_master_class = m.id) AS actual FROM master_class m
   UNION ALL
   SELECT 'person', p.id, coalesce(p.comments_count, 0)::BIGINT,
          (SELECT count(*) FROM comments c WHERE c.id_commentator = p.id) FROM person p)
 SELECT entity, id, stored, actual, stored - actual AS diff FROM counts WHERE stored <> actual"""
-COUNTER_AUDIT_SQL = COUNTER_AUDIT_SQL.replace("SELECT * FROM (", "WITH counts AS (", 1).replace(
-    "FROM person p)\nSELECT", "FROM person p)\nSELECT")
 
 BACKFILL_COUNTERS_SQL = """
 SELECT 'master_class' AS entity, m.id, (SELECT count(*) FROM visit v WHERE v.id_master_class = m.id) AS counter
