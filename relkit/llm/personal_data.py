@@ -7,6 +7,7 @@ and range checks confirm them, and words near a span raise or lower its score.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +27,9 @@ EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: These two match at every word that may begin a number; group 1 is the longest one from there.
+SHORT_CARD = re.compile(r"(?<![0-9])(?=([0-9](?:[ -]?[0-9]){12,14})(?![0-9]))")
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9]))")
 
 #: Words that make a kind likelier when they stand within CONTEXT characters before the span.
 CONTEXT_WORDS = {
@@ -72,6 +75,21 @@ def _emails(text: str):
         at = text.find("@", max(at + 1, end))
 
 
+def _among_words(pattern: re.Pattern, text: str, start: int, end: int, least: int,
+                 passes: Callable[[str], bool]) -> Iterator[tuple[int, int]]:
+    """Spans of numbers that may have other words or numbers beside them: each match is cut
+    back word by word, to ``least`` characters without separators, until it passes."""
+    free = start
+    for m in pattern.finditer(text, start, end):
+        first, last = m.span(1)
+        while first >= free and last > first:
+            compact = text[first:last].replace(" ", "").replace("-", "")
+            if len(compact) >= least and passes(compact):
+                yield first, last
+                free = last
+            last = max(text.rfind(" ", first, last), text.rfind("-", first, last))
+
+
 def _candidates(text: str):
     """(kind, start, end) of every proposal that passes its kind's check."""
     for start, end in _emails(text):
@@ -80,14 +98,18 @@ def _candidates(text: str):
         if all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in m.groups()):
             yield "ip", *m.span()
     for m in CARD.finditer(text):
-        if m.end() - m.start() >= 13 and 13 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):
-            yield "card" if len(digits) >= 16 else "short_card", *m.span()
+        if m.end() - m.start() < 13:
+            continue
+        if 16 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):
+            yield "card", *m.span()
+        else:
+            for span in _among_words(SHORT_CARD, text, *m.span(), 13, luhn):
+                yield "short_card", *span
     for m in PHONE.finditer(text) if "+" in text else ():
         if 8 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if len(compact := m[0].replace(" ", "")) <= 34 and mod97(compact):
-            yield "iban", *m.span()
+    for span in _among_words(IBAN, text, 0, len(text), 15, mod97):
+        yield "iban", *span
 
 
 def find_personal_data(text: str | None) -> list[dict]:
