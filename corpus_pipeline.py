@@ -26,14 +26,16 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id.
 
-    Of equal rows one stays; documents without a doc_id all stay."""
-    report = write_and_read(spark, near_text.near_duplicates(spark, docs).select("doc_id", "kept"), "near-report")
-    kept = join_listed(spark, docs, report.where("not kept").select("doc_id").distinct(), "left_anti")
-    repeated = report.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    return (join_listed(spark, kept, repeated, "left_anti")
-            .unionByName(join_listed(spark, kept, repeated, "left_semi").distinct()))
+    Rows that repeat a doc_id are judged each by its own text, and of those with equal texts
+    one stays; documents without a doc_id all stay."""
+    docs, text = near_text.with_text_hash(docs), near_text.TEXT
+    report = write_and_read(spark, near_text.judge_texts(spark, docs).select(*text, "kept"), "near-report")
+    kept = join_listed(spark, docs, report.where("not kept").select(*text).distinct(), "left_anti", text)
+    repeated = report.where("kept and doc_id is not null").groupBy(*text).count().where("count > 1").select(*text)
+    if not repeated.isEmpty():
+        kept = (join_listed(spark, kept, repeated, "left_anti", text)
+                .unionByName(join_listed(spark, kept, repeated, "left_semi", text).dropDuplicates(text)))
+    return kept.drop("_text_hash")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

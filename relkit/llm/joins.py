@@ -12,7 +12,8 @@ from relkit.sources.store import write_and_read
 MOST_SENT = 2_000_000
 
 
-def join_listed(spark: SparkSession, rows: DataFrame, listed: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
+def join_listed(spark: SparkSession, rows: DataFrame, listed: DataFrame, how: str,
+                key: str | list[str] = "doc_id") -> DataFrame:
     """rows joined to ``listed`` on ``key``; the list is written once and its size checked."""
     listed = write_and_read(spark, listed, "listed")
     return rows.join(F.broadcast(listed) if listed.count() <= MOST_SENT else listed, key, how)

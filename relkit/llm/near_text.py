@@ -34,7 +34,8 @@ _random = np.random.default_rng(20150812)
 FACTORS = _random.integers(0, 2**32, HASHES, np.uint32) | np.uint32(1)
 SHIFTS = _random.integers(0, 2**32, HASHES, np.uint32)
 
-SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
+TEXT = ["doc_id", "_text_hash"]  # tell a text apart from others, also from those with the same doc_id
+SKETCH = "doc_id long, _text_hash long, n_shingles long, set_a long, set_b long, signature binary"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -147,8 +148,8 @@ def _sketch(docs: DataFrame, slice_bytes: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            for a, b in slices_by_size(text_sizes(batch.column(1)), slice_bytes):
-                sets = shingler.sets(batch.column(1).slice(a, b - a))
+            for a, b in slices_by_size(text_sizes(batch.column(2)), slice_bytes):
+                sets = shingler.sets(batch.column(2).slice(a, b - a))
                 sizes = np.array([len(s) for s in sets], np.int64)
                 keys, offsets = np.zeros((2, b - a), np.int64), np.zeros(b - a + 1, np.int64)
                 data = b""
@@ -159,10 +160,11 @@ def _sketch(docs: DataFrame, slice_bytes: int) -> DataFrame:
                     data = signatures(full).tobytes()
                 offsets[1:] = np.cumsum(4 * HASHES * (sizes > 0))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(sizes), pa.array(keys[0]), pa.array(keys[1]),
-                     binary_array(data, offsets)], names=["doc_id", "n_shingles", "set_a", "set_b", "signature"])
+                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(sizes), pa.array(keys[0]),
+                     pa.array(keys[1]), binary_array(data, offsets)],
+                    names=[*TEXT, "n_shingles", "set_a", "set_b", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SKETCH)
+    return docs.select(*TEXT, "text").mapInArrow(run, SKETCH)
 
 
 def _bands(column: pa.Array) -> pa.Array:
@@ -179,21 +181,21 @@ def _shingle_sets(docs: DataFrame, slice_bytes: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            for a, b in slices_by_size(text_sizes(batch.column(1)), slice_bytes):
-                sets = shingler.sets(batch.column(1).slice(a, b - a))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a),
+            for a, b in slices_by_size(text_sizes(batch.column(2)), slice_bytes):
+                sets = shingler.sets(batch.column(2).slice(a, b - a))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a),
                                                   pa.array([s.tobytes() for s in sets], pa.binary())],
-                                                 names=["doc_id", "shingles"])
+                                                 names=[*TEXT, "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
+    return docs.select(*TEXT, "text").mapInArrow(run, "doc_id long, _text_hash long, shingles binary")
 
 
 def _links_in_cells(cells: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Links found in cells (bucket, cell, doc_id, label, signature, shingles)."""
+    """Links found in cells (bucket, cell, node, label, signature, shingles)."""
     least = least_matches(percent / 100, miss)
 
     def link(rows: list[dict]) -> list[tuple[int, int]]:
-        ids = np.array([r["doc_id"] for r in rows])
+        ids = np.array([r["node"] for r in rows])
         return link_similar(ids, np.array([r["label"] for r in rows]),
                             np.frombuffer(b"".join(r["signature"] for r in rows), np.uint32).reshape(-1, HASHES),
                             [np.frombuffer(r["shingles"], np.uint64) for r in rows], percent, least)
@@ -214,8 +216,8 @@ def _links_in_cells(cells: DataFrame, percent: int, miss: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links, strict=True)],
                                              names=["a", "b"])
 
-    return (cells.select("bucket", "cell", "doc_id", "label", "signature", "shingles")
-            .repartition("bucket", "cell").sortWithinPartitions("bucket", "cell", "doc_id")
+    return (cells.select("bucket", "cell", "node", "label", "signature", "shingles")
+            .repartition("bucket", "cell").sortWithinPartitions("bucket", "cell", "node")
             .mapInArrow(run, "a long, b long"))
 
 
@@ -225,67 +227,84 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, mis
 
     Two documents are linked if their sets of distinct five-word shingles share at
     least ``percent`` of their union; component_id is the smallest doc_id reachable
-    over links, and a document is kept if that is its own.  A text with fewer than
+    over links, and of each such group one text is kept, under that doc_id.  A text with fewer than
     five words has its whole word sequence as its one shingle.  Null texts and texts
     without words have no shingles and are linked with nothing.  Further columns are
-    ignored.  Rows that repeat a doc_id count as one document with the links of all of
-    them.  Rows without a doc_id are linked with nothing, kept, and have no component_id.
+    ignored.  Rows that repeat a doc_id are judged each by its own text; equal ones alike.
+    Rows without a doc_id are linked with nothing, kept, and have no component_id.
 
     ``miss`` is the probability of pruning a pair that is exactly at the threshold.
     A bucket of more than ``cell_rows`` documents is compared in cells of that size:
     first each part with the bucket's first document, then every document that is
     not connected to it with all others."""
+    return judge_texts(spark, with_text_hash(docs), percent, miss, cell_rows, slice_bytes).drop("_text_hash")
+
+
+def with_text_hash(docs: DataFrame) -> DataFrame:
+    """docs with the column _text_hash, which with doc_id names a text."""
+    return docs.withColumn("_text_hash", F.xxhash64("text"))
+
+
+def judge_texts(spark: SparkSession, docs: DataFrame, percent: int = 75, miss: float = 1e-4,
+                cell_rows: int = 500, slice_bytes: int = 1_000_000) -> DataFrame:
+    """What near_duplicates tells, with _text_hash, for docs (doc_id, _text_hash, text)."""
+    docs = docs.select(F.col("doc_id").cast("long"), "_text_hash", "text")
     ship_package(spark)
     sketch = write_and_read(spark, _sketch(docs, slice_bytes), "sketches")
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     classes = write_and_read(spark, sketch.where(takes_part).groupBy("set_a", "set_b")
-                             .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-                             .select("set_a", "set_b", "first.*"), "equal-sets")
+                             .agg(F.min(F.struct(*TEXT, "signature")).alias("first"))
+                             .select("set_a", "set_b", "first.*", F.monotonically_increasing_id().alias("node")), "equal-sets")
     bands = F.arrow_udf(_bands, "array<long>")
-    banded = classes.select("doc_id", F.explode(bands("signature")).alias("bucket"))
-    member = F.xxhash64("doc_id")
-    buckets = (banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("lead"),
+    banded = classes.select("node", F.explode(bands("signature")).alias("bucket"))
+    member = F.xxhash64("node")
+    buckets = (banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("lead"),
                                             F.bit_xor(member).alias("x"), F.sum(member % 2**40).alias("y"))
                .where("size > 1").groupBy("size", "lead", "x", "y").agg(F.min("bucket").alias("bucket")))
     buckets = write_and_read(spark, buckets.select("bucket", "lead", F.ceil(F.col("size") / cell_rows).alias("cells")),
                              "buckets")
-    own_cell = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("cells"))
+    own_cell = F.pmod(F.xxhash64("node", F.lit(1)), F.col("cells"))
     members = write_and_read(spark, banded.join(buckets, "bucket").withColumn("own", own_cell), "bucket-members")
-    wanted = join_listed(spark, docs.select("doc_id", "text"), members.select("doc_id").distinct(), "left_semi")
+    compared = classes.join(members.select("node").distinct(), "node", "left_semi")
+    wanted = join_listed(spark, docs, compared.select(*TEXT), "left_semi", TEXT)
     sets = _shingle_sets(wanted, slice_bytes)
-    profiles = write_and_read(spark, sets.join(classes.select("doc_id", "signature"), "doc_id"), "profiles")
+    if not sketch.where(takes_part).groupBy(*TEXT).count().where("count > 1").isEmpty():
+        sets = sets.dropDuplicates(TEXT)
+    profiles = write_and_read(spark, sets.join(classes.select(*TEXT, "node", "signature"), TEXT).drop(*TEXT), "profiles")
 
     every_cell = F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)
-    cells = (members.withColumn("cell", F.explode(F.when(F.col("doc_id") == F.col("lead"), every_cell)
+    cells = (members.withColumn("cell", F.explode(F.when(F.col("node") == F.col("lead"), every_cell)
                                                   .otherwise(F.array("own"))))
-             .withColumn("label", F.col("doc_id")).join(profiles, "doc_id"))
+             .withColumn("label", F.col("node")).join(profiles, "node"))
     links = write_and_read(spark, _links_in_cells(cells, percent, miss), "near-links")
     labels = connected_components(spark, links)
 
     large = members.where("cells > 1")
     if not large.isEmpty():
-        labelled = (large.join(labels.toDF("doc_id", "label"), "doc_id", "left")
-                    .withColumn("label", F.coalesce("label", "doc_id")))
-        leads = labelled.where("doc_id = lead").select("bucket", F.col("label").alias("lead_label"))
+        labelled = (large.join(labels.toDF("node", "label"), "node", "left")
+                    .withColumn("label", F.coalesce("label", "node")))
+        leads = labelled.where("node = lead").select("bucket", F.col("label").alias("lead_label"))
         labelled = write_and_read(spark, labelled.join(leads, "bucket").withColumn("apart", F.expr("label != lead_label")),
                                   "large-buckets")
         apart = labelled.where("apart")
         parts = write_and_read(spark, apart.groupBy("bucket").agg(F.ceil(F.count("*") / cell_rows).alias("parts")),
                                "bucket-parts")
-        part = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("parts"))
+        part = F.pmod(F.xxhash64("node", F.lit(2)), F.col("parts"))
         left = (apart.join(parts, "bucket").withColumn("own", F.explode(every_cell)).withColumn("part", part))
         right = (labelled.join(parts, "bucket")
                  .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
         pairs = (left.unionByName(right).select("bucket", (F.col("part") * F.col("cells") + F.col("own")).alias("cell"),
-                                                "doc_id", "label").distinct().join(profiles, "doc_id"))
+                                                "node", "label").distinct().join(profiles, "node"))
         more = write_and_read(spark, _links_in_cells(pairs, percent, miss), "near-links")
         if not more.isEmpty():
             labels = connected_components(spark, links.unionByName(more))
 
-    named = write_and_read(spark, classes.select("set_a", "set_b", "doc_id")
-                           .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                           .select("set_a", "set_b", F.coalesce("component", "doc_id").alias("component")), "set-labels")
-    own = sketch.where(takes_part).join(named, ["set_a", "set_b"]).select("doc_id", "n_shingles", "component")
-    alone = sketch.where(~takes_part).select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
-    return own.unionByName(alone).select("doc_id", "n_shingles", F.col("component").alias("component_id"),
-                                         F.col("doc_id").eqNullSafe(F.col("component")).alias("kept"))
+    texts = labels.join(classes.select("node", *TEXT), "node")
+    first = texts.groupBy("component").agg(F.min(F.struct(*TEXT)).alias("first"))
+    grouped = labels.join(first, "component").select("node", "first")
+    named = write_and_read(spark, classes.join(grouped, "node", "left").select(
+        "set_a", "set_b", F.coalesce("first", F.struct(*TEXT)).alias("first")), "set-labels")
+    own = sketch.where(takes_part).join(named, ["set_a", "set_b"]).select(
+        *TEXT, "n_shingles", F.col("first.doc_id").alias("component_id"), (F.struct(*TEXT) == F.col("first")).alias("kept"))
+    alone = sketch.where(~takes_part).select(*TEXT, "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    return own.unionByName(alone)

@@ -44,6 +44,16 @@ def test_near_duplicates_of_rows_without_a_key_of_their_own(spark, loose):
                                                  (5, "password = hunter2x"), (5, "nothing"), (6, None)])
 
 
+def test_texts_that_share_a_key_are_judged_each(spark):
+    other, third = "eight nine ten eleven twelve", "red green blue black white"
+    rows = [(0, COPY), (5, other), (5, COPY), (5, third), (5, third.upper()), (7, third), (7, "alone"), (7, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    judged = Counter((r.doc_id, r.component_id, r.kept) for r in near_text.near_duplicates(spark, docs).collect())
+    assert judged == {(0, 0, True): 1, (5, 5, True): 2, (5, 0, False): 1, (5, 5, False): 1, (7, 5, False): 1, (7, 7, True): 2}
+    kept = Counter((r.doc_id, r.text.lower()) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())
+    assert kept == {(0, COPY): 1, (5, other): 1, (5, third): 1, (7, "alone"): 1}
+
+
 def test_vectors_without_a_key_of_their_own(spark):
     rows = [(None, [1.0, 0.0]), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1.0, 0.0]), (22, [0.0, 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
