@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relkit.llm import (byte_pairs, near_text, near_vectors, packing, personal_data, secret_scan, sharding,
-                        token_counts, top_scores, toxicity)
+from relkit.llm import (byte_pairs, near_text, near_vectors, nearest_vectors, packing, personal_data, phrases,
+                        secret_scan, sharding, token_counts, top_scores, toxicity)
 from relkit.sources.tables import table_path
 
 TOKEN_LIMIT = 4096
@@ -103,3 +103,13 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_document_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and the one of each group to keep."""
     return near_text.near_duplicates(spark, _read(spark, tables_dir, "documents"))
+
+
+def nearest_vector_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth vector."""
+    return nearest_vectors.nearest_vectors(spark, _read(spark, tables_dir, "embeddings"))
+
+
+def collocation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return phrases.collocations(spark, _read(spark, tables_dir, "documents"))
