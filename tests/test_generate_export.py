@@ -89,3 +89,38 @@ def test_exports_keep_white_space_and_column_names(spark, write, read):
     back = read(spark, write(spark, df), df.schema)
     assert back.columns == df.columns
     assert sorted(map(tuple, back.collect())) == rows
+
+
+FORMS = [(E.export_csv, E.read_csv), (E.export_xml, E.read_xml)]
+
+
+@pytest.mark.parametrize("write, read", FORMS)
+def test_exports_of_one_column_keep_nulls(spark, write, read):
+    rows = [None, "", "a", None, 'x "quoted"\n\nline', "\n", '"', "a,b", None, '""\n"', " "]
+    df = spark.createDataFrame([(r,) for r in rows], "education string").coalesce(1)
+    back = [r[0] for r in read(spark, write(spark, df), df.schema).collect()]
+    assert sorted(back, key=str) == sorted(rows, key=str)
+
+
+@pytest.mark.parametrize("write, read", FORMS)
+def test_exports_keep_repeated_names_and_control_characters(spark, write, read):
+    df = spark.sql("""SELECT id, concat('a', chr(id), '_x0001_') AS text, id + 1 AS id, '\\t' AS ID, uuid AS id
+                      FROM (SELECT id, CAST(NULL AS STRING) AS uuid FROM range(1, 32))""")
+    back = read(spark, write(spark, df), df.schema)
+    assert back.columns == df.columns
+    assert sorted(map(tuple, back.collect())) == [(i, f"a{chr(i)}_x0001_", i + 1, "\t", None) for i in range(1, 32)]
+
+
+@pytest.mark.parametrize("write, read", FORMS)
+def test_exports_restore_nested_values(spark, write, read):
+    df = spark.sql("""SELECT array(1, NULL, 3) AS a, named_struct('t', TIMESTAMP '2015-08-12 18:00:00.123456', 'n', CAST(NULL AS INT)) AS s,
+                             map('k "x"', array(1.5D)) AS m, X'00FF' AS b, array('x', NULL, '\\n') AS words, CAST(NULL AS ARRAY<INT>) AS none""")
+    assert read(spark, write(spark, df), df.schema).collect() == df.collect()
+
+
+def test_query_with_repeated_names_is_exported(spark):
+    query = "SELECT m.id, p.id, p.education FROM master_class m JOIN person p ON p.id = m.id_lector"
+    for form in ("xml", "csv"):
+        back = exports.export_query(spark, data_dir("sf0.01"), query, form)
+        assert back.columns == ["id", "id", "education"]
+        assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in spark.sql(query).collect()])
