@@ -14,8 +14,10 @@ from relkit.operators import counters as K
 from relkit.operators import people as P
 from relkit.operators.generate import last_id as max_id
 from relkit.plans.quality import temporal_sql
+from relkit.session import new_path
 from relkit.sources.store import write_and_read, write_new
-from relkit.sources.tables import read_table, read_tables
+from relkit.sources.tables import read_table, read_tables, table_path
+from relkit.sources.versions import append, create_table, open_table
 
 
 def delete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,17 +85,22 @@ def apply_visit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs
 
 
-def insert_rows(spark: SparkSession, tables_dir: str, day: str = "2015-08-12") -> DataFrame:
+def insert_rows(spark: SparkSession, tables_dir: str, day: str = "2015-08-12", table: str | None = None) -> DataFrame:
     """Append one day's subscribe events as one statement: all rows or none.
-    Only the accepted batch is written, to be read together with the files of visit;
-    the acceptance and the bad rows are written beside it."""
+
+    ``table`` is the versioned visit table (relkit.sources.versions) that takes the batch; by
+    default a new one that starts with the visits of ``tables_dir``.  The acceptance and the bad
+    rows are written to folders of their own."""
     t = read_tables(spark, tables_dir, ["visit", "visit_changes", "master_class", "person"])
+    if table is None:
+        table = new_path(spark, "visit_table")
+        create_table(spark, table, [table_path(tables_dir, "visit")])
     batch, bad = X.insert_batch(t["visit"], t["visit_changes"], t["master_class"], t["person"], day)
-    bad_saved = write_and_read(spark, bad, "insert_rows_bad")
-    accepted = bad_saved.limit(1).count() == 0
-    visit = t["visit"].unionByName(write_and_read(spark, batch, "visit_batch")) if accepted else t["visit"]
-    write_new(spark, spark.createDataFrame([(accepted,)], "accepted boolean"), "insert_rows_status")
-    return X.pair_counts(visit)
+    accepted = write_and_read(spark, bad, "insert_rows_bad").isEmpty()
+    if accepted:
+        append(spark, table, batch)
+    write_new(spark, spark.createDataFrame([(accepted, table)], "accepted boolean, table string"), "insert_rows_status")
+    return X.pair_counts(open_table(spark, table, t["visit"].schema))
 
 
 def assign_ids(spark: SparkSession, tables_dir: str, last_id: int | None = None) -> DataFrame:

@@ -10,7 +10,9 @@ from relkit.operators import changes as X
 from relkit.operators.generate import last_id
 from relkit.operators.ids import number_rows
 from relkit.plans import changes, reports
-from relkit.sources.tables import read_tables
+from relkit.session import new_path
+from relkit.sources.tables import read_tables, table_path
+from relkit.sources.versions import create_table, latest_version, open_table
 from tests.conftest import data_dir
 from tests.models import fold_comments, load_rows, op_of, ordered_log
 
@@ -71,6 +73,24 @@ def test_insert_rows_all_or_nothing(spark):
     assert total == len(load_rows(d, "visit")) + (0 if bad else len(batch))
 
 
+def test_inserted_rows_reach_other_sessions(spark):
+    d = data_dir("sf0.01")
+    visit = read_tables(spark, d, ["visit"])["visit"]
+    n, outcomes = visit.count(), set()
+    table = new_path(spark, "visit_table")
+    create_table(spark, table, [table_path(d, "visit")])
+    for day in ("2015-08-12", "2015-08-13", "2015-08-14", "2015-08-15"):
+        before = latest_version(spark, table)[0]
+        returned = changes.insert_rows(spark, d, day, table).agg(F.sum("n_rows")).first()[0]
+        session = spark.newSession()
+        seen, version = open_table(session, table, visit.schema).count(), latest_version(session, table)[0]
+        assert seen == returned and (seen > n) == (version > before)
+        outcomes.add(version > before)
+        n = seen
+    assert True in outcomes
+    assert open_table(spark, table, visit.schema, version=1).count() == visit.count()
+
+
 def test_lectors_rating_table_is_exact_and_callable(spark):
     d = data_dir("sf0.01")
     stars = {}
