@@ -1,6 +1,7 @@
 """Maintained counters and the visit merge against step-by-step folds."""
 
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -132,8 +133,9 @@ def test_stream_visit_merge_matches_batch(spark):
     src = new_path(spark, "stream-src")
     _split_log(spark, d, "visit_changes", 3, src)
     state = S.stream_visit_changes(spark, src, t["visit"], t["master_class"], t["person"], max_files_per_trigger=1)
-    got = state.final("visit_pairs")
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    table = S.visit_table(state, t["visit"])
+    assert table.where("adress is not null").count() > 0
+    assert sorted(map(tuple, X.pair_counts(table).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
 def test_stream_comment_counters_match_batch(spark):
@@ -165,4 +167,30 @@ def test_streams_take_files_in_any_order(spark, layout):
     assert sorted(map(tuple, counters.collect())) == sorted(map(tuple, want.collect()))
     pairs = S.stream_visit_changes(spark, src, t["visit"], t["master_class"], t["person"], max_files_per_trigger=1)
     want, _ = X.merge_visit_changes(t["visit"], t["visit_changes"], t["master_class"], t["person"])
-    assert sorted(map(tuple, pairs.final("visit_pairs").collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    got = X.pair_counts(S.visit_table(pairs, t["visit"]))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_stream_batches_read_only_the_ranges_they_touch(spark, monkeypatch):
+    """A log made up for the test, cut into ranges of 20 seqs, arrives in batches out of order."""
+    rng = random.Random(7)
+    log = [(n, rng.choice(["INSERT", "DELETE", "DELETE"]), rng.randrange(4)) for n in range(400)]
+    batches = [log[100:110], log[:60], log[380:], log[60:100] + log[98:110] + log[110:380], log[200:203]]
+    parent = spark.createDataFrame([(0, 0), (1, 7), (2, -9), (3, None)], "id long, visitors_count int")
+    state = S.VersionedState(spark, new_path(spark, "stream-state"))
+    apply = S.counter_batch(spark, state, parent, "visitors_count", "id_master_class", "visitors_count", chunk_span=20)
+    monkeypatch.setattr(S, "FAN", 4)
+    seen, read = set(), []
+    monkeypatch.setattr(state, "read", lambda paths, schema: read.append(paths) or S.VersionedState.read(state, paths, schema))
+    for number, rows in enumerate(batches):
+        if number == len(batches) - 1:
+            rows = [r for r in rows if r[2] != 2]  # the counter that starts below 0 reads its whole log
+            read.clear()
+        apply(spark.createDataFrame(rows, "seq long, op string, id_master_class long"), number)
+        seen |= set(rows)
+        want = {0: 0, 1: 7, 2: -9, 3: 0}
+        for _, op, key in sorted(seen):
+            want[key] += 1 if op == "INSERT" else -1 if want[key] > 0 else 0
+        assert dict(map(tuple, state.final("counters").collect())) == want
+    assert {p.split("/log/")[1] for paths in read for p in paths if "/log/" in p} == {"part=10"}
+    assert [len(paths) for paths in read if not any("/log/" in p for p in paths)] == [1, 1, 1]  # one part of each level
