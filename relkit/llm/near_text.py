@@ -3,9 +3,10 @@
 Texts with equal shingle sets are merged first.  Banding of MinHash signatures
 brings likely pairs into common buckets.  Inside a bucket, signatures are compared
 batch by batch; a pair is dropped as soon as the posterior probability that it is
-similar enough falls below the chosen miss probability, and what survives is
-verified on the full shingle sets.  Pairs that are already connected are skipped,
-so a bucket yields links in proportion to its members, never all its pairs.
+similar enough falls below the chosen miss probability.  What survives joins the
+documents into families, and only there the full shingle sets are fetched, once for
+each document, and verified.  Pairs that are already connected are skipped, so a
+group yields links in proportion to its members, never all its pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from relkit.llm.arrays import binary_array, slices_by_size, text_sizes
 from relkit.llm.components import connected_components
+from relkit.llm.hashing import BASE, MIX1, MIX2, RunHasher, mix
 from relkit.llm.joins import join_listed
 from relkit.session import ship_package
 from relkit.sources.store import write_and_read
@@ -27,9 +29,6 @@ from relkit.sources.store import write_and_read
 WORDS = 5  # of a shingle
 HASHES, ROWS = 128, 4  # signature length; hashes in a band
 BATCH = 32  # signature entries compared between two prunings
-MIX1, MIX2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)  # splitmix64's multipliers
-BASE = np.uint64(0x9E3779B97F4A7C15)
-BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 _random = np.random.default_rng(20150812)
 FACTORS = _random.integers(0, 2**32, HASHES, np.uint32) | np.uint32(1)
 SHIFTS = _random.integers(0, 2**32, HASHES, np.uint32)
@@ -38,28 +37,16 @@ TEXT = ["doc_id", "_text_hash"]  # tell a text apart from others, also from thos
 SKETCH = "doc_id long, _text_hash long, n_shingles long, set_a long, set_b long, signature binary"
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * MIX1
-    x = (x ^ (x >> np.uint64(27))) * MIX2
-    return x ^ (x >> np.uint64(31))
-
-
 class Shingler:
     """Distinct shingles of texts as 64-bit hashes, computed on whole buffers.
 
     Words are runs of bytes other than white space, with A-Z in lower case."""
 
     def __init__(self):
-        self.powers = self.inverses = np.ones(1, np.uint64)
-
-    def _grow(self, size: int):
-        if len(self.powers) < size:
-            self.powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, BASE)]))
-            self.inverses = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, BASE_INVERSE)]))
+        self.hasher = RunHasher()
 
     def words(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hash of every word, and the number of words before each text's end."""
-        self._grow(len(data) + 1)
         inside = np.zeros(len(data) + 1, bool)
         inside[:-1] = (data != 32) & ((data < 9) | (data > 13))
         low = data + 32 * ((data >= 65) & (data <= 90)).astype(np.uint8)
@@ -73,9 +60,7 @@ class Shingler:
         stops[0] = False
         stop_at = np.flatnonzero(stops)
         stop_at = stop_at[np.searchsorted(stop_at, starts, side="right")] if len(starts) else starts
-        sums = np.concatenate([[np.uint64(0)], np.cumsum((low.astype(np.uint64) + np.uint64(1))
-                                                         * self.powers[:len(data)])])
-        return _mix((sums[stop_at] - sums[starts]) * self.inverses[starts]), np.searchsorted(starts, ends)
+        return self.hasher.hash(low, starts, stop_at), np.searchsorted(starts, ends)
 
     def sets(self, column: pa.Array) -> list[np.ndarray]:
         """The sorted distinct shingle hashes of each text; none for null or no words."""
@@ -86,7 +71,7 @@ class Shingler:
         fold = np.zeros(max(0, len(words) - WORDS + 1), np.uint64)
         for k in range(WORDS):
             fold = fold * BASE + words[k:k + len(fold)]
-        fold, out, start = _mix(fold), [], 0
+        fold, out, start = mix(fold), [], 0
         for end in until.tolist():
             if end - start >= WORDS:
                 out.append(np.unique(fold[start:end - WORDS + 1]))
@@ -94,7 +79,7 @@ class Shingler:
                 whole = np.array([end - start], np.uint64)
                 for at in range(start, end):
                     whole = whole * BASE + words[at:at + 1]
-                out.append(_mix(whole ^ MIX1))
+                out.append(mix(whole ^ MIX1))
             else:
                 out.append(fold[:0])
             start = end
@@ -119,12 +104,11 @@ def least_matches(threshold: float, miss: float) -> list[int]:
     return [next(m for m in range(n + 1) if above(m, n) >= miss) for n in range(BATCH, HASHES + 1, BATCH)]
 
 
-def link_similar(ids: np.ndarray, labels: np.ndarray, signature: np.ndarray, sets: list[np.ndarray],
-                 percent: int, least: list[int]) -> list[tuple[int, int]]:
+def link_similar(ids: np.ndarray, labels: np.ndarray, signature: np.ndarray, sizes: np.ndarray,
+                 sets: list[np.ndarray] | None, percent: int, least: list[int]) -> list[tuple[int, int]]:
     """Links that connect all members with similar partners here; members with equal
-    labels are connected already."""
+    labels are connected already.  Without ``sets``, every pair that is not pruned is linked."""
     links, labels = [], labels.copy()
-    sizes = np.array([len(s) for s in sets])
     for i in range(len(ids) - 1):
         near = np.flatnonzero(labels[i + 1:] != labels[i]) + i + 1
         near = near[100 * np.minimum(sizes[near], sizes[i]) >= percent * np.maximum(sizes[near], sizes[i])]
@@ -137,8 +121,8 @@ def link_similar(ids: np.ndarray, labels: np.ndarray, signature: np.ndarray, set
                 break
         for j in near[np.argsort(-equal, kind="stable")].tolist():
             if labels[j] != labels[i]:
-                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True)) if sets else sizes[i]
+                if sets is None or 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
                     links.append((int(ids[i]), int(ids[j])))
                     labels[labels == labels[j]] = labels[i]
     return links
@@ -156,7 +140,7 @@ def _sketch(docs: DataFrame, slice_bytes: int) -> DataFrame:
                 if full := [s for s in sets if len(s)]:
                     flat, starts = np.concatenate(full), np.cumsum([0, *map(len, full[:-1])])
                     for k, salt in enumerate((MIX1, MIX2)):
-                        keys[k][sizes > 0] = np.add.reduceat(_mix(flat ^ salt), starts).view(np.int64)
+                        keys[k][sizes > 0] = np.add.reduceat(mix(flat ^ salt), starts).view(np.int64)
                     data = signatures(full).tobytes()
                 offsets[1:] = np.cumsum(4 * HASHES * (sizes > 0))
                 yield pa.RecordBatch.from_arrays(
@@ -173,7 +157,7 @@ def _bands(column: pa.Array) -> pa.Array:
     rows = np.frombuffer(b"".join(column.to_pylist()), np.uint32).astype(np.uint64).reshape(n * width, ROWS)
     key = np.tile(np.arange(width, dtype=np.uint64), n)
     for k in range(ROWS):
-        key = _mix(key * BASE + rows[:, k])
+        key = mix(key * BASE + rows[:, k])
     return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * width), pa.array(key.view(np.int64)))
 
 
@@ -191,14 +175,15 @@ def _shingle_sets(docs: DataFrame, slice_bytes: int) -> DataFrame:
 
 
 def _links_in_cells(cells: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Links found in cells (bucket, cell, node, label, signature, shingles)."""
+    """Links found in cells (bucket, cell, node, label, size, signature, shingles)."""
     least = least_matches(percent / 100, miss)
 
     def link(rows: list[dict]) -> list[tuple[int, int]]:
         ids = np.array([r["node"] for r in rows])
+        sets = None if rows[0]["shingles"] is None else [np.frombuffer(r["shingles"], np.uint64) for r in rows]
         return link_similar(ids, np.array([r["label"] for r in rows]),
                             np.frombuffer(b"".join(r["signature"] for r in rows), np.uint32).reshape(-1, HASHES),
-                            [np.frombuffer(r["shingles"], np.uint64) for r in rows], percent, least)
+                            np.array([r["size"] for r in rows]), sets, percent, least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held, links = None, [], []
@@ -216,11 +201,46 @@ def _links_in_cells(cells: DataFrame, percent: int, miss: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links, strict=True)],
                                              names=["a", "b"])
 
-    return (cells.select("bucket", "cell", "node", "label", "signature", "shingles")
+    return (cells.select("bucket", "cell", "node", "label", "size", "signature", "shingles")
             .repartition("bucket", "cell").sortWithinPartitions("bucket", "cell", "node")
             .mapInArrow(run, "a long, b long"))
 
 
+def _connect(spark: SparkSession, members: DataFrame, profiles: DataFrame, percent: int, miss: float, cell_rows: int) -> DataFrame:
+    """(node, component) of the nodes linked to others, for members (bucket, node, lead, cells)
+    and profiles (node, size, signature, shingles) of them.
+
+    A bucket has ``cells`` of about ``cell_rows`` members, each compared with one another and
+    with the bucket's lead.  In a bucket of more than one, every member that is not connected
+    to the lead then meets all others."""
+    members = members.withColumn("own", F.pmod(F.xxhash64("node", F.lit(1)), F.col("cells")))
+    every_cell = F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)
+    cells = (members.withColumn("cell", F.explode(F.when(F.col("node") == F.col("lead"), every_cell)
+                                                  .otherwise(F.array("own"))))
+             .withColumn("label", F.col("node")).join(profiles, "node"))
+    links = write_and_read(spark, _links_in_cells(cells, percent, miss), "near-links")
+    labels = connected_components(spark, links)
+    large = members.where("cells > 1")
+    if large.isEmpty():
+        return labels
+    labelled = (large.join(labels.toDF("node", "label"), "node", "left")
+                .withColumn("label", F.coalesce("label", "node")))
+    leads = labelled.where("node = lead").select("bucket", F.col("label").alias("lead_label"))
+    labelled = write_and_read(spark, labelled.join(leads, "bucket").withColumn("apart", F.expr("label != lead_label")),
+                              "large-buckets")
+    apart = labelled.where("apart")
+    parts = write_and_read(spark, apart.groupBy("bucket").agg(F.ceil(F.count("*") / cell_rows).alias("parts")),
+                           "bucket-parts")
+    part = F.pmod(F.xxhash64("node", F.lit(2)), F.col("parts"))
+    left = (apart.join(parts, "bucket").withColumn("own", F.explode(every_cell)).withColumn("part", part))
+    right = (labelled.join(parts, "bucket")
+             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
+    pairs = (left.unionByName(right).select("bucket", (F.col("part") * F.col("cells") + F.col("own")).alias("cell"),
+                                            "node", "label").distinct().join(profiles, "node"))
+    more = write_and_read(spark, _links_in_cells(pairs, percent, miss), "near-links")
+    return labels if more.isEmpty() else connected_components(spark, links.unionByName(more))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, miss: float = 1e-4,
                     cell_rows: int = 500, slice_bytes: int = 1_000_000) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of docs (doc_id, text).
@@ -234,9 +254,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, mis
     Rows without a doc_id are linked with nothing, kept, and have no component_id.
 
     ``miss`` is the probability of pruning a pair that is exactly at the threshold.
-    A bucket of more than ``cell_rows`` documents is compared in cells of that size:
-    first each part with the bucket's first document, then every document that is
-    not connected to it with all others."""
+    Buckets and families of more than ``cell_rows`` documents are compared in cells of about
+    that size."""
     return judge_texts(spark, with_text_hash(docs), percent, miss, cell_rows, slice_bytes).drop("_text_hash")
 
 
@@ -253,7 +272,7 @@ def judge_texts(spark: SparkSession, docs: DataFrame, percent: int = 75, miss: f
     sketch = write_and_read(spark, _sketch(docs, slice_bytes), "sketches")
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     classes = write_and_read(spark, sketch.where(takes_part).groupBy("set_a", "set_b")
-                             .agg(F.min(F.struct(*TEXT, "signature")).alias("first"))
+                             .agg(F.min(F.struct(*TEXT, F.col("n_shingles").alias("size"), "signature")).alias("first"))
                              .select("set_a", "set_b", "first.*", F.monotonically_increasing_id().alias("node")), "equal-sets")
     bands = F.arrow_udf(_bands, "array<long>")
     banded = classes.select("node", F.explode(bands("signature")).alias("bucket"))
@@ -263,41 +282,20 @@ def judge_texts(spark: SparkSession, docs: DataFrame, percent: int = 75, miss: f
                .where("size > 1").groupBy("size", "lead", "x", "y").agg(F.min("bucket").alias("bucket")))
     buckets = write_and_read(spark, buckets.select("bucket", "lead", F.ceil(F.col("size") / cell_rows).alias("cells")),
                              "buckets")
-    own_cell = F.pmod(F.xxhash64("node", F.lit(1)), F.col("cells"))
-    members = write_and_read(spark, banded.join(buckets, "bucket").withColumn("own", own_cell), "bucket-members")
-    compared = classes.join(members.select("node").distinct(), "node", "left_semi")
-    wanted = join_listed(spark, docs, compared.select(*TEXT), "left_semi", TEXT)
+    members = write_and_read(spark, banded.join(buckets, "bucket"), "bucket-members")
+    likely = _connect(spark, members, classes.select("node", "size", "signature", F.lit(None).cast("binary").alias("shingles")),
+                      percent, miss, cell_rows)
+
+    likely = write_and_read(spark, likely.join(classes, "node"), "likely-families")
+    wanted = join_listed(spark, docs, likely.select(*TEXT), "left_semi", TEXT)
     sets = _shingle_sets(wanted, slice_bytes)
     if not sketch.where(takes_part).groupBy(*TEXT).count().where("count > 1").isEmpty():
         sets = sets.dropDuplicates(TEXT)
-    profiles = write_and_read(spark, sets.join(classes.select(*TEXT, "node", "signature"), TEXT).drop(*TEXT), "profiles")
-
-    every_cell = F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)
-    cells = (members.withColumn("cell", F.explode(F.when(F.col("node") == F.col("lead"), every_cell)
-                                                  .otherwise(F.array("own"))))
-             .withColumn("label", F.col("node")).join(profiles, "node"))
-    links = write_and_read(spark, _links_in_cells(cells, percent, miss), "near-links")
-    labels = connected_components(spark, links)
-
-    large = members.where("cells > 1")
-    if not large.isEmpty():
-        labelled = (large.join(labels.toDF("node", "label"), "node", "left")
-                    .withColumn("label", F.coalesce("label", "node")))
-        leads = labelled.where("node = lead").select("bucket", F.col("label").alias("lead_label"))
-        labelled = write_and_read(spark, labelled.join(leads, "bucket").withColumn("apart", F.expr("label != lead_label")),
-                                  "large-buckets")
-        apart = labelled.where("apart")
-        parts = write_and_read(spark, apart.groupBy("bucket").agg(F.ceil(F.count("*") / cell_rows).alias("parts")),
-                               "bucket-parts")
-        part = F.pmod(F.xxhash64("node", F.lit(2)), F.col("parts"))
-        left = (apart.join(parts, "bucket").withColumn("own", F.explode(every_cell)).withColumn("part", part))
-        right = (labelled.join(parts, "bucket")
-                 .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
-        pairs = (left.unionByName(right).select("bucket", (F.col("part") * F.col("cells") + F.col("own")).alias("cell"),
-                                                "node", "label").distinct().join(profiles, "node"))
-        more = write_and_read(spark, _links_in_cells(pairs, percent, miss), "near-links")
-        if not more.isEmpty():
-            labels = connected_components(spark, links.unionByName(more))
+    profiles = sets.join(likely.select(*TEXT, "node", "size", "signature"), TEXT).drop(*TEXT)
+    families = likely.groupBy("component").agg(F.ceil(F.count("*") / cell_rows).alias("cells"))
+    in_families = likely.select("node", "component").join(families, "component").select(
+        F.col("component").alias("bucket"), "node", F.col("component").alias("lead"), "cells")
+    labels = _connect(spark, in_families, write_and_read(spark, profiles, "profiles"), percent, miss, cell_rows)
 
     texts = labels.join(classes.select("node", *TEXT), "node")
     first = texts.groupBy("component").agg(F.min(F.struct(*TEXT)).alias("first"))
