@@ -3,28 +3,24 @@
 A request's outcome depends on the state the earlier requests left: a key
 changed to 9 can be changed again, a deleted class no longer blocks the
 deletion of its lector, a deleted comment no longer makes its person's
-deletion clear a primary-key column.  Requests only interact through the ids
-they name, so:
-
-1. Spark gathers, for every id named by a request (and the authors of named
-   comments), the few facts the decisions need: whether the row exists, how
-   many class and key references name a person, the creator and lector of
-   named classes and the person links of named comments.
-2. Ids that can influence each other's decisions are linked (a request's old
-   and new key; a named class and its named creator or lector; a named
-   comment and its author and linked named people), and the links are split
-   into connected components.
-3. Each component's requests are folded in request_id order by
-   ``applyInPandas``; components are independent, so they run in parallel and
-   a task holds one component's facts, never a whole table.
-4. The fold returns each request's outcome and the fate of every named id
+deletion clear a primary-key column.  The work is split so that requests only
+share a task if they name the same ids:
+
+1. Ids are linked by key changes alone, and the links are split into connected
+   components.  Each component's requests are folded in request_id order by
+   ``applyInPandas``; components are independent and run in parallel.
+2. People never decide what happens to classes and comments, so these are folded
+   first.  That tells when each reference to a person goes away.
+3. References only ever go away, so all that a person's deletion needs to know is
+   when the last one has gone: one number for each named person, from a grouped
+   maximum, however many classes the person leads.  Then people are folded.
+4. The folds return each request's outcome and the fate of every named id
    (moved to a final id, or deleted); joins carry the fates into all nine
    tables and the counters.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from functools import reduce
 
 import pandas as pd
@@ -36,9 +32,8 @@ from relkit.operators.graph import connected_components
 from relkit.session import ship_package, work_dir
 
 TARGETS = ("person", "master_class", "comments")
-FACT_SCHEMA = "comp string, kind string, rid long, tgt string, op string, a long, b long, c long"
-OUT_SCHEMA = ("kind string, rid long, outcome string, reason string, tgt string, a long, b long, "
-              "deleted boolean, n long")
+OUT_SCHEMA = "kind string, rid long, outcome string, reason string, tgt string, a long, b long, deleted boolean"
+ALWAYS, NEVER = -2**62, 2**62  # request ids before and after all others
 
 
 def _node(table_col, id_col):
@@ -49,15 +44,15 @@ class _Value:
     """One current id and all references that hold it, which move together.
 
     row is the original id of the row that has this id now, None while references
-    dangle; named lists the original values that have come to be this one."""
-    __slots__ = ("now", "row", "named", "class_refs", "key_refs", "links", "people", "author", "deleted_by", "joined")
+    dangle; named lists the original values that have come to be this one.  The last
+    class reference to a person goes with request classes_gone, the last one that is part
+    of a key with keys_gone."""
+    __slots__ = ("now", "row", "named", "classes_gone", "keys_gone", "deleted_by", "joined")
 
     def __init__(self, now: int):
-        self.now, self.row, self.named = now, None, []
-        self.class_refs = self.key_refs = 0  # of a person: references that restrict a delete, or are part of a key
-        self.links = []  # of a comment: (person, how many links)
-        self.people = ()  # of a class: creator and lector
-        self.author = self.deleted_by = self.joined = None
+        self.now, self.row, self.named = now, None, [now]
+        self.classes_gone = self.keys_gone = ALWAYS
+        self.deleted_by = self.joined = None
 
 
 def _current(value: _Value) -> _Value:
@@ -71,193 +66,124 @@ def _current(value: _Value) -> _Value:
 
 
 def _fold(rows: pd.DataFrame) -> pd.DataFrame:
-    """Apply one component's requests in request_id order.
+    """Apply one component's requests in request_id order; all are of one table.
 
     A key change moves one _Value, whatever number of references hold it, so the time
     for a request does not grow with the component."""
-    at: dict[str, dict[int, _Value]] = {t: {} for t in TARGETS}
-    original: dict[str, dict[int, _Value]] = {t: {} for t in TARGETS}
-
-    def value(t: str, number) -> _Value | None:
-        if pd.isna(number):
-            return None
-        return at[t].setdefault(int(number), _Value(int(number)))
-
-    def name(t: str, number):
-        if (v := value(t, number)) is not None and v.now not in original[t]:
-            original[t][v.now] = v
-            v.named.append(v.now)
-
-    requests = []
+    at: dict[int, _Value] = {}
+    requests, records, table = [], [], rows["tgt"].iloc[0]
     for r in rows.itertuples(index=False):
         if r.kind == "req":
-            requests.append((int(r.rid), r.tgt, r.op, int(r.a), None if pd.isna(r.b) else int(r.b)))
-            name(r.tgt, r.a)
-            name(r.tgt, r.b)
-        elif r.kind == "exists":
-            name(r.tgt, r.a)
-            if r.b:
-                value(r.tgt, r.a).row = int(r.a)
-        elif r.kind == "pref":
-            value("person", r.a).class_refs += int(r.b)
-            value("person", r.a).key_refs += int(r.c)
-        elif r.kind == "class":
-            people = [p for p in (value("person", r.b), value("person", r.c)) if p is not None]
-            value("master_class", r.a).people = people
-            for p in people:
-                p.class_refs += 1
-        elif r.kind == "clink":
-            value("comments", r.a).links.append((value("person", r.b), int(r.c)))
-            value("person", r.b).key_refs += int(r.c)
-        elif r.kind == "cauthor":
-            value("comments", r.a).author = value("person", r.b)
-
-    records = []
-    lost_comments = Counter()
+            requests.append((int(r.rid), r.op, int(r.a), None if pd.isna(r.b) else int(r.b)))
+        else:
+            at[int(r.a)] = v = _Value(int(r.a))
+            v.row = v.now if r.b else None
+            v.classes_gone, v.keys_gone = int(r.classes_gone), int(r.keys_gone)
+    original = dict(at)
 
     def attach(values: list[int], row: int | None, rid: int):
-        """From this request on, references to these class ids name this class row."""
-        records.extend(dict(kind="seg", tgt="master_class", a=v, b=row, rid=rid) for v in values)
+        """From this request on, references to these ids name this row."""
+        records.extend(dict(kind="seg", tgt=table, a=v, b=row, rid=rid) for v in values)
 
-    for number, v in original["master_class"].items():
-        attach([number], v.row, -1)
+    for number, v in original.items():
+        attach([number], v.row, ALWAYS)
 
-    def rekey(rid: int, t: str, key: int, new: int | None) -> str | None:
-        there = at[t].get(new)
+    def rekey(rid: int, key: int, new: int | None) -> str | None:
+        there = at.get(new)
         if new is None or (there is not None and there.row is not None):
             return "key_exists"
-        moved = at[t].pop(key)
-        moved.now, at[t][new] = new, moved
+        moved = at.pop(key)
+        moved.now, at[new] = new, moved
         if there is not None:  # references that dangled until now
             there.joined = moved
-            moved.class_refs += there.class_refs
-            moved.key_refs += there.key_refs
-            moved.links += there.links
+            moved.classes_gone = max(moved.classes_gone, there.classes_gone)
+            moved.keys_gone = max(moved.keys_gone, there.keys_gone)
             moved.named += there.named
-            if t == "master_class":
-                attach(there.named, moved.row, rid)
+            attach(there.named, moved.row, rid)
         return None
 
-    def delete(rid: int, t: str, key: int) -> str | None:
-        v = at[t][key]
-        if v.class_refs > 0:
+    def delete(rid: int, key: int) -> str | None:
+        v = at[key]
+        if v.classes_gone > rid:
             return "restricted"
-        if v.key_refs > 0:
+        if v.keys_gone > rid:
             return "null_key"
-        for p in v.people:
-            _current(p).class_refs -= 1
-        for p, n in v.links:
-            _current(p).key_refs -= n
-        if v.author is not None and (author := _current(v.author)).row is not None:
-            lost_comments[author.row] += 1
-        if t == "master_class":
-            attach(v.named, None, rid)
+        attach(v.named, None, rid)
         v.now, v.row, v.deleted_by = None, None, rid
-        del at[t][key]
+        del at[key]
         return None
 
-    for rid, t, op, key, new in sorted(requests, key=lambda r: r[0]):
-        if key not in at[t] or at[t][key].row is None or op not in ("rekey", "delete"):
+    for rid, op, key, new in sorted(requests, key=lambda r: r[0]):
+        if key not in at or at[key].row is None or op not in ("rekey", "delete"):
             reason = "not_found"
         else:
-            reason = rekey(rid, t, key, new) if op == "rekey" else delete(rid, t, key)
+            reason = rekey(rid, key, new) if op == "rekey" else delete(rid, key)
         records.append(dict(kind="outcome", rid=rid, outcome="rejected" if reason else "applied", reason=reason))
-    for t, values in original.items():
-        for number, v in values.items():
-            v = _current(v)
-            if v.now != number:
-                records.append(dict(kind="fate", tgt=t, a=number, b=v.now, deleted=v.now is None, rid=v.deleted_by))
-    records.extend(dict(kind="decr", tgt="person", a=person, n=n) for person, n in lost_comments.items())
-    columns = ["kind", "rid", "outcome", "reason", "tgt", "a", "b", "deleted", "n"]
+    for number, v in original.items():
+        v = _current(v)
+        if v.now != number:
+            records.append(dict(kind="fate", tgt=table, a=number, b=v.now, deleted=v.now is None, rid=v.deleted_by))
+    columns = ["kind", "rid", "outcome", "reason", "tgt", "a", "b", "deleted"]
     return pd.DataFrame({c: pd.Series([r.get(c) for r in records], dtype=object) for c in columns})
 
 
-def request_facts(spark: SparkSession, requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """The facts of every named id, each tagged with its component."""
-    reqs = requests.where(F.col("target_table").isin(*TARGETS)).select(
-        F.col("request_id").alias("rid"), F.col("target_table").alias("tgt"), "op",
-        F.col("key_id").alias("a"), F.col("new_key_id").alias("b"))
-    named = (reqs.select("tgt", F.col("a").alias("id"))
-             .unionByName(reqs.where(F.col("op") == "rekey").select("tgt", F.col("b").alias("id")))
-             .where(F.col("id").isNotNull()))
-    named_comments = named.where(F.col("tgt") == "comments").select("id").distinct()
-    comment_authors = (tables["comments"].join(named_comments, "id", "left_semi")
-                       .where(F.col("id_commentator").isNotNull())
-                       .select(F.lit("person").alias("tgt"), F.col("id_commentator").alias("id")))
-    # The named ids are few; materialise them once for the many joins below.
-    named = named.unionByName(comment_authors).distinct().checkpoint(eager=True)
-    named_of = {t: named.where(F.col("tgt") == t).select("id") for t in TARGETS}
+def _in_components(spark: SparkSession, reqs: DataFrame, tables: dict[str, DataFrame], gone: DataFrame | None) -> DataFrame:
+    """Requests (rid, tgt, op, a, b) and the ids they name, each with its component.
 
+    gone: (id, classes_gone, keys_gone) of people; ids that it lacks have no references."""
+    named = reqs.select("tgt", F.col("a").alias("id")).unionByName(
+        reqs.where("op = 'rekey'").select("tgt", F.col("b").alias("id"))).where("id IS NOT NULL").distinct().checkpoint()
     # Parent tables are only scanned and matched against the few named ids.
-    exists = reduce(lambda x, y: x.unionByName(y), [
-        named_of[t].join(tables[t].select("id").join(named_of[t], "id", "left_semi").distinct()
-                         .withColumn("_e", F.lit(1)), "id", "left")
-        .select(F.lit(t).alias("tgt"), F.col("id").alias("a"), F.coalesce("_e", F.lit(0)).cast("long").alias("b"))
-        for t in TARGETS])
-
-    mc = tables["master_class"]
-    named_classes = named_of["master_class"]
-    other_classes = mc.join(named_classes, "id", "left_anti")
-    named_person_ids = named_of["person"]
-    class_refs = (other_classes.select(F.explode(F.array("id_creater", "id_lector")).alias("id"))
-                  .join(named_person_ids, "id", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("n")))
-    rating = tables["rating_evaluation"]
-    rating_refs = (rating.select(F.explode(F.array_distinct(F.array("id_evaluator_person", "id_evaluated_person")))
-                                 .alias("id")).join(named_person_ids, "id", "left_semi"))
-    pc = tables["person_comment"]
-    link_refs = (pc.join(named_comments.withColumnRenamed("id", "id_comment"), "id_comment", "left_anti")
-                 .select(F.col("id_person").alias("id")).join(named_person_ids, "id", "left_semi"))
-    key_refs = rating_refs.unionByName(link_refs).groupBy("id").agg(F.count(F.lit(1)).alias("m"))
-    prefs = (named_of["person"].join(class_refs, "id", "left").join(key_refs, "id", "left")
-             .select(F.col("id").alias("a"), F.coalesce("n", F.lit(0)).cast("long").alias("b"),
-                     F.coalesce("m", F.lit(0)).cast("long").alias("c")))
-    class_rows = mc.join(named_classes, "id", "left_semi").select(
-        F.col("id").alias("a"), F.col("id_creater").alias("b"), F.col("id_lector").alias("c"))
-    named_people = named_of["person"]
-    clinks = (pc.join(named_comments.withColumnRenamed("id", "id_comment"), "id_comment", "left_semi")
-              .join(named_people.withColumnRenamed("id", "id_person"), "id_person", "left_semi")
-              .groupBy("id_comment", "id_person").agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("id_comment").alias("a"), F.col("id_person").alias("b"), F.col("n").alias("c")))
-    cauthor = tables["comments"].join(named_comments, "id", "left_semi").select(
-        F.col("id").alias("a"), F.col("id_commentator").alias("b"))
-
-    class_rows, clinks, cauthor = (df.checkpoint(eager=True) for df in (class_rows, clinks, cauthor))
-    # Links between ids whose decisions interact.
-    people_nodes = named_people.select(F.col("id").alias("pid"))
-    edges = (reqs.where(F.col("op") == "rekey").where(F.col("b").isNotNull())
-             .select(_node(F.col("tgt"), F.col("a")).alias("src"), _node(F.col("tgt"), F.col("b")).alias("dst"))
-             .unionByName(class_rows.select(F.explode(F.array("b", "c")).alias("pid"), "a")
-                          .join(people_nodes, "pid")
-                          .select(_node(F.lit("master_class"), F.col("a")).alias("src"),
-                                  _node(F.lit("person"), F.col("pid")).alias("dst")))
-             .unionByName(clinks.select(_node(F.lit("comments"), F.col("a")).alias("src"),
-                                        _node(F.lit("person"), F.col("b")).alias("dst")))
-             .unionByName(cauthor.where(F.col("b").isNotNull())
-                          .select(_node(F.lit("comments"), F.col("a")).alias("src"),
-                                  _node(F.lit("person"), F.col("b")).alias("dst"))))
-    nodes = named.select(_node(F.col("tgt"), F.col("id")).alias("node"))
-    comps = connected_components(spark, nodes, edges)
-
-    def tag(df, kind, node_col):
-        return (df.withColumn("node", node_col).join(comps, "node")
-                .select(F.col("component").alias("comp"), F.lit(kind).alias("kind"),
-                        *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
-                          for c, t in (("rid", "long"), ("tgt", "string"), ("op", "string"),
-                                       ("a", "long"), ("b", "long"), ("c", "long"))]))
-    return (tag(reqs, "req", _node(F.col("tgt"), F.col("a")))
-            .unionByName(tag(exists, "exists", _node(F.col("tgt"), F.col("a"))))
-            .unionByName(tag(prefs, "pref", _node(F.lit("person"), F.col("a"))))
-            .unionByName(tag(class_rows, "class", _node(F.lit("master_class"), F.col("a"))))
-            .unionByName(tag(clinks, "clink", _node(F.lit("comments"), F.col("a"))))
-            .unionByName(tag(cauthor, "cauthor", _node(F.lit("comments"), F.col("a")))))
+    existing = reduce(DataFrame.unionByName, [
+        tables[t].select(F.lit(t).alias("tgt"), "id").join(named.where(F.col("tgt") == t), ["tgt", "id"], "left_semi")
+        for t in TARGETS]).distinct()
+    facts = named.join(existing.withColumn("b", F.lit(1).cast("long")), ["tgt", "id"], "left")
+    if gone is not None:
+        facts = facts.join(gone, "id", "left")
+    since = lambda c: (F.coalesce(c, F.lit(ALWAYS)) if gone is not None else F.lit(ALWAYS)).alias(c)
+    facts = facts.select(F.lit("id").alias("kind"), F.lit(None).cast("long").alias("rid"), "tgt",
+                         F.lit(None).cast("string").alias("op"), F.col("id").alias("a"), F.coalesce("b", F.lit(0)).alias("b"),
+                         since("classes_gone"), since("keys_gone"))
+    edges = reqs.where("op = 'rekey' AND b IS NOT NULL").select(_node(F.col("tgt"), F.col("a")).alias("src"),
+                                                                _node(F.col("tgt"), F.col("b")).alias("dst"))
+    comps = connected_components(spark, named.select(_node(F.col("tgt"), F.col("id")).alias("node")), edges)
+    rows = reqs.select(F.lit("req").alias("kind"), "rid", "tgt", "op", "a", "b", F.lit(None).cast("long").alias("classes_gone"),
+                       F.lit(None).cast("long").alias("keys_gone")).unionByName(facts)
+    return rows.withColumn("node", _node(F.col("tgt"), F.col("a"))).join(comps, "node").drop("node")
+
+
+def references_gone(folded: DataFrame, people: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """(id, classes_gone, keys_gone): with which request the last reference to each of the people
+    (id) goes that restricts a deletion, or is part of a key.  ``folded`` holds the fates of
+    classes and comments."""
+    def deleted(table: str, column: str) -> DataFrame:
+        return _fates(folded, table, "f").where("f_gone").select(F.col("f_old").alias(column), F.col("f_rid").alias("t"))
+
+    classes = (tables["master_class"].select("id", F.explode(F.array("id_creater", "id_lector")).alias("person"))
+               .join(deleted("master_class", "id"), "id", "left").select("person", "t", F.lit("classes_gone").alias("what")))
+    ratings = tables["rating_evaluation"].select(
+        F.explode(F.array("id_evaluator_person", "id_evaluated_person")).alias("person"), F.lit(None).cast("long").alias("t"))
+    links = (tables["person_comment"].select(F.col("id_person").alias("person"), "id_comment")
+             .join(deleted("comments", "id_comment"), "id_comment", "left").select("person", "t"))
+    refs = classes.unionByName(ratings.unionByName(links).withColumn("what", F.lit("keys_gone")))
+    last = F.max(F.coalesce("t", F.lit(NEVER)))
+    return (refs.join(people.withColumnRenamed("id", "person"), "person", "left_semi").groupBy(F.col("person").alias("id"))
+            .pivot("what", ["classes_gone", "keys_gone"]).agg(last))
 
 
 def fold_requests(spark: SparkSession, requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Outcome rows, id fates and counter decrements of all requests (see OUT_SCHEMA)."""
+    """Outcome rows, id fates and the times at which ids named rows, of all requests (see OUT_SCHEMA)."""
     work_dir(spark)
     ship_package(spark)
-    facts = request_facts(spark, requests, tables).checkpoint(eager=True)
-    return facts.groupBy("comp").applyInPandas(_fold, OUT_SCHEMA).checkpoint(eager=True)
+    reqs = requests.where(F.col("target_table").isin(*TARGETS)).select(
+        F.col("request_id").alias("rid"), F.col("target_table").alias("tgt"), "op",
+        F.col("key_id").alias("a"), F.col("new_key_id").alias("b"))
+    fold = lambda rows: rows.groupBy("component").applyInPandas(_fold, OUT_SCHEMA).checkpoint()
+    others = fold(_in_components(spark, reqs.where("tgt != 'person'"), tables, None))
+    of_people = reqs.where("tgt = 'person'")
+    people = of_people.select(F.explode(F.array("a", "b")).alias("id")).where("id IS NOT NULL").distinct()
+    gone = references_gone(others, people, tables).checkpoint()
+    return others.unionByName(fold(_in_components(spark, of_people, tables, gone)))
 
 
 def outcomes(folded: DataFrame) -> DataFrame:
@@ -298,33 +224,33 @@ def apply_fates(folded: DataFrame, tables: dict[str, DataFrame]) -> dict[str, Da
                 df = _follow(df, fk.column, fates[fk.parent], "f",
                              "cascade" if fk.on_delete == "cascade" else "set_null")
         out[spec.name] = df.select(*spec.names)
-    # Visits removed with a deleted person lower the counter of the class row
-    # their class value named at that moment, if that row still exists at the end.
-    people_gone = fates["person"].where("f_gone").select(F.col("f_old").alias("id_person"),
-                                                          F.col("f_rid").alias("t"))
-    lost = tables["visit"].join(people_gone, "id_person").select(F.col("id_master_class").alias("w"), "t")
+    # Visits removed with a deleted person lower the counter of the class that their class
+    # value named at that moment; a deleted comment lowers the counter of its author then.
+    people_gone = fates["person"].where("f_gone").select(F.col("f_old").alias("id_person"), F.col("f_rid").alias("t"))
+    visits = tables["visit"].join(people_gone, "id_person").select(F.col("id_master_class").alias("w"), "t")
+    comments_gone = fates["comments"].where("f_gone").select(F.col("f_old").alias("id"), F.col("f_rid").alias("t"))
+    comments = tables["comments"].join(comments_gone, "id").select(F.col("id_commentator").alias("w"), "t")
+    out["master_class"] = _lower(out["master_class"], _lost(folded, "master_class", visits), "visitors_count")
+    out["person"] = _lower(out["person"], _lost(folded, "person", comments), "comments_count")
+    return out
+
+
+def _lost(folded: DataFrame, target: str, events: DataFrame) -> DataFrame:
+    """(id, k): how many of the events (w, t) meant each row of ``target`` that still exists at
+    the end, by its final id; w is the value that named the row when request t was applied."""
     after = Window.partitionBy("w").orderBy("from_rid")
-    segs = (folded.where(F.col("kind") == "seg")
+    segs = (folded.where((F.col("kind") == "seg") & (F.col("tgt") == target))
             .select(F.col("a").alias("w"), F.col("b").alias("row"), F.col("rid").alias("from_rid"))
             .withColumn("to_rid", F.lead("from_rid").over(after)))
-    named_values = segs.select("w").distinct()
-    in_play = (lost.join(segs, "w")
+    in_play = (events.join(segs, "w")
                .where((F.col("from_rid") < F.col("t")) & (F.col("to_rid").isNull() | (F.col("t") < F.col("to_rid"))))
                .where(F.col("row").isNotNull()).select("row"))
-    elsewhere = lost.join(named_values, "w", "left_anti").select(F.col("w").alias("row"))
-    classes = fates["master_class"]
-    lost = (in_play.unionByName(elsewhere)
-            .join(classes, F.col("row") == F.col("f_old"), "left")
+    elsewhere = events.join(segs.select("w").distinct(), "w", "left_anti").select(F.col("w").alias("row"))
+    return (in_play.unionByName(elsewhere)
+            .join(_fates(folded, target, "f"), F.col("row") == F.col("f_old"), "left")
             .where(~F.coalesce(F.col("f_gone"), F.lit(False)))
             .select(F.coalesce(F.col("f_new"), F.col("row")).alias("id"))
             .groupBy("id").agg(F.count(F.lit(1)).alias("k")))
-    out["master_class"] = _lower(out["master_class"], lost, "visitors_count")
-    person_fates = fates["person"]
-    decr = (folded.where(F.col("kind") == "decr").select(F.col("a").alias("orig"), F.col("n").alias("k"))
-            .join(person_fates, F.col("orig") == F.col("f_old"), "left")
-            .select(F.coalesce(F.col("f_new"), F.col("orig")).alias("id"), "k"))
-    out["person"] = _lower(out["person"], decr, "comments_count")
-    return out
 
 
 def _lower(table: DataFrame, lost: DataFrame, column: str) -> DataFrame:
