@@ -28,6 +28,8 @@ LONGEST = 5  # words of a phrase
 FILTER_BITS = 26  # a filter has 2**26 bits, 8 MB, whatever the size of the corpus
 DIGIT = 4  # bits of a word's number that one step through a trie reads; a state has 2**4 children at most
 SLICE_BYTES = 4_000_000
+MOST_REMEMBERED = 5_000_000  # phrases that a task will not report again; then it starts anew
+SPAN = 16  # partitions read by one task at most, where its result grows little with its text
 WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 KIND = np.zeros(256, np.uint8)  # of bytes: 0 in a word, 1 between words, 2 between pieces
 KIND[[32, 9]] = 1
@@ -182,19 +184,33 @@ def _count_hashes(docs: DataFrame, known, until: int, longest: int) -> DataFrame
     return _over_texts(docs, work, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
 
 
+def _in_long_tasks(docs: DataFrame) -> DataFrame:
+    """The same rows in fewer partitions, each of up to SPAN old ones.  Every task reports
+    most of the candidates, so it should see much text before it does."""
+    sc = docs.sparkSession.sparkContext
+    return docs.coalesce(max(2 * sc.defaultParallelism, docs.rdd.getNumPartitions() // SPAN))
+
+
 def _candidates(docs: DataFrame, known) -> DataFrame:
-    """(lang, language, phrase) of every phrase that the filter holds with all its parts."""
+    """(lang, phrase) of every phrase that the filter holds with all its parts, and of the words in them."""
+    reported = [np.empty(0, np.uint64)]  # by this task, which gets its own copy
+
     def work(words: Words, lang: pa.Array) -> list[pa.Array]:
         text, phrases = [], []
         for k, here, key in phrases_by_length(words, known.value, LONGEST, LONGEST):
-            at = np.flatnonzero(here)
-            at = at[np.unique(key[at], return_index=True)[1]]
+            at = np.flatnonzero(here & (k > 1))
+            keys, first = np.unique(key[at], return_index=True)
+            new = ~np.isin(keys, reported[0], assume_unique=True)
+            at = at[first[new]]
+            reported[0] = np.concatenate([reported[0] if len(reported[0]) < MOST_REMEMBERED else keys[:0], keys[new]])
             text.append(words.text[at])
             phrases += [b" ".join(words.data[a:b].tobytes().split())
                         for a, b in zip(words.starts[at].tolist(), words.stops[at + k - 1].tolist(), strict=True)]
         return [lang.take(pa.array(np.concatenate(text))), pa.array(phrases, pa.binary()).cast(pa.string())]
 
-    return _over_texts(docs, work, "lang string, phrase string").distinct()
+    found = write_and_read(docs.sparkSession, _over_texts(_in_long_tasks(docs), work, "lang string, phrase string").distinct(),
+                           "candidates")
+    return found.unionByName(found.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct())
 
 
 def _count_candidates(spark: SparkSession, docs: DataFrame, candidates: DataFrame, trie_phrases: int) -> DataFrame:
@@ -227,12 +243,13 @@ def _accepted(docs: DataFrame, sent) -> DataFrame:
         own = counts[trie.accepting]
         yield pa.RecordBatch.from_arrays([pa.array(trie.ids[own > 0]), pa.array(own[own > 0])], names=["id", "f"])
 
-    return docs.mapInArrow(run, "id long, f long").groupBy("id").agg(F.sum("f").alias("f"))
+    return _in_long_tasks(docs).mapInArrow(run, "id long, f long").groupBy("id").agg(F.sum("f").alias("f"))
 
 
 def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, trie_phrases: int = 1_000_000) -> DataFrame:
-    """(lang, phrase, words, f): phrases of one to five words with their exact frequency, if
-    that is at least ``least``, for docs (lang, text).  See collocations for what counts as a phrase."""
+    """(lang, phrase, words, f): phrases of two to five words with an exact frequency of at least
+    ``least``, and the single words in them, for docs (lang, text).  See collocations for what
+    counts as a phrase."""
     ship_package(spark)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     docs = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), F.coalesce("text", F.lit("")).alias("text"))
