@@ -35,13 +35,14 @@ def build_session(master: str | None = None, app_name: str = "relkit",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a fresh private folder (set as the context's
-    checkpoint folder); a cluster session without it is refused, because a
-    machine-local folder would not survive the loss of an executor.
+    It is the cluster's ``spark.checkpoint.dir``, or else the checkpoint folder
+    already set on the context.  Only a local-mode session with neither gets a
+    fresh private folder (set as the context's checkpoint folder); a cluster
+    session is refused, because a machine-local folder would not survive the
+    loss of an executor.
     """
     sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or getattr(sc, "_relkit_work_dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or getattr(sc, "_relkit_work_dir", None) or sc.getCheckpointDir()
     if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running relkit jobs")

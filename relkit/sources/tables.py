@@ -14,8 +14,8 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one table.  Domain tables are read with their declared schema, so a
-    drifted file fails loudly instead of changing types downstream; other
+    """Scan one table.  Domain tables are read with their declared schema: a file with
+    other types fails, a column that is missing or renamed reads as NULL.  Other
     tables use the file's own schema.  Column pruning and filters reach the
     Parquet scan through Catalyst."""
     path = table_path(base, name)

@@ -1,4 +1,4 @@
-"""Hand-derived answers on the service's own example rows."""
+"""Hand-derived answers on a few example rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +8,13 @@ from relkit.operators import counters as K
 from relkit.operators import reports as R
 from relkit.operators import requests as Q
 
-# The example rows of the service's schema script (invented people, not real ones).
-PEOPLE = [(1, "Burunduk", "Bububu", "KFU"), (2, "Vanya", "Vanushkin", "UNIVERCHIK"), (3, "Luka", "Putnik", "LIVE"),
-          (4, "Stue", "Baby", "KFU"), (5, "Billy", "Minigan", "army"), (6, "Mila", "Tabletkovna", "college of pharmacy"),
-          (7, "Gulfia", "GihanKizi", "college"), (8, "Dshohan", "Rickl", "KFU"), (9, "Nobody", "JustHere", "KFU"),
-          (10, "Igor", "Stuckachev", "Academy")]
-CLASSES = [(1, "pharmacy", 9, 6), (2, "avtostop", 2, 3), (3, "manegment", 8, 8), (4, "prepare to diskretka", 8, 4),
-           (5, "army? why not?", 2, 5)]
+# People and classes made up for the tests.
+PEOPLE = [(1, "Anna", "Reed", "Art School"), (2, "Boris", "Holm", "Evening College"), (3, "Carla", "Stone", "self-taught"),
+          (4, "David", "Marsh", "Art School"), (5, "Elena", "Frost", "Navy"), (6, "Felix", "Grove", "School of Baking"),
+          (7, "Greta", "Lund", "Music School"), (8, "Hanna", "Vale", "Art School"), (9, "Ivan", "Brook", "Art School"),
+          (10, "Julia", "Park", "Conservatory")]
+CLASSES = [(1, "sourdough bread", 9, 6), (2, "bicycle repair", 2, 3), (3, "watercolours", 8, 8),
+           (4, "chess openings", 8, 4), (5, "knots, and why", 2, 5)]
 VISITS = [(3, 6), (1, 5), (2, 4), (2, 3), (1, 1), (1, 7)]
 LIKES = [(1, 1), (7, 2), (4, 1), (5, 2), (3, 2)]
 RATINGS = [("lector", 3, 8, 3), ("lector", 2, 6, 5), ("organizer", 3, 8, 5), ("lector", 7, 4, 2)]
@@ -51,18 +51,18 @@ def seed(spark):
 def test_reports(seed):
     t = seed
     assert [tuple(r) for r in R.lectors_rating(t["person"], t["rating_evaluation"]).collect()] == [
-        ("Mila", "Tabletkovna", 5.0), ("Dshohan", "Rickl", 3.0), ("Stue", "Baby", 2.0)]
+        ("Felix", "Grove", 5.0), ("Hanna", "Vale", 3.0), ("David", "Marsh", 2.0)]
     assert [tuple(r) for r in R.organizers_rating(t["person"], t["rating_evaluation"]).collect()] == [
-        (8, "Dshohan", "Rickl", 5.0)]
+        (8, "Hanna", "Vale", 5.0)]
     about5 = R.comments_for_person(t["person"], t["comments"], t["person_comment"], 5).collect()
-    assert sorted(map(tuple, about5)) == [("Burunduk", "c1"), ("Vanya", "c2")]
+    assert sorted(map(tuple, about5)) == [("Anna", "c1"), ("Boris", "c2")]
     about8 = R.comments_for_person(t["person"], t["comments"], t["person_comment"], 8).collect()
-    assert [tuple(r) for r in about8] == [("Stue", "c3")]
+    assert [tuple(r) for r in about8] == [("David", "c3")]
     top = R.top_master_classes(t["master_class"], t["like_to_master_class"], view_name=None).collect()
-    assert [tuple(r) for r in top] == [("avtostop", 3), ("pharmacy", 2), ("manegment", 0),
-                                       ("prepare to diskretka", 0), ("army? why not?", 0)]
-    cohort = R.cohort_visitors(t["master_class"], t["visit"], t["person"], "KFU").collect()
-    assert sorted(map(tuple, cohort)) == [("avtostop", 1), ("pharmacy", 1)]
+    assert [tuple(r) for r in top] == [("bicycle repair", 3), ("sourdough bread", 2), ("watercolours", 0),
+                                       ("chess openings", 0), ("knots, and why", 0)]
+    cohort = R.cohort_visitors(t["master_class"], t["visit"], t["person"], "Art School").collect()
+    assert sorted(map(tuple, cohort)) == [("bicycle repair", 1), ("sourdough bread", 1)]
 
 
 def test_backfilled_counters(spark, seed):
@@ -101,10 +101,10 @@ def test_change_scenarios(spark, seed, request_row, outcome):
             (1, 5), (1, 7), (2, 3), (2, 4), (3, 6)]
         assert (None, 1) in [tuple(r) for r in after["like_to_master_class"].collect()]
         about5 = R.comments_for_person(after["person"], after["comments"], after["person_comment"], 5).collect()
-        assert [tuple(r) for r in about5] == [("Vanya", "c2")]
+        assert [tuple(r) for r in about5] == [("Boris", "c2")]
     if (t, op, key) == ("master_class", "delete", 2):
         likes = R.likes_per_class(after["master_class"], after["like_to_master_class"]).collect()
-        assert ("avtostop", 3) not in map(tuple, likes) and (None, 0) in map(tuple, likes)
+        assert ("bicycle repair", 3) not in map(tuple, likes) and (None, 0) in map(tuple, likes)
         assert after["visit"].where("id_master_class = 2").count() == 0
     if (t, op, key) == ("comments", "delete", 3):
         assert after["person_comment"].where("id_comment = 3").count() == 0
@@ -118,13 +118,13 @@ def test_change_scenarios(spark, seed, request_row, outcome):
 def test_namesakes_and_null_means(spark, seed):
     # A made-up namesake of person 6 rated as lector, and a person whose only rating has no stars.
     people = seed["person"].unionByName(spark.createDataFrame(
-        [(11, None, "cv", "Mila", "Tabletkovna", "l11", "pw", None, None, "m11@x.test", None, 0, "info"),
+        [(11, None, "cv", "Felix", "Grove", "l11", "pw", None, None, "m11@x.test", None, 0, "info"),
          (12, None, "cv", "Null", "Stars", "l12", "pw", None, None, "m12@x.test", None, 0, "info")], D.PERSON.schema))
     ratings = seed["rating_evaluation"].unionByName(spark.createDataFrame(
         [("lector", 1, 11, 4), ("lector", 2, 11, 3), ("lector", 3, 12, None)], D.RATING.schema))
     rows = [tuple(r) for r in R.lectors_rating(people, ratings).collect()]
     assert rows[0] == ("Null", "Stars", None)
-    assert ("Mila", "Tabletkovna", 5.0) in rows and ("Mila", "Tabletkovna", 3.5) in rows
+    assert ("Felix", "Grove", 5.0) in rows and ("Felix", "Grove", 3.5) in rows
     assert len(rows) == 5
 
 
