@@ -2,6 +2,9 @@
 
 The vectors are dealt into shards, and each shard gets a navigable graph with sparse
 upper layers.  Every vector is searched in every shard by a beam that walks the graph.
+A crowd of vectors that are all similar to one of them stands in the top of the graph as
+that one, and a search that comes near it counts the similar members in blocks, so its cost
+does not depend on how many of the shard's vectors belong to the crowd.
 A shard's beam is widened until searches for sampled members pass a recall audit, and a
 search whose whole beam is similar enough is repeated with a wider one.  Pairs are
 verified by their cosine in double precision, and links are merged into components.
@@ -27,6 +30,8 @@ STEP = 4  # nodes that a search expands at once
 SLACK = 1e-4  # single-precision similarities this far below the threshold are verified too
 AUDITED, RECALL = 200, 0.99
 SEARCHES_AT_ONCE = 256
+CROWD = 64  # vectors similar to one of them that are searched through it
+CELLS = 4_000_000  # similarities held at once
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -35,6 +40,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
+def _cosines(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Cosines of rows in double precision."""
+    p, q = p / np.abs(p).max(axis=1, keepdims=True), q / np.abs(q).max(axis=1, keepdims=True)
+    return (p * q).sum(axis=1) / np.sqrt((p * p).sum(axis=1) * (q * q).sum(axis=1))
+
+
 def _layer(unit: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Links among ``nodes``: for each, near nodes that are nearer to it than to one
     another, and the nodes that chose it.  Padded with -1."""
@@ -72,8 +83,9 @@ class Graph:
     def __init__(self, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, threshold: float):
         self.ids, self.copies, self.vectors, self.threshold = ids, copies, vectors, threshold
         self.unit = _unit(vectors)
-        draw = np.random.default_rng(len(ids)).permutation(len(ids))
-        self.layers, size = [], len(ids)
+        rest = self._gather_crowds()
+        draw = np.random.default_rng(len(ids)).permutation(rest)
+        self.layers, size = [], len(rest)
         while True:
             nodes = np.sort(draw[:size])
             place = np.full(len(ids), -1, np.int32)
@@ -83,20 +95,71 @@ class Graph:
                 break
             size = -(-size // 16)
         self.width = 16
-        self._audit()
-
-    def _audit(self):
-        """Widen the beam until sampled members find themselves and their true partners."""
-        sample = np.random.default_rng(1).permutation(len(self.ids))[:AUDITED]
-        truth = self.unit[sample] @ self.unit.T >= self.threshold
-        while self.width < len(self.ids):
-            query, _ = self.search(self.vectors[sample])
-            if len(query) >= RECALL * truth.sum():
+        self._audit(rest)
+
+    def _gather_crowds(self) -> np.ndarray:
+        """Set ``crowds``, the members of each with its head first, and return all other nodes.
+
+        None of those has CROWD or more similar ones among them.  ``reach`` is the least
+        similarity to its head of a vector that can be similar to a member of a crowd."""
+        n, free, self.crowds, reach = len(self.unit), np.ones(len(self.unit), bool), [], []
+        similar = np.zeros(n, np.int64)
+        for a in range(0, n, 512):
+            similar[a:a + 512] = (self.unit[a:a + 512] @ self.unit.T >= self.threshold).sum(axis=1)
+        crowded = np.argsort(-similar, kind="stable")[:(similar >= CROWD).sum()]
+        for a in range(0, len(crowded), 256):
+            heads, others = crowded[a:a + 256], np.flatnonzero(free)
+            heads = heads[free[heads]]
+            for head, near in zip(heads, self.unit[heads] @ self.unit[others].T, strict=True):
+                joins = free[others] & (near >= self.threshold + SLACK)
+                if free[head] and joins.sum() >= CROWD:
+                    members = others[joins]
+                    free[members] = False
+                    self.crowds.append(np.concatenate([[head], members[members != head]]))
+                    angle = np.arccos(np.clip([self.threshold, near[joins].min()], -1, 1)).sum()
+                    reach.append(np.cos(min(angle, np.pi)) - SLACK)
+        self.reach = np.array(reach, np.float32)
+        return np.flatnonzero(free)
+
+    def _audit(self, nodes: np.ndarray):
+        """Widen the beam until sampled nodes find, on average, nearly all of their partners.
+
+        Each node that has partners counts alike, and none counts as its own."""
+        sample = np.random.default_rng(1).permutation(nodes)[:32 * AUDITED]
+        partners = np.concatenate([np.zeros(0, np.int64), *(
+            (self.unit[sample[a:a + 512]] @ self.unit[nodes].T >= self.threshold).sum(axis=1) - 1
+            for a in range(0, len(sample), 512))])
+        sample, partners = (x[partners > 0][:AUDITED] for x in (sample, partners))
+        while len(sample) and self.width < len(self.ids):
+            query, node = self.search(self.vectors[sample])
+            found = np.bincount(query[sample[query] != node], minlength=len(sample))
+            if np.minimum(found / partners, 1).mean() >= RECALL:
                 break
             self.width *= 2
 
+    def count_in_crowds(self, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, found, node) for each query and crowd that holds partners of it: how many,
+        copies counted, and one of them, the head if it is one."""
+        unit, rows = _unit(vectors), [(np.empty(0, np.int64),) * 3]
+        heads = np.array([members[0] for members in self.crowds], np.int64)
+        for c, near in enumerate(self.unit[heads] @ unit.T if len(heads) else ()):
+            members, queries = self.crowds[c], np.flatnonzero(near >= self.reach[c])
+            copies, step = self.copies[members].astype(float), max(1, CELLS // len(members))
+            for a in range(0, len(queries), step):
+                query = queries[a:a + step]
+                sims = unit[query] @ self.unit[members].T
+                sims[ids[query][:, None] == self.ids[members]] = -2
+                linked = sims >= self.threshold + SLACK
+                q, m = np.nonzero((sims >= self.threshold - SLACK) & ~linked)
+                for b in range(0, len(q), 100_000):
+                    i, j = q[b:b + 100_000], m[b:b + 100_000]
+                    linked[i, j] = _cosines(vectors[query[i]], self.vectors[members[j]]) >= self.threshold
+                some = linked.any(axis=1)
+                rows.append((query[some], (linked[some] @ copies).astype(np.int64), members[linked[some].argmax(axis=1)]))
+        return tuple(np.concatenate(column) for column in zip(*rows, strict=True))
+
     def search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (query, node) pairs found with a cosine at or above the threshold."""
+        """All (query, node) pairs found outside crowds with a cosine at or above the threshold."""
         found = [(np.empty(0, np.int64),) * 2]
         for a in range(0, len(vectors), SEARCHES_AT_ONCE):
             query, width = np.arange(a, min(a + SEARCHES_AT_ONCE, len(vectors))), self.width
@@ -109,10 +172,8 @@ class Graph:
         query, node = (np.concatenate(c) for c in zip(*found, strict=True))
         exact = np.zeros(len(query), bool)
         for a in range(0, len(query), 100_000):
-            p, q = vectors[query[a:a + 100_000]], self.vectors[node[a:a + 100_000]]
-            p, q = p / np.abs(p).max(axis=1, keepdims=True), q / np.abs(q).max(axis=1, keepdims=True)
-            cosine = (p * q).sum(axis=1) / np.sqrt((p * p).sum(axis=1) * (q * q).sum(axis=1))
-            exact[a:a + 100_000] = cosine >= self.threshold
+            part = slice(a, a + 100_000)
+            exact[part] = _cosines(vectors[query[part]], self.vectors[node[part]]) >= self.threshold
         return query[exact], node[exact]
 
     def _walk(self, unit: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,9 +236,10 @@ def links_to_shard(graph: Graph, ids: np.ndarray, vectors: np.ndarray) -> pa.Tab
             label[np.isin(label, groups)] = groups[0]
     joined = np.flatnonzero(label != np.arange(len(label)))
     counts = np.add.reduceat(graph.copies[node], first) if len(first) else first
-    return pa.table({"vec_id": np.concatenate([ids[query[first]], graph.ids[joined]]),
-                     "found": np.concatenate([counts, np.zeros(len(joined), np.int64)]).astype(np.int64),
-                     "partner": np.concatenate([graph.ids[node[first]], graph.ids[label[joined]]])})
+    in_crowds, members, member = graph.count_in_crowds(ids, vectors)
+    return pa.table({"vec_id": np.concatenate([ids[query[first]], graph.ids[joined], ids[in_crowds]]),
+                     "found": np.concatenate([counts, np.zeros(len(joined), np.int64), members]).astype(np.int64),
+                     "partner": np.concatenate([graph.ids[node[first]], graph.ids[label[joined]], graph.ids[member]])})
 
 
 def near_vectors(spark: SparkSession, embeddings: DataFrame, threshold: float = 0.95, least_shards: int = 8,

@@ -8,6 +8,7 @@ Rules without a mandatory trigram read every document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _constants as op
@@ -92,25 +93,50 @@ def candidates(spark: SparkSession, docs: DataFrame, rules: tuple[Rule, ...]) ->
             .where("n >= needed").groupBy("doc").agg(F.collect_set("kind").alias("kinds")))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_sums(values: Column) -> Column:
+    """The sum of all earlier entries before each entry of an integer array.
+
+    Appending copies an array, so sums run within blocks of about as many entries as
+    there are blocks, and each block starts from the sum of those before it."""
+    def before(entries: Column) -> Column:  # one entry more than given: the last is the total
+        return F.aggregate(entries, F.array(F.lit(0)), lambda sums, v: F.array_append(sums, F.element_at(sums, -1) + v))
+
+    def by_blocks(entries: Column, width: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(entries), width)
+        blocks = F.transform(firsts, lambda first: before(F.slice(entries, first, width)))
+        totals = lambda blocks: F.transform(blocks, lambda sums: F.element_at(sums, -1))
+        shifted = lambda blocks, starts: F.transform(blocks, lambda sums, i: F.transform(
+            F.slice(sums, 1, F.size(sums) - 1), lambda s: s + starts[i]))
+        return _once(blocks, lambda blocks: _once(before(totals(blocks)), lambda starts: F.flatten(shifted(blocks, starts))))
+
+    return _once(values, lambda entries: F.when(F.size(entries) > 0, _once(
+        F.ceil(F.sqrt(F.size(entries))).cast("int"), lambda width: by_blocks(entries, width))).otherwise(entries))
+
+
 def rule_spans(text: Column, rule: Rule) -> Column:
     """Matches of one rule as an array of (start, end, kind, base), in code points.
 
     The text between matches and the matches themselves alternate, so their lengths
     add up to the places."""
     pattern = F.lit(rule.pattern)
-    match = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
-                         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"))
-    none = F.array().cast("array<struct<start:int,end:int,kind:string,base:boolean,counts:boolean>>")
-    start = lambda state, m: state["at"] + F.length(m["gap"])
-
-    def add(state, m):
-        end = start(state, m) + F.length(m["whole"])
-        span = F.struct(start(state, m).alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind"),
-                        F.lit(rule.base).alias("base"), (F.length(m["part"]) >= rule.least).alias("counts"))
-        return F.struct(F.coalesce(end, state["at"]).alias("at"),
-                        F.when(m["whole"].isNull(), state["spans"]).otherwise(F.array_append(state["spans"], span)).alias("spans"))
-
-    spans = F.aggregate(match, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+    lengths = lambda parts: F.transform(parts, F.length)
+    whole = lengths(F.regexp_extract_all(text, pattern, F.lit(0)))
+    part = lengths(F.regexp_extract_all(text, pattern, F.lit(rule.group)))
+    match = F.arrays_zip(lengths(F.split(text, rule.pattern, -1)).alias("gap"), whole.alias("whole"), part.alias("part"))
+
+    def placed(match: Column) -> Column:
+        before = running_sums(F.transform(match, lambda m: m["gap"] + m["whole"]))
+        return F.transform(F.arrays_zip(match.alias("m"), before.alias("before")), lambda p: F.struct(
+            (p["before"] + p["m"]["gap"]).alias("start"), (p["before"] + p["m"]["gap"] + p["m"]["whole"]).alias("end"),
+            F.lit(rule.kind).alias("kind"), F.lit(rule.base).alias("base"), (p["m"]["part"] >= rule.least).alias("counts")))
+
+    # the text after the last match is a gap without a match
+    spans = _once(F.filter(match, lambda m: m["whole"].isNotNull()), placed)
     kept = F.transform(F.filter(spans, lambda s: s["counts"]),
                        lambda s: F.struct(s["start"], s["end"], s["kind"], s["base"]))
     return F.when(F.regexp_like(text, pattern), kept)

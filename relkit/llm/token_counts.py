@@ -112,10 +112,14 @@ def _count_pieces(huge: DataFrame, model_file: str, step: int, overlap: int) ->
 
     length = F.length("text")
     begins = F.sequence(F.lit(0), F.greatest(length - overlap - 1, F.lit(0)), F.lit(step))
-    pieces = (huge.select("row", "text", length.alias("size"), F.explode(begins).alias("begin"))
+    # the text is cut once, into blocks of ``step`` characters; a piece is a block and the beginning of the next one
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{step}}}+"), F.lit(0))
+    block = lambda blocks, i: F.coalesce(F.get(blocks, i.cast("int")), F.lit(""))
+    cut = F.transform(F.array(blocks), lambda blocks: F.transform(begins, lambda begin: F.struct(
+        begin.alias("begin"), F.concat(block(blocks, begin / step), F.substring(block(blocks, begin / step + 1), 1, overlap)).alias("piece"))))
+    pieces = (huge.select("row", length.alias("size"), F.explode(cut[0]).alias("cut")).select("row", "size", "cut.*")
               .select("row", "begin", (F.col("begin") == 0).alias("first"),
-                      (F.col("begin") + step + overlap >= F.col("size")).alias("last"),
-                      F.substring("text", F.col("begin") + 1, F.lit(step + overlap)).alias("piece"))
+                      (F.col("begin") + step + overlap >= F.col("size")).alias("last"), "piece")
               .repartition("row", "begin"))
     counted = pieces.select("row", "begin", "last", count("piece", "first", "last").alias("c"))
     following = F.lead(F.col("begin") + F.col("c.head")).over(Window.partitionBy("row").orderBy("begin"))

@@ -67,6 +67,23 @@ def test_near_vectors(spark, vectors):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(700, 706))
 
 
+def test_vectors_in_a_crowd(spark):
+    """Near copies of one vector, made up for the test, with others at the edge of this crowd."""
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(300, 16))
+    x = np.concatenate([centres[0] + rng.normal(size=(700, 16)) * 0.1, centres[0] + rng.normal(size=(200, 16)) * 0.3,
+                        centres[np.arange(1200) % 299 + 1] + rng.normal(size=(1200, 16)) * 0.05])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    label, before = np.arange(len(x)), None
+    while not np.array_equal(label, before):
+        before, label = label, np.where(near, label, len(x)).min(axis=1)
+    frame = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in near_vectors.near_vectors(spark, frame, least_shards=2, block_rows=900).collect()}
+    assert [got[i].n_links for i in range(len(x))] == (near.sum(axis=1) - 1).tolist()
+    assert [got[i].component_id for i in range(len(x))] == label.tolist()
+
+
 def test_top_scores(spark, vectors):
     frame, ids, x = vectors
     scaled = np.floor(64 * x).astype(np.int64)
