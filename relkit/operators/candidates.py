@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relkit.functions.temporal import parse_minute_timestamp
@@ -50,12 +50,14 @@ def lector_candidates(spark: SparkSession, master_class: DataFrame, person: Data
     levels, n = _levels(todo, led), ranked.count()
     found, ranks = [], first_ranks
     while True:
-        a = _in_buckets(todo, levels).alias("a")
-        b = _in_buckets(led.where(F.col("rank") <= ranks), levels).alias("b")
-        level: Column = F.greatest("a.own", "b.own")
-        busy = (a.join(b, (F.col("a.level") == F.col("b.level")) & (F.col("a.bucket") == F.col("b.bucket")))
-                .where((F.col("a.level") == level) & (F.col("a.s") < F.col("b.f")) & (F.col("b.s") < F.col("a.f")))
-                .select("a.id", "b.rank").distinct())
+        a = _in_buckets(todo, levels)
+        b = _in_buckets(led.where(F.col("rank") <= ranks), levels)
+        # a pair meets at the level of its longer span, where that one is at its own level
+        long, short = F.col("level") == F.col("own"), F.col("level") > F.col("own")
+        overlap = ((F.col("a.level") == F.col("b.level")) & (F.col("a.bucket") == F.col("b.bucket"))
+                   & (F.col("a.s") < F.col("b.f")) & (F.col("b.s") < F.col("a.f")))
+        meet = lambda a, b: a.alias("a").join(b.alias("b"), overlap).select("a.id", "b.rank")
+        busy = meet(a.where(long), b).union(meet(a.where(short), b.where(long))).distinct()
         place = F.row_number().over(Window.partitionBy("id").orderBy("rank"))
         free = (todo.select("id", F.explode(F.expr(f"sequence(1L, {max(1, min(ranks, n))}L)")).alias("rank"))
                 .join(busy, ["id", "rank"], "left_anti").withColumn("place_no", place).where(F.col("place_no") <= places))
