@@ -248,3 +248,19 @@ def field_string(c, key: str) -> Column:
     """The field's value only when it is a JSON string, else NULL."""
     child = field(document(c), key)
     return F.when(is_string(child), string_value(child))
+
+
+def canonical_text(c) -> Column:
+    """One text for all documents that are equal: no spacing, keys in order, numbers by value.
+    NULL when the document is NULL or malformed.  It serves as a grouping key, which a
+    VARIANT cannot be."""
+    tokens = F.regexp_extract_all(F.to_json(document(c)), F.lit(r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.E+-]*|[^"0-9-]+'), F.lit(0))
+
+    def by_value(token: Column) -> Column:
+        # numbers written with an exponent are kept as doubles, which print as 2.0 or 1.0E10
+        places = [token.try_cast(f"decimal(38,{n})") for n in (18, 0)]
+        plain = F.coalesce(*[F.when(d.cast("double") == token.try_cast("double"), d.cast("string")) for d in places], token)
+        plain = F.when(plain.contains("E"), plain).otherwise(F.regexp_replace(plain, r"\.0*$|(\.[0-9]*[1-9])0+$", "$1"))
+        return F.when(token.rlike(r"^-?[0-9]") & token.rlike(r"E|\.0$"), plain).otherwise(token)
+
+    return F.array_join(F.transform(tokens, by_value), "")

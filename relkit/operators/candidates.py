@@ -1,4 +1,4 @@
-"""Lectors to invite for classes that have none."""
+"""Lectors and helping firms to invite for classes that have none."""
 
 from __future__ import annotations
 
@@ -74,3 +74,25 @@ def lector_candidates(spark: SparkSession, master_class: DataFrame, person: Data
     for more in found[1:]:
         chosen = chosen.unionByName(more)
     return chosen.join(ranked, "rank").select(F.col("id").alias("id_master_class"), "place_no", "id_lector", "rating")
+
+
+def sponsor_candidates(master_class: DataFrame, places: int = 5) -> DataFrame:
+    """(id_master_class, place_no, firm, matches): for each coming class without a helping firm,
+    the firms that helped most with classes on the same subject.
+
+    A firm has one match for each class it helped and each word that the two subjects
+    share; ties go to the first firm by code points.  Subjects are compared as sets of
+    lower-case words.  Classes with the same words are answered once, and firms are counted
+    per word before they meet them."""
+    words = F.array_sort(F.array_distinct(F.transform(
+        F.regexp_extract_all("subject", F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower)))
+    firm = F.when(F.col("helper_firms").rlike(r"[^\p{IsWhite_Space}]"), F.col("helper_firms"))
+    classes = master_class.select("id", "spend", words.alias("words"), firm.alias("firm")).where(F.size("words") > 0)
+    helped = (classes.where(F.col("firm").isNotNull()).groupBy("words", "firm").agg(F.count("*").alias("n"))
+              .select(F.explode("words").alias("word"), "firm", "n").groupBy("word", "firm").agg(F.sum("n").alias("n")))
+    open_classes = classes.where(F.col("firm").isNull() & ~F.coalesce("spend", F.lit(False)))
+    best = Window.partitionBy("words").orderBy(F.desc("matches"), "firm")
+    chosen = (open_classes.select("words").distinct().select("words", F.explode("words").alias("word")).join(helped, "word")
+              .groupBy("words", "firm").agg(F.sum("n").alias("matches"))
+              .withColumn("place_no", F.row_number().over(best)).where(F.col("place_no") <= places))
+    return open_classes.join(chosen, "words").select(F.col("id").alias("id_master_class"), "place_no", chosen["firm"], "matches")

@@ -1,4 +1,4 @@
-"""Classes whose visitors overlap."""
+"""Classes whose visitors overlap, and what to recommend to a visitor."""
 
 from __future__ import annotations
 
@@ -56,3 +56,26 @@ def similar_classes(spark: SparkSession, master_class: DataFrame, visit: DataFra
             .withColumn("similarity", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
             .withColumn("place_no", F.row_number().over(best)).where(F.col("place_no") <= places)
             .select(F.col("a").alias("id"), "place_no", F.col("b").alias("similar_id"), "shared", "similarity"))
+
+
+def recommend_classes(spark: SparkSession, person: DataFrame, master_class: DataFrame, visit: DataFrame,
+                      places: int = 5) -> DataFrame:
+    """(id_person, place_no, id_master_class, score, supporters): for each person, the coming
+    classes that the classes they have visited suggest most.
+
+    Each visited class suggests the few classes most similar to it (:func:`similar_classes`).
+    The score is the sum of these similarities to 9 decimals, ties by smaller id.  It is
+    added up in decimals, so it does not depend on the order of rows."""
+    coming = master_class.where(~F.coalesce("spend", F.lit(False))).select(F.col("id").alias("similar_id"))
+    suggested = write_and_read(spark, similar_classes(spark, master_class, visit).join(coming, "similar_id", "left_semi")
+                               .select("id", "similar_id", F.col("similarity").cast("decimal(20,18)").alias("similarity")),
+                               "suggested-classes")
+    visited = (visit.select("id_person", F.col("id_master_class").alias("id")).distinct()
+               .join(person.select(F.col("id").alias("id_person")).distinct(), "id_person", "left_semi"))
+    score = F.round(F.round(F.sum("similarity"), 15), 9).cast("double")
+    best = Window.partitionBy("id_person").orderBy(F.desc("score"), "id_master_class")
+    return (visited.join(suggested, "id").groupBy("id_person", F.col("similar_id").alias("id_master_class"))
+            .agg(score.alias("score"), F.count("*").alias("supporters"))
+            .join(visited.withColumnRenamed("id", "id_master_class"), ["id_person", "id_master_class"], "left_anti")
+            .withColumn("place_no", F.row_number().over(best)).where(F.col("place_no") <= places)
+            .select("id_person", "place_no", "id_master_class", "score", "supporters"))

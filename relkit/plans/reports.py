@@ -284,3 +284,57 @@ WITH v AS (SELECT DISTINCT id_master_class AS id, id_person FROM visit
                 FROM pairs p JOIN sizes a ON a.id = p.id JOIN sizes b ON b.id = p.similar_id)
 SELECT id, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, similar_id) AS place_no, similar_id, shared, similarity
 FROM scored QUALIFY place_no <= 5"""
+
+
+def recommend_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = lambda n: read_table(spark, tables_dir, n)
+    return S.recommend_classes(spark, t("person"), t("master_class"), t("visit"))
+
+
+RECOMMEND_CLASSES_SQL = f"""
+WITH suggested AS ({SIMILAR_CLASSES_SQL}),
+visited AS (SELECT DISTINCT id_person, id_master_class AS id FROM visit WHERE id_person IN (SELECT id FROM person)),
+scored AS (
+  SELECT v.id_person, s.similar_id AS id_master_class, count(*) AS supporters,
+         round(round(sum(s.similarity::DECIMAL(20, 18)), 15), 9)::DOUBLE AS score
+  FROM visited v JOIN suggested s ON s.id = v.id JOIN master_class m ON m.id = s.similar_id AND m.spend IS NOT TRUE
+  WHERE NOT EXISTS (SELECT 1 FROM visited w WHERE w.id_person = v.id_person AND w.id = s.similar_id)
+  GROUP BY ALL)
+SELECT id_person, row_number() OVER (PARTITION BY id_person ORDER BY score DESC, id_master_class) AS place_no,
+       id_master_class, score, supporters
+FROM scored QUALIFY place_no <= 5"""
+
+
+def sponsor_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.sponsor_candidates(read_table(spark, tables_dir, "master_class"))
+
+
+SPONSOR_CANDIDATES_SQL = r"""
+WITH classes AS (
+  SELECT id, spend, CASE WHEN regexp_matches(helper_firms, '\S') THEN helper_firms END AS firm,
+         list_distinct(list_transform(regexp_extract_all(subject, '[\p{L}\p{Nd}]+'), lambda w: lower(w))) AS words
+  FROM master_class),
+words AS (SELECT id, spend, firm, unnest(words) AS word FROM classes),
+helped AS (SELECT word, firm, count(*) AS n FROM words WHERE firm IS NOT NULL GROUP BY ALL),
+matched AS (SELECT w.id, h.firm, sum(h.n)::BIGINT AS matches FROM words w JOIN helped h ON h.word = w.word
+            WHERE w.firm IS NULL AND w.spend IS NOT TRUE GROUP BY ALL)
+SELECT id AS id_master_class, row_number() OVER (PARTITION BY id ORDER BY matches DESC, firm) AS place_no, firm, matches
+FROM matched QUALIFY place_no <= 5"""
+
+
+def visitor_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.visitor_addresses(read_table(spark, tables_dir, "person"), read_table(spark, tables_dir, "visit"))
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.visitor_retention(read_table(spark, tables_dir, "master_class"), read_table(spark, tables_dir, "visit"))
+
+
+VISITOR_RETENTION_SQL = f"""
+WITH classes AS (SELECT id, CAST(date_trunc('month', {_temporal_sql('start')}) AS DATE) AS month FROM master_class),
+seen AS (SELECT DISTINCT v.id_person, c.month FROM visit v JOIN classes c ON c.id = v.id_master_class
+         WHERE v.id_person IS NOT NULL AND c.month IS NOT NULL),
+cohorts AS (SELECT month, min(month) OVER (PARTITION BY id_person) AS cohort FROM seen)
+SELECT cohort, date_diff('month', cohort, month) AS months_since, count(*) AS visitors,
+       count(*) / max(count(*) FILTER (month = cohort)) OVER (PARTITION BY cohort) AS share
+FROM cohorts GROUP BY cohort, month"""

@@ -6,12 +6,13 @@ from datetime import datetime
 import pytest
 
 from relkit.operators import audience as A
+from relkit.operators import candidates as C
 from relkit.operators import similar as S
 from relkit.plans import reports
 from relkit.sources.tables import read_table
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_dir
-from tests.json_model import Bad, parse
+from tests.json_model import Bad, equal, parse
 from tests.models import load_rows, op_of
 
 
@@ -74,3 +75,51 @@ def test_similar_classes_whoever_counts_as_busy(spark, folder, busy):
     d = data_dir(folder)
     got = S.similar_classes(spark, read_table(spark, d, "master_class"), read_table(spark, d, "visit"), busy=busy)
     assert_same_rows(spark_rows(got), duck_rows(d, reports.SIMILAR_CLASSES_SQL))
+
+
+def usual_addresses(people, visits):
+    """One row per visitor with a located address, by comparing every document with those seen."""
+    seen = defaultdict(list)
+    for v in visits:
+        if v["id_person"] in people and street(v["adress"]) is not None:
+            document = parse(v["adress"])
+            same = next((a for a in seen[v["id_person"]] if equal(a[0], document)), None)
+            if same is None:
+                seen[v["id_person"]].append([document, [v["adress"]]])
+            else:
+                same[1].append(v["adress"])
+    rows = []
+    for who, found in seen.items():
+        texts = min((texts for _, texts in found), key=lambda texts: (-len(texts), min(texts)))
+        rows.append((who, sum(len(texts) for _, texts in found), len(found), min(texts), street(min(texts))))
+    return sorted(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_usual_addresses_equal_model(spark, folder):
+    d = data_dir(folder)
+    got = reports.visitor_addresses(spark, d).collect()
+    assert sorted(tuple(r)[:5] for r in got) == usual_addresses({p["id"] for p in load_rows(d, "person")}, load_rows(d, "visit"))
+
+
+def test_usual_address_compares_documents_by_value(spark):
+    texts = ['{"street": "A", "house_num": 2.0}', '{"house_num":2,"street":"A"}', '{"street": "A", "house_num": 2e0}',
+             '{"street": "A", "house_num": "2.0"}', '{"street": "a", "house_num": 10000000000}', '{"street":"a","house_num":1e10}',
+             '{"street": "x 2.0, 1E5\\" 3.0", "n": [0.5, 5e-1]}', '{"street": "x 2, 1E5\\" 3", "n": [0.5, 0.5]}',
+             '{"street": null}', '[1]', '{"street": "A"', None, '{"street": "A", "house_num": [2]}', '{"street": "\\u0041", "house_num": 2}']
+    visits = [{"adress": t, "id_person": who} for who in (1, 2, None) for t in texts[who or 0:]]
+    got = A.visitor_addresses(spark.createDataFrame([(1,), (2,)], "id long"),
+                              spark.createDataFrame(visits, "adress string, id_person long")).collect()
+    assert sorted(tuple(r)[:5] for r in got) == usual_addresses({1, 2}, visits)
+    one = lambda text: A.visitor_addresses(spark.createDataFrame([(1,)], "id long"), spark.createDataFrame(
+        [(text, 1)], "adress string, id_person long")).collect()[0]["house_num"]
+    assert [one('{"street": "A", "house_num": %s}' % n) for n in ("2.0", '"\\u0037b"', "true", "null", "[2]")] == ["2.0", "7b", None, None, None]
+
+
+def test_words_of_subjects_and_blank_firms(spark):
+    rows = [(1, "Clay, clay & GLAZE", "Kiln Ltd", True), (2, "glaze", "Ärzte", None), (3, "Clay", "Kiln Ltd", False),
+            (4, "glaze CLAY", " \u00a0\n", None), (5, "CLAY-glaze", None, False), (6, "clay", None, True),
+            (7, None, None, None), (8, "...", "", None), (9, "чай №5", "Kiln Ltd", None), (10, "ЧАЙ", "", None)]
+    got = C.sponsor_candidates(spark.createDataFrame(rows, "id long, subject string, helper_firms string, spend boolean"))
+    assert sorted(map(tuple, got.collect())) == [(4, 1, "Kiln Ltd", 3), (4, 2, "Ärzte", 1), (5, 1, "Kiln Ltd", 3),
+                                                 (5, 2, "Ärzte", 1), (10, 1, "Kiln Ltd", 1)]

@@ -22,6 +22,9 @@ CASES = {
     "message_threads": (reports.message_threads, reports.MESSAGE_THREADS_SQL),
     "monthly_attendance": (reports.monthly_attendance, reports.MONTHLY_ATTENDANCE_SQL),
     "similar_classes": (reports.similar_classes, reports.SIMILAR_CLASSES_SQL),
+    "recommend_classes": (reports.recommend_classes, reports.RECOMMEND_CLASSES_SQL),
+    "sponsor_candidates": (reports.sponsor_candidates, reports.SPONSOR_CANDIDATES_SQL),
+    "visitor_retention": (reports.visitor_retention, reports.VISITOR_RETENTION_SQL),
     "lector_candidates": (reports.lector_candidates, reports.LECTOR_CANDIDATES_SQL),
     "organizer_feedback": (reports.organizer_feedback, reports.ORGANIZER_FEEDBACK_SQL),
     "export_query": (exports.export_query, exports.COMMENTS_ON_CLASSES_SQL),
