@@ -328,3 +328,21 @@ def monthly_attendance(master_class: DataFrame, visit: DataFrame) -> DataFrame:
     return (held.join(totals, "month", "left").join(people, "month", "left")
             .select("month", "classes", F.coalesce(F.col("visits"), F.lit(0)).cast("long").alias("visits"),
                     F.coalesce(F.col("visitors"), F.lit(0)).alias("visitors")))
+
+
+def class_pages(master_class: DataFrame, person: DataFrame, master_class_comment: DataFrame, comments: DataFrame) -> DataFrame:
+    """(id, subject, organizer, lector, comments): one nested row for each class, with the people
+    who organise and lead it and its comments by ascending id.
+
+    A person who is not known is NULL, and a class without comments has an empty list."""
+    people = person.select("id", "name", "sername")
+    named = lambda role: people.select(F.col("id").alias(f"id_{role}"), F.struct("id", "name", "sername").alias(role))
+    authors = people.select(F.col("id").alias("id_commentator"), F.col("name").alias("author"))
+    written = comments.select(F.col("id").alias("id_comment"), "id_commentator", "comment_text").join(authors, "id_commentator", "left")
+    lists = (master_class_comment.select("id_master_class", "id_comment").distinct().join(written, "id_comment")
+             .groupBy(F.col("id_master_class").alias("id"))
+             .agg(F.array_sort(F.collect_list(F.struct(F.col("id_comment").alias("id"), "author", "comment_text"))).alias("comments")))
+    return (master_class.select("id", "subject", F.col("id_creater").alias("id_organizer"), "id_lector")
+            .join(named("organizer"), "id_organizer", "left").join(named("lector"), "id_lector", "left").join(lists, "id", "left")
+            .select("id", "subject", "organizer", "lector",
+                    F.coalesce("comments", F.array().cast(lists.schema["comments"].dataType)).alias("comments")))

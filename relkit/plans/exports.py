@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from relkit import domain as D
+from relkit.operators import reports as R
 from relkit.sources import export as E
 from relkit.sources.tables import read_table
 
@@ -34,3 +35,10 @@ def export_query(spark: SparkSession, tables_dir: str, query: str = COMMENTS_ON_
         read_table(spark, tables_dir, spec.name).createOrReplaceTempView(spec.name)
     df = spark.sql(query)
     return read(spark, write(spark, df), df.schema)
+
+
+def class_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every class with its organiser, lector and comments as one nested XML element, read back."""
+    t = lambda n: read_table(spark, tables_dir, n)
+    df = R.class_pages(t("master_class"), t("person"), t("master_class_comment"), t("comments"))
+    return E.read_nested_xml(spark, E.export_nested_xml(spark, df), df.schema)

@@ -67,6 +67,42 @@ def _elements(columns: list[str]) -> dict[str, list[int]]:
     return places
 
 
+TEXT_ELEMENT = StructType([StructField(n, StringType()) for n in ("_VALUE", "@blank", "@xsi:nil", "@base64")])
+
+
+def _text_element(t: Column) -> Column:
+    coded = t.rlike(NOT_IN_XML)
+    return F.struct(F.when(t.isNull(), F.lit(True)).alias("@xsi:nil"), F.when(coded, F.lit(True)).alias("@base64"),
+                    F.when(t.rlike(r"\A\s+\z") & ~coded, t).alias("@blank"),
+                    F.when(coded, F.base64(F.encode(t, "UTF-8"))).otherwise(t).alias("_VALUE"))
+
+
+def _marked(element: Column, name: str) -> Column:
+    return F.coalesce(F.lower(element[name]) == "true", F.lit(False))
+
+
+def _element_value(element: Column, kind: DataType) -> Column:
+    text = F.coalesce(element["@blank"], element["_VALUE"], F.lit(""))
+    text = F.when(_marked(element, "@base64"), F.decode(F.unbase64(text), "UTF-8")).otherwise(text)
+    return from_text(F.when(~_marked(element, "@xsi:nil"), text), kind)
+
+
+def _write_xml(elements: DataFrame, path: str, root_tag: str, row_tag: str) -> None:
+    (elements.write.format("xml")
+     .option("rootTag", f'{root_tag} xmlns:xsi="{XSI_NS}"')
+     .option("rowTag", row_tag)
+     .option("attributePrefix", "@")
+     .option("validateName", "false")
+     .option("nullValue", None)
+     .mode("errorifexists").save(path))
+
+
+def _load_xml(spark: SparkSession, path: str, wire: StructType, row_tag: str) -> DataFrame:
+    return (spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", "false")
+            .option("ignoreNamespace", "false").option("valueTag", "_VALUE").option("attributePrefix", "@")
+            .schema(wire).load(path))
+
+
 def export_xml(spark: SparkSession, df: DataFrame, path: str | None = None,
                root_tag: str = "table", row_tag: str = "row") -> str:
     """Write ``df`` as XML: ``<table>`` of ``<row>`` elements, one child per
@@ -79,43 +115,75 @@ def export_xml(spark: SparkSession, df: DataFrame, path: str | None = None,
     path = path or new_path(spark, "xml")
     columns, (df, texts) = df.columns, _numbered(df)
 
-    def element(t: Column) -> Column:
-        coded = t.rlike(NOT_IN_XML)
-        return F.struct(F.when(t.isNull(), F.lit(True)).alias("@xsi:nil"), F.when(coded, F.lit(True)).alias("@base64"),
-                        F.when(t.rlike(r"\A\s+\z") & ~coded, t).alias("@blank"),
-                        F.when(coded, F.base64(F.encode(t, "UTF-8"))).otherwise(t).alias("_VALUE"))
-
-    children = [(element(texts[at[0]]) if len(at) == 1 else F.array(*[element(texts[i]) for i in at])).alias(name)
+    children = [(_text_element(texts[at[0]]) if len(at) == 1 else F.array(*[_text_element(texts[i]) for i in at])).alias(name)
                 for name, at in _elements(columns).items()]
-    (df.select(*children).write.format("xml")
-     .option("rootTag", f'{root_tag} xmlns:xsi="{XSI_NS}"')
-     .option("rowTag", row_tag)
-     .option("attributePrefix", "@")
-     .option("validateName", "false")
-     .option("nullValue", None)
-     .mode("errorifexists").save(path))
+    _write_xml(df.select(*children), path, root_tag, row_tag)
     return path
 
 
 def read_xml(spark: SparkSession, path: str, schema: StructType, row_tag: str = "row") -> DataFrame:
     """Read an export back with the given names and types: a nil element is NULL, an
     empty element without the nil attribute is the empty string."""
-    parts = StructType([StructField(n, StringType()) for n in ("_VALUE", "@blank", "@xsi:nil", "@base64")])
     places = _elements(schema.names)
-    wire = StructType([StructField(name, parts if len(at) == 1 else ArrayType(parts)) for name, at in places.items()])
-    raw = (spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", "false")
-           .option("ignoreNamespace", "false").option("valueTag", "_VALUE").option("attributePrefix", "@")
-           .schema(wire).load(path))
-
-    def restore(element: Column, kind: DataType) -> Column:
-        marked = lambda name: F.coalesce(F.lower(element[name]) == "true", F.lit(False))
-        text = F.coalesce(element["@blank"], element["_VALUE"], F.lit(""))
-        text = F.when(marked("@base64"), F.decode(F.unbase64(text), "UTF-8")).otherwise(text)
-        return from_text(F.when(~marked("@xsi:nil"), text), kind)
-
+    wire = StructType([StructField(name, TEXT_ELEMENT if len(at) == 1 else ArrayType(TEXT_ELEMENT)) for name, at in places.items()])
     elements = {at: _column(name)[n] if len(places[name]) > 1 else _column(name)
                 for name in places for n, at in enumerate(places[name])}
-    return raw.select(*[restore(elements[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
+    return _load_xml(spark, path, wire, row_tag).select(
+        *[_element_value(elements[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
+
+
+# ---- nested XML -----------------------------------------------------------------------
+
+ITEM = "item"
+
+
+def _nested_element(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        parts = [F.when(value.isNotNull(), _nested_element(value[f.name], f.dataType)).alias(element_name(f.name)) for f in kind]
+    elif isinstance(kind, ArrayType):
+        parts = [F.transform(value, lambda item: _nested_element(item, kind.elementType)).alias(ITEM)]
+    else:
+        return _text_element(to_text(value, kind))
+    return F.struct(F.when(value.isNull(), F.lit(True)).alias("@xsi:nil"), *parts)
+
+
+def _nested_wire(kind: DataType) -> StructType:
+    if isinstance(kind, StructType):
+        parts = [StructField(element_name(f.name), _nested_wire(f.dataType)) for f in kind]
+    elif isinstance(kind, ArrayType):
+        parts = [StructField(ITEM, ArrayType(_nested_wire(kind.elementType)))]
+    else:
+        return TEXT_ELEMENT
+    return StructType([StructField("@xsi:nil", StringType()), *parts])
+
+
+def _nested_value(element: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        value = F.struct(*[_nested_value(element[element_name(f.name)], f.dataType).alias(f.name) for f in kind])
+    elif isinstance(kind, ArrayType):
+        items = F.transform(element[ITEM], lambda item: _nested_value(item, kind.elementType))
+        value = F.coalesce(items, F.array().cast(kind))
+    else:
+        return _element_value(element, kind)
+    return F.when(~_marked(element, "@xsi:nil"), value)
+
+
+def export_nested_xml(spark: SparkSession, df: DataFrame, path: str | None = None,
+                      root_tag: str = "table", row_tag: str = "row") -> str:
+    """Write ``df`` as XML like :func:`export_xml`, but with structs as nested elements and
+    arrays as lists of ``<item>``.  The names within one struct must differ, and no field
+    may be called like ``row_tag``."""
+    path = path or new_path(spark, "xml")
+    _write_xml(df.select(*[_nested_element(_column(f.name), f.dataType).alias(element_name(f.name)) for f in df.schema]),
+               path, root_tag, row_tag)
+    return path
+
+
+def read_nested_xml(spark: SparkSession, path: str, schema: StructType, row_tag: str = "row") -> DataFrame:
+    """Read a nested export back with the given schema."""
+    wire = StructType([StructField(element_name(f.name), _nested_wire(f.dataType)) for f in schema])
+    return _load_xml(spark, path, wire, row_tag).select(
+        *[_nested_value(_column(element_name(f.name)), f.dataType).alias(f.name) for f in schema])
 
 
 # ---- CSV ------------------------------------------------------------------------------

@@ -9,6 +9,7 @@ from relkit.sources import export as E
 from relkit.sources.tables import read_table
 from tests.compare import assert_same_rows, norm
 from tests.conftest import data_dir
+from tests.models import load_rows
 
 # Upper 0.001 quantiles of chi-square for the degrees of freedom used below.
 CHI2_999 = {9: 27.877, 19: 43.820}
@@ -124,3 +125,31 @@ def test_query_with_repeated_names_is_exported(spark):
         back = exports.export_query(spark, data_dir("sf0.01"), query, form)
         assert back.columns == ["id", "id", "education"]
         assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in spark.sql(query).collect()])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_class_pages_hold_people_and_comments(spark, folder):
+    d = data_dir(folder)
+    people = {p["id"]: (p["id"], p["name"], p["sername"]) for p in load_rows(d, "person")}
+    comments = {c["id"]: c for c in load_rows(d, "comments")}
+    linked = {(r["id_master_class"], r["id_comment"]) for r in load_rows(d, "master_class_comment")}
+    lists = {}
+    for id_class, id_comment in sorted(pair for pair in linked if None not in pair and pair[1] in comments):
+        c = comments[id_comment]
+        lists.setdefault(id_class, []).append((id_comment, people.get(c["id_commentator"], (None, None))[1], c["comment_text"]))
+    want = {c["id"]: (c["subject"], people.get(c["id_creater"]), people.get(c["id_lector"]), lists.get(c["id"], []))
+            for c in load_rows(d, "master_class")}
+    rows = exports.class_pages(spark, d).collect()
+    assert len(rows) == len(want)
+    plain = lambda r: None if r is None else tuple(r)
+    assert {r["id"]: (r["subject"], plain(r["organizer"]), plain(r["lector"]), [tuple(c) for c in r["comments"]]) for r in rows} == want
+
+
+def test_nested_xml_keeps_every_value(spark):
+    schema = "id long, who struct<name:string,`a b`:double>, list array<struct<t:string,deep:array<int>>>, words array<string>"
+    texts = ["", " ", "\n\t", "<a>&amp;\"'", "x\x01y", " padded ", "]]>", "a\r\nb", None]
+    rows = [(i, (t, 0.5), [(t, [1, None]), (None, []), ("z", None)], [t, "", None]) for i, t in enumerate(texts)]
+    rows += [(20, None, None, None), (21, (None, None), [], []), (22, (None, 1.0), [None], [None])]
+    df = spark.createDataFrame(rows, schema)
+    back = E.read_nested_xml(spark, E.export_nested_xml(spark, df), df.schema)
+    assert back.orderBy("id").collect() == df.orderBy("id").collect()
