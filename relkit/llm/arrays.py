@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
 
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run`` for mapInArrow, which gives freed memory back to the system when its task ends.
+
+    Spark keeps its Python workers for later tasks, and the allocators would keep what a
+    task has freed: often 100 MB for each worker, beside which the next stage then runs."""
+    def run_and_return(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+            trim(0)
+
+    return run_and_return
+
+
 def gather_runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate ``flat[s:s+n]`` for every (s, n) without a Python loop."""
     total = int(lengths.sum())

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relkit.llm.arrays import binary_array, slices_by_size, text_sizes
+from relkit.llm.arrays import binary_array, returning_memory, slices_by_size, text_sizes
 from relkit.llm.components import connected_components
 from relkit.llm.hashing import BASE, MIX1, MIX2, RunHasher, mix
 from relkit.llm.joins import join_listed
@@ -148,7 +148,7 @@ def _sketch(docs: DataFrame, slice_bytes: int) -> DataFrame:
                      pa.array(keys[1]), binary_array(data, offsets)],
                     names=[*TEXT, "n_shingles", "set_a", "set_b", "signature"])
 
-    return docs.select(*TEXT, "text").mapInArrow(run, SKETCH)
+    return docs.select(*TEXT, "text").mapInArrow(returning_memory(run), SKETCH)
 
 
 def _bands(column: pa.Array) -> pa.Array:
@@ -171,7 +171,7 @@ def _shingle_sets(docs: DataFrame, slice_bytes: int) -> DataFrame:
                                                   pa.array([s.tobytes() for s in sets], pa.binary())],
                                                  names=[*TEXT, "shingles"])
 
-    return docs.select(*TEXT, "text").mapInArrow(run, "doc_id long, _text_hash long, shingles binary")
+    return docs.select(*TEXT, "text").mapInArrow(returning_memory(run), "doc_id long, _text_hash long, shingles binary")
 
 
 def _links_in_cells(cells: DataFrame, percent: int, miss: float) -> DataFrame:
@@ -203,7 +203,7 @@ def _links_in_cells(cells: DataFrame, percent: int, miss: float) -> DataFrame:
 
     return (cells.select("bucket", "cell", "node", "label", "size", "signature", "shingles")
             .repartition("bucket", "cell").sortWithinPartitions("bucket", "cell", "node")
-            .mapInArrow(run, "a long, b long"))
+            .mapInArrow(returning_memory(run), "a long, b long"))
 
 
 def _connect(spark: SparkSession, members: DataFrame, profiles: DataFrame, percent: int, miss: float, cell_rows: int) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from relkit.llm.arrays import binary_array, gather_runs, slices_by_size, text_sizes
+from relkit.llm.arrays import binary_array, gather_runs, returning_memory, slices_by_size, text_sizes
 from relkit.session import ship_package
 
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -253,4 +253,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end
         if tail:
             yield stream.write(tail)
 
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(returning_memory(run), SCHEMA)

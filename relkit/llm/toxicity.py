@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relkit.llm.arrays import slices_by_size, text_sizes
+from relkit.llm.arrays import returning_memory, slices_by_size, text_sizes
 from relkit.session import ship_package
 
 GRADES = 3  # above 0, which is not toxic
@@ -98,7 +98,7 @@ def fit_severity(spark: SparkSession, documents: DataFrame, labels: DataFrame, m
     expected = (F.col("bad") + F.col("good")) / (sizes[0] + sizes[1])
     evidence = (F.col("bad") * F.log(F.col("bad") / (expected * sizes[1]))
                 + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / (expected * sizes[0]))).otherwise(0))
-    chosen = (sample.select("doc_id", "text", F.col("toxic").cast("int")).mapInArrow(features, "feature string, toxic int")
+    chosen = (sample.select("doc_id", "text", F.col("toxic").cast("int")).mapInArrow(returning_memory(features), "feature string, toxic int")
               .groupBy("feature").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
               .where((F.col("bad") > 0) & (lift >= least_lift) & (evidence >= least_evidence))
               .orderBy(F.desc(evidence), "feature").limit(most_features).select("feature"))
