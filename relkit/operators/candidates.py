@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from relkit.functions.temporal import parse_minute_timestamp
 from relkit.operators.ids import number_rows
 from relkit.operators.reports import rating_by_duty
+from relkit.operators.spread import TASK_ROWS, tasks_for
 from relkit.sources.store import write_and_read
 
 
@@ -91,8 +92,21 @@ def sponsor_candidates(master_class: DataFrame, places: int = 5) -> DataFrame:
     helped = (classes.where(F.col("firm").isNotNull()).groupBy("words", "firm").agg(F.count("*").alias("n"))
               .select(F.explode("words").alias("word"), "firm", "n").groupBy("word", "firm").agg(F.sum("n").alias("n")))
     open_classes = classes.where(F.col("firm").isNull() & ~F.coalesce("spend", F.lit(False)))
-    best = Window.partitionBy("words").orderBy(F.desc("matches"), "firm")
-    chosen = (open_classes.select("words").distinct().select("words", F.explode("words").alias("word")).join(helped, "word")
-              .groupBy("words", "firm").agg(F.sum("n").alias("matches"))
-              .withColumn("place_no", F.row_number().over(best)).where(F.col("place_no") <= places))
-    return open_classes.join(chosen, "words").select(F.col("id").alias("id_master_class"), "place_no", chosen["firm"], "matches")
+    open_classes = open_classes.withColumn("subject", F.array_join("words", " "))
+    matches = _firm_matches(open_classes.select("subject", "words").distinct().select("subject", F.explode("words").alias("word")), helped)
+    best = Window.partitionBy("subject").orderBy(F.desc("matches"), "firm")
+    chosen = matches.withColumn("place_no", F.row_number().over(best)).where(F.col("place_no") <= places)
+    return (open_classes.select(F.col("id").alias("id_master_class"), "subject").join(chosen, "subject")
+            .select("id_master_class", "place_no", "firm", "matches"))
+
+
+def _firm_matches(asked: DataFrame, helped: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """(subject, firm, matches) for the words of subjects (subject, word) and firms (word, firm, n).
+
+    A few words can bring very many subjects and firms together, so their number decides over
+    how many tasks the subjects are dealt."""
+    met = (asked.groupBy("word").agg(F.count("*").alias("subjects")).join(
+        helped.groupBy("word").agg(F.count("*").alias("firms")), "word").agg(F.sum(F.col("subjects") * F.col("firms"))).first()[0])
+    tasks = tasks_for(asked, met or 0, task_rows)
+    return (asked.repartition(tasks, "subject", "word").join(helped, "word").select("subject", "firm", "n")
+            .repartition(tasks, "subject").groupBy("subject", "firm").agg(F.sum("n").alias("matches")))

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from relkit.operators import audience as A
 from relkit.operators import candidates as C
@@ -123,3 +124,12 @@ def test_words_of_subjects_and_blank_firms(spark):
     got = C.sponsor_candidates(spark.createDataFrame(rows, "id long, subject string, helper_firms string, spend boolean"))
     assert sorted(map(tuple, got.collect())) == [(4, 1, "Kiln Ltd", 3), (4, 2, "Ärzte", 1), (5, 1, "Kiln Ltd", 3),
                                                  (5, 2, "Ärzte", 1), (10, 1, "Kiln Ltd", 1)]
+
+
+def test_firms_and_subjects_of_one_word_are_counted_in_many_tasks(spark):
+    asked = spark.range(400).select(F.concat(F.lit("common "), "id").alias("subject"), F.lit("common").alias("word"))
+    helped = spark.range(100).select(F.lit("common").alias("word"), F.concat(F.lit("Firm "), "id").alias("firm"), F.lit(2).alias("n"))
+    matches = C._firm_matches(asked, helped, task_rows=1000)
+    sizes = [r["count"] for r in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 * 100 and max(sizes) < 5000
+    assert matches.where("matches != 2").isEmpty()
