@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relkit.operators.spread import tasks_for
 from relkit.sources.store import write_and_read
 
 
@@ -22,40 +23,67 @@ def similar_classes(spark: SparkSession, master_class: DataFrame, visit: DataFra
                 .where("id is not null and person is not null").distinct()
                 .join(master_class.select("id").distinct(), "id", "left_semi"))
     visitors = write_and_read(spark, visitors, "class-visitors")
-    busy_people = visitors.groupBy("person").agg(F.count("*").alias("n")).where(F.col("n") > busy).select("person")
-    busy_people = write_and_read(spark, busy_people, "busy-people")
+    people = write_and_read(spark, visitors.groupBy("person").agg(F.count("*").alias("n")), "classes-visited")
+    busy_people = people.where(F.col("n") > busy).select("person")
 
     held = (visitors.join(busy_people, "person", "left_semi").groupBy("id")
             .agg(F.sort_array(F.collect_list("person")).alias("busy")))
-    classes = (visitors.groupBy("id").agg(F.count("*").alias("size")).join(held, "id", "left")
-               .withColumn("busy", F.coalesce("busy", F.array().cast("array<long>"))))
+    groups = write_and_read(spark, held.groupBy("busy").agg(F.min("id").alias("own"), F.collect_list("id").alias("ids")), "busy-groups")
+    classes = (visitors.groupBy("id").agg(F.count("*").alias("size"))
+               .join(groups.select("own", F.explode("ids").alias("id")), "id", "left"))
     classes = write_and_read(spark, classes, "class-sizes")
 
-    others = visitors.join(busy_people, "person", "left_anti")
-    pairs = (others.alias("a").join(others.alias("b"), "person").where("a.id < b.id")
-             .groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("n")))
-
-    fewest = Window.partitionBy("busy").orderBy("size", "id")
-    first = (classes.where(F.size("busy") > 0).withColumn("place", F.row_number().over(fewest))
-             .where(F.col("place") <= places + 1).groupBy("busy").agg(F.collect_list("id").alias("members")))
-    by_person = first.select("busy", "members", F.explode("busy").alias("person"))
-    met = (by_person.select("person", F.col("busy").alias("own")).join(by_person.drop("busy"), "person")
-           .select("own", "members").distinct())
-    through_busy = (classes.join(met, classes["busy"] == met["own"])
-                    .select(F.col("id").alias("a"), F.explode("members").alias("b"), F.lit(0).cast("long").alias("n"))
-                    .where("a != b"))
-
-    both_ways = pairs.select(F.explode(F.array(F.struct("a", "b", "n"), F.struct(
-        F.col("b").alias("a"), F.col("a").alias("b"), "n"))).alias("p")).select("p.*")
-    found = both_ways.unionByName(through_busy).groupBy("a", "b").agg(F.sum("n").alias("n"))
-    sides = [classes.select(F.col("id").alias(x), F.col("size").alias(f"size_{x}"), F.col("busy").alias(f"busy_{x}"))
-             for x in "ab"]
-    shared = F.col("n") + F.size(F.array_intersect("busy_a", "busy_b"))
     best = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
-    return (found.join(sides[0], "a").join(sides[1], "b").withColumn("shared", shared)
-            .withColumn("similarity", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
-            .withColumn("place_no", F.row_number().over(best)).where(F.col("place_no") <= places)
-            .select(F.col("a").alias("id"), "place_no", F.col("b").alias("similar_id"), "shared", "similarity"))
+    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    nearest = lambda pairs: (pairs.withColumn("similarity", similarity).withColumn("place_no", F.row_number().over(best))
+                             .where(F.col("place_no") <= places))
+    pairs = _pairs_in_common(visitors.join(busy_people, "person", "left_anti"), classes,
+                             people.where(F.col("n") <= busy).agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0)
+    if groups.isEmpty():
+        found = nearest(_both_ways(pairs))
+    else:
+        member = groups.select("own", F.explode("busy").alias("person"))
+        met = write_and_read(spark, member.withColumnRenamed("own", "own_a").join(member.withColumnRenamed("own", "own_b"), "person")
+                             .groupBy("own_a", "own_b").agg(F.count("*").alias("common")), "busy-in-common")
+        grouped = F.col("own_a").isNotNull() & F.col("own_b").isNotNull()
+        pairs = (pairs.where(grouped).join(met, ["own_a", "own_b"], "left")
+                 .withColumn("shared", F.col("shared") + F.coalesce("common", F.lit(0))).select(*pairs.columns)
+                 .unionByName(pairs.where(~grouped)))
+        fewest = Window.partitionBy("own").orderBy("size", "id")
+        first = (classes.where(F.col("own").isNotNull()).withColumn("place", F.row_number().over(fewest))
+                 .where(F.col("place") <= places + 1))
+        side = lambda rows, x: rows.select(F.col("id").alias(x), F.col("size").alias(f"size_{x}"), F.col("own").alias(f"own_{x}"))
+        through_busy = (side(classes, "a").join(met, "own_a").join(side(first, "b"), "own_b").where("a != b")
+                        .withColumnRenamed("common", "shared"))
+        # a pair found in both ways has its full number in the first, and a lower one in the second
+        columns = ["a", "b", "size_a", "size_b"]
+        found = nearest(nearest(_both_ways(pairs)).select(*columns, "shared").unionByName(through_busy.select(*columns, "shared"))
+                        .groupBy(*columns).agg(F.max("shared").alias("shared")))
+    return found.select(F.col("a").alias("id"), "place_no", F.col("b").alias("similar_id"), "shared", "similarity")
+
+
+def _pairs_in_common(visitors: DataFrame, classes: DataFrame, expected: int) -> DataFrame:
+    """(a, b, size_a, size_b, own_a, own_b, shared) for every two classes with common visitors, once.
+
+    ``expected`` is how many pairs the visitors (id, person) bring together, repeats counted.
+    Each visitor sends one row to each of their classes, with the larger ones among the others.
+    So a pair is moved as an entry of an array, and the most popular classes receive the least."""
+    visited = (visitors.join(classes, "id").groupBy("person")
+               .agg(F.sort_array(F.collect_list(F.struct("size", "id", "own"))).alias("visited")))
+    larger = lambda name: F.slice(f"visited.{name}", F.col("pos") + 2, F.size("visited")).alias(name)
+    sent = (visited.select("visited", F.posexplode("visited").alias("pos", "one")).where(F.col("pos") + 1 < F.size("visited"))
+            .select(F.col("one.id").alias("a"), F.col("one.size").alias("size_a"), F.col("one.own").alias("own_a"),
+                    larger("id"), larger("size"), larger("own")))
+    return (sent.repartition(tasks_for(sent, expected), "a")
+            .select("a", "size_a", "own_a", F.explode(F.arrays_zip("id", "size", "own")).alias("other"))
+            .groupBy("a", F.col("other.id").alias("b"), "size_a", F.col("other.size").alias("size_b"),
+                     "own_a", F.col("other.own").alias("own_b")).agg(F.count("*").alias("shared")))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    way = lambda x, y: F.struct(F.col(x).alias("a"), F.col(y).alias("b"), F.col(f"size_{x}").alias("size_a"),
+                                F.col(f"size_{y}").alias("size_b"), "shared")
+    return pairs.select(F.explode(F.array(way("a", "b"), way("b", "a"))).alias("pair")).select("pair.*")
 
 
 def recommend_classes(spark: SparkSession, person: DataFrame, master_class: DataFrame, visit: DataFrame,

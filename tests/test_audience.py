@@ -133,3 +133,14 @@ def test_firms_and_subjects_of_one_word_are_counted_in_many_tasks(spark):
     sizes = [r["count"] for r in matches.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 400 * 100 and max(sizes) < 5000
     assert matches.where("matches != 2").isEmpty()
+
+
+def test_popular_class_receives_no_pairs(spark):
+    """Everyone visits class 0 and two others; its pairs are counted at the other classes."""
+    visitors = spark.range(300).select(F.col("id").alias("person"), F.explode(F.array(
+        F.lit(0).cast("long"), F.col("id") % 50 + 1, F.col("id") % 30 + 100)).alias("id"))
+    classes = visitors.groupBy("id").agg(F.count("*").alias("size")).withColumn("own", F.lit(None).cast("long"))
+    pairs = S._pairs_in_common(visitors, classes, 900).collect()
+    assert all(p.a != 0 for p in pairs) and len({(p.a, p.b) for p in pairs}) == len(pairs)
+    assert sum(p.shared for p in pairs) == 900
+    assert {p.a: p.shared for p in pairs if p.b == 0} == {**dict.fromkeys(range(1, 51), 6), **dict.fromkeys(range(100, 130), 10)}
