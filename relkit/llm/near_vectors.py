@@ -2,6 +2,8 @@
 
 The vectors are dealt into shards, and each shard gets a navigable graph with sparse
 upper layers.  Every vector is searched in every shard by a beam that walks the graph.
+A task receives a graph in pieces and then the vectors to search, some at a time, so its
+memory depends on the size of a shard and not on the number of vectors.
 A crowd of vectors that are all similar to one of them stands in the top of the graph as
 that one, and a search that comes near it counts the similar members in blocks, so its cost
 does not depend on how many of the shard's vectors belong to the crowd.
@@ -13,6 +15,7 @@ verified by their cosine in double precision, and links are merged into componen
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ AUDITED, RECALL = 200, 0.99
 SEARCHES_AT_ONCE = 256
 CROWD = 64  # vectors similar to one of them that are searched through it
 CELLS = 4_000_000  # similarities held at once
+LEAST_BLOCK = 8192  # vectors worth a copy of every graph
+PIECE_BYTES = 4_000_000  # of a graph in one row
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -52,8 +57,9 @@ def _layer(unit: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     own, n = unit[nodes], len(nodes)
     links = np.full((n, 2 * LINKS), -1, np.int32)
     back = np.zeros(n, np.int64)
-    for a in range(0, n, 512):
-        near = own[a:a + 512] @ own.T
+    step = min(512, max(1, CELLS // n)) if n else 1
+    for a in range(0, n, step):
+        near = own[a:a + step] @ own.T
         near[np.arange(len(near)), np.arange(a, a + len(near))] = -2
         k = min(CHOICES, n - 1)
         if k < 1:
@@ -67,7 +73,7 @@ def _layer(unit: np.ndarray, nodes: np.ndarray) -> np.ndarray:
             rival = np.where(chosen, mutual[:, c], -2).max(axis=1)
             chosen[:, c] = ((rival < sims[:, c]) | (c < LINKS // 4)) & (chosen.sum(axis=1) < LINKS)
         order = np.argsort(~chosen, axis=1, kind="stable")[:, :LINKS]
-        links[a:a + 512, :order.shape[1]] = np.take_along_axis(ids, order, 1)
+        links[a:a + step, :order.shape[1]] = np.take_along_axis(ids, order, 1)
     for i in range(n):
         for j in links[i, :LINKS]:
             if j >= 0 and back[j] < LINKS and i not in links[j]:
@@ -97,15 +103,21 @@ class Graph:
         self.width = 16
         self._audit(rest)
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "unit"}
+
+    def __setstate__(self, state: dict):
+        vars(self).update(state, unit=_unit(state["vectors"]))
+
     def _gather_crowds(self) -> np.ndarray:
         """Set ``crowds``, the members of each with its head first, and return all other nodes.
 
         None of those has CROWD or more similar ones among them.  ``reach`` is the least
         similarity to its head of a vector that can be similar to a member of a crowd."""
         n, free, self.crowds, reach = len(self.unit), np.ones(len(self.unit), bool), [], []
-        similar = np.zeros(n, np.int64)
-        for a in range(0, n, 512):
-            similar[a:a + 512] = (self.unit[a:a + 512] @ self.unit.T >= self.threshold).sum(axis=1)
+        similar, step = np.zeros(n, np.int64), min(512, max(1, CELLS // n))
+        for a in range(0, n, step):
+            similar[a:a + step] = (self.unit[a:a + step] @ self.unit.T >= self.threshold).sum(axis=1)
         crowded = np.argsort(-similar, kind="stable")[:(similar >= CROWD).sum()]
         for a in range(0, len(crowded), 256):
             heads, others = crowded[a:a + 256], np.flatnonzero(free)
@@ -242,8 +254,30 @@ def links_to_shard(graph: Graph, ids: np.ndarray, vectors: np.ndarray) -> pa.Tab
                      "partner": np.concatenate([graph.ids[node[first]], graph.ids[label[joined]], graph.ids[member]])})
 
 
+def search_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of the vectors in rows (cell, piece, graph, vec_id, vector).
+
+    Rows are sorted by cell and piece: each cell starts with the pieces of its graph, and the
+    vectors to search follow without a piece number."""
+    cell, pieces, graph = None, [], None
+    for batch in batches:
+        cells = batch["cell"].to_numpy()
+        edges = np.flatnonzero(np.diff(cells, prepend=cells[:1] - 1, append=cells[-1:] + 1))
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            if cells[a] != cell:
+                cell, pieces, graph = cells[a], [], None
+            rows = batch.slice(a, b - a)
+            of_graph = len(rows) - rows["piece"].null_count
+            pieces += rows["graph"].slice(0, of_graph).to_pylist()
+            if of_graph < len(rows):
+                if graph is None:
+                    graph, pieces = pickle.loads(b"".join(pieces)), []
+                block = rows.slice(of_graph)
+                yield from links_to_shard(graph, block["vec_id"].to_numpy(), matrix(block["vector"])).to_batches()
+
+
 def near_vectors(spark: SparkSession, embeddings: DataFrame, threshold: float = 0.95, least_shards: int = 8,
-                 shard_rows: int = 50_000, block_rows: int = 8192) -> DataFrame:
+                 shard_rows: int = 50_000, block_rows: int = 65_536) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of embeddings (vec_id, embedding).
 
     Vectors with a cosine of at least ``threshold`` are linked; n_links counts the other
@@ -259,27 +293,29 @@ def near_vectors(spark: SparkSession, embeddings: DataFrame, threshold: float =
     classes = write_and_read(spark, valid.groupBy("vector", "dims").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
     n = classes.count()
-    shards, blocks = max(least_shards, -(-n // shard_rows)), -(-n // block_rows) or 1
+    shards = max(least_shards, -(-n // shard_rows))
+    # each block of vectors meets a copy of every graph, so there are only as many as keep all cores busy
+    blocks = max(1, -(-n // block_rows), min(-(-n // LEAST_BLOCK), -(-4 * spark.sparkContext.defaultParallelism // shards)))
     deal = lambda parts, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(parts)).cast("int")
     each = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     def build(table: pa.Table) -> pa.Table:
-        graph = Graph(table["vec_id"].to_numpy(), table["copies"].to_numpy(), matrix(table["vector"]), threshold)
-        return pa.table({"dims": table["dims"][:1], "shard": table["shard"][:1],
-                         "graph": pa.array([pickle.dumps(graph)], pa.binary())})
-
-    def search(graphs: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(graphs) or not len(block):
-            return pa.table({name: np.empty(0, np.int64) for name in ("vec_id", "found", "partner")})
-        return links_to_shard(pickle.loads(graphs["graph"][0].as_py()), block["vec_id"].to_numpy(), matrix(block["vector"]))
+        graph = pickle.dumps(Graph(table["vec_id"].to_numpy(), table["copies"].to_numpy(), matrix(table["vector"]), threshold))
+        pieces = [graph[a:a + PIECE_BYTES] for a in range(0, len(graph), PIECE_BYTES)]
+        same = lambda name: pa.array([table[name][0].as_py()] * len(pieces), pa.int32())
+        return pa.table({"dims": same("dims"), "shard": same("shard"), "piece": pa.array(range(len(pieces)), pa.int32()),
+                         "graph": pa.array(pieces, pa.binary())})
 
     graphs = write_and_read(spark, classes.withColumn("shard", deal(shards, 1)).groupBy("dims", "shard")
-                            .applyInArrow(build, "dims int, shard int, graph binary"), "graphs")
-    left = graphs.withColumn("block", each(blocks))
-    right = classes.select("dims", "vec_id", "vector").withColumn("block", deal(blocks, 2)).withColumn("shard", each(shards))
-    cell = ["dims", "shard", "block"]
-    links = write_and_read(spark, left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(
-        search, "vec_id long, found long, partner long"), "vector-links")
+                            .applyInArrow(build, "dims int, shard int, piece int, graph binary"), "graphs")
+    built = graphs.select("dims", "shard").distinct()
+    vectors = (classes.select("dims", "vec_id", "vector").withColumn("block", deal(blocks, 2)).withColumn("shard", each(shards))
+               .join(F.broadcast(built), ["dims", "shard"], "left_semi"))
+    cell = ((F.col("dims").cast("long") * shards + F.col("shard")) * blocks + F.col("block")).alias("cell")
+    rows = (graphs.withColumn("block", each(blocks)).select(cell, "piece", "graph")
+            .unionByName(vectors.select(cell, "vec_id", "vector"), allowMissingColumns=True))
+    links = write_and_read(spark, rows.repartition(2 * shards * blocks, "cell").sortWithinPartitions("cell", F.asc_nulls_last("piece"))
+                           .mapInArrow(search_in_turn, "vec_id long, found long, partner long"), "vector-links")
 
     components = connected_components(spark, links.select(F.col("vec_id").alias("a"), F.col("partner").alias("b")))
     named = (classes.join(links.groupBy("vec_id").agg(F.sum("found").alias("found")), "vec_id", "left")

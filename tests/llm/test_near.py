@@ -1,10 +1,12 @@
 """Near duplicates, vector search and sharding against brute-force versions."""
 
+import pickle
 import random
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from relkit.llm import near_text, near_vectors, sharding, top_scores
@@ -118,3 +120,20 @@ def test_empty_tables(spark, no_texts, vectors):
     assert near_vectors.near_vectors(spark, none).count() == 0
     assert top_scores.top_scores(spark, none).count() == 0
     assert sharding.assign_shards(spark, no_texts).count() == 0
+
+
+def test_graphs_arrive_in_pieces_and_vectors_in_batches():
+    draw = np.random.default_rng(5)
+    vectors = np.repeat(draw.normal(size=(60, 16)), 3, axis=0) + draw.normal(scale=0.02, size=(180, 16))
+    ids, rows, want = np.arange(180), [], []
+    for cell, own in enumerate((ids[::2], ids[1::2])):
+        graph = near_vectors.Graph(own, np.ones(len(own), np.int64), vectors[own], 0.95)
+        whole = pickle.dumps(graph)
+        rows += [(cell, i, whole[a:a + 5000], None, None) for i, a in enumerate(range(0, len(whole), 5000))]
+        rows += [(cell, None, None, i, vectors[i].tolist()) for i in ids.tolist()]
+        want += near_vectors.links_to_shard(graph, ids, vectors).to_pylist()
+    schema = pa.schema({"cell": pa.int64(), "piece": pa.int32(), "graph": pa.binary(), "vec_id": pa.int64(), "vector": pa.list_(pa.float64())})
+    table = pa.table({name: [row[i] for row in rows] for i, name in enumerate(schema.names)}, schema=schema)
+    found = [link for batch in near_vectors.search_in_turn(iter(table.to_batches(max_chunksize=7))) for link in batch.to_pylist()]
+    count = lambda links: sorted((link["vec_id"], link["found"]) for link in links if link["found"])
+    assert count(found) == count(want) and len(count(want)) > 180
