@@ -106,3 +106,15 @@ def test_lectors_rating_table_is_exact_and_callable(spark):
     assert sorted(rows) == want
     again = spark.sql("SELECT count(*) AS n FROM get_lectors_rating_table()").first()["n"]
     assert again == got.count()
+
+
+def test_deletes_are_dealt_by_the_number_of_visits(spark, monkeypatch):
+    monkeypatch.setattr(X, "tasks_for", lambda rows, expected: expected // 1000)
+    pair = [F.col("id") % 7, F.col("id") % 4000]
+    visit = spark.range(16_000).select(F.lit(None).cast("string").alias("adress"), pair[0].alias("id_master_class"), pair[1].alias("id_person"))
+    changes = spark.range(70).select(F.lit(" delete").alias("op"), pair[0].alias("id_master_class"), pair[1].alias("id_person"))
+    kept = X.delete_rows(visit, changes)
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 8 and max(sizes) < 3000
+    gone = {(i % 7, i % 4000) for i in range(70)}
+    assert sum(sizes) == sum((i % 7, i % 4000) not in gone for i in range(16_000))
