@@ -102,8 +102,10 @@ def recommend_classes(spark: SparkSession, person: DataFrame, master_class: Data
                .join(person.select(F.col("id").alias("id_person")).distinct(), "id_person", "left_semi"))
     score = F.round(F.round(F.sum("similarity"), 15), 9).cast("double")
     best = Window.partitionBy("id_person").orderBy(F.desc("score"), "id_master_class")
-    return (visited.join(suggested, "id").groupBy("id_person", F.col("similar_id").alias("id_master_class"))
-            .agg(score.alias("score"), F.count("*").alias("supporters"))
-            .join(visited.withColumnRenamed("id", "id_master_class"), ["id_person", "id_master_class"], "left_anti")
+    offered = (visited.join(suggested, "id").select("id_person", F.col("similar_id").alias("id_master_class"), "similarity")
+               .unionByName(visited.select("id_person", F.col("id").alias("id_master_class"), F.lit(None).cast("decimal(20,18)").alias("similarity"))))
+    return (offered.groupBy("id_person", "id_master_class")
+            .agg(score.alias("score"), F.count("similarity").alias("supporters"), F.count("*").alias("rows"))
+            .where(F.col("supporters") == F.col("rows"))  # a visited class has a row without a similarity
             .withColumn("place_no", F.row_number().over(best)).where(F.col("place_no") <= places)
             .select("id_person", "place_no", "id_master_class", "score", "supporters"))

@@ -144,3 +144,13 @@ def test_popular_class_receives_no_pairs(spark):
     assert all(p.a != 0 for p in pairs) and len({(p.a, p.b) for p in pairs}) == len(pairs)
     assert sum(p.shared for p in pairs) == 900
     assert {p.a: p.shared for p in pairs if p.b == 0} == {**dict.fromkeys(range(1, 51), 6), **dict.fromkeys(range(100, 130), 10)}
+
+
+def test_visited_classes_are_left_out_without_another_join(spark, capsys):
+    person = spark.createDataFrame([(1,), (2,)], "id long")
+    classes = spark.createDataFrame([(1, None), (2, False), (3, False)], "id long, spend boolean")
+    visit = spark.createDataFrame([(1, 1), (2, 1), (1, 2), (2, 2), (3, 2), (3, 2)], "id_master_class long, id_person long")
+    found = S.recommend_classes(spark, person, classes, visit)
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 3, 1.0, 2)]
+    found.explain()
+    assert "LeftAnti" not in capsys.readouterr().out
