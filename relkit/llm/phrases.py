@@ -3,14 +3,15 @@
 A phrase can only be frequent if all its parts are.  Hashes of words, then of pairs, then
 of longer phrases are counted level by level, each level only where the one below is
 frequent.  Equal hashes of different phrases can only raise a count, so no frequent phrase
-is missed.  The candidates that remain are put into double-array tries, which are sent to
-all tasks; numpy moves the states of all text positions forward together, word by word, and
-counts the accepting states.  The sums over all tasks are the exact frequencies.
+is missed.  From every word of a text, the longest phrase that may be frequent is then
+reported, its run.  Runs that begin alike are put into one double-array trie; numpy moves
+their states forward together, word by word, and adds up how many runs pass each state.
+These sums are the exact frequencies.  The texts are read four times, however many phrases
+are frequent.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relkit.llm.arrays import gather_runs, slices_by_size, text_sizes
+from relkit.llm.arrays import gather_runs, returning_memory, slices_by_size, text_sizes
 from relkit.llm.hashing import BASE, RunHasher, mix
 from relkit.session import ship_package
 from relkit.sources.store import write_and_read
@@ -27,10 +28,10 @@ from relkit.sources.store import write_and_read
 LONGEST = 5  # words of a phrase
 FILTER_BITS = 26  # a filter has 2**26 bits, 8 MB, whatever the size of the corpus
 DIGIT = 4  # bits of a word's number that one step through a trie reads; a state has 2**4 children at most
-SLICE_BYTES = 4_000_000
-MOST_REMEMBERED = 5_000_000  # phrases that a task will not report again; then it starts anew
+SLICE_BYTES = 1_000_000
+MOST_HELD = 4_000_000  # hashes that a task holds before it counts them
+MOST_RUNS = 1_000_000  # different runs that a task holds before it reports them
 SPAN = 16  # partitions read by one task at most, where its result grows little with its text
-WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 KIND = np.zeros(256, np.uint8)  # of bytes: 0 in a word, 1 between words, 2 between pieces
 KIND[[32, 9]] = 1
 KIND[[*b".,;:!?", *range(10, 14)]] = 2
@@ -143,9 +144,15 @@ class Trie:
     def count(self, words: Words) -> np.ndarray:
         """How often each slot's state is reached at the end of a word."""
         counts = np.zeros(len(self.base), np.int64)
+        for _, _, state in self.walk(words, np.arange(len(words.keys))):
+            counts += np.bincount(state, minlength=len(counts))
+        return counts
+
+    def walk(self, words: Words, place: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(k, places, states): for every number k of words, where of the given places a path of
+        the trie begins that is so long, and the states it reaches."""
         number = np.searchsorted(self.words, words.keys)
         known = self.words[np.minimum(number, len(self.words) - 1)] == words.keys
-        place = np.flatnonzero(known)
         state = np.zeros(len(place), np.int32)
         for k in range(LONGEST):
             end = np.minimum(place + k, len(known) - 1)
@@ -155,101 +162,107 @@ class Trie:
                 slot = self.base[state] + self._digit(number[place + k], d)
                 on = self.check[slot] == state
                 place, state = place[on], slot[on]
-            counts += np.bincount(state, minlength=len(counts))
-        return counts
+            yield k + 1, place, state
 
 
-def _over_texts(docs: DataFrame, work: Callable[[Words], list[pa.Array]], schema: str) -> DataFrame:
-    """``work`` on the words of every slice of docs (lang, language, text); its columns."""
+def _over_texts(docs: DataFrame, work: Callable[[Iterator[tuple]], Iterator[list[pa.Array]]], schema: str) -> DataFrame:
+    """The columns that ``work`` makes, in each task, of the slices of docs (lang, language, text).
+    A slice is given as its Words, lang and language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RunHasher()
-        for batch in batches:
-            languages = batch.column(1).to_numpy()
-            for a, b in slices_by_size(text_sizes(batch.column(2)), SLICE_BYTES):
-                words = split_words(batch.column(2).slice(a, b - a), languages[a:b], hasher)
-                columns = work(words, batch.column(0).slice(a, b - a))
-                yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in schema.split(", ")])
 
-    return docs.mapInArrow(run, schema)
+        def slices():
+            for batch in batches:
+                languages = batch.column(1).to_numpy()
+                for a, b in slices_by_size(text_sizes(batch.column(2)), SLICE_BYTES):
+                    words = split_words(batch.column(2).slice(a, b - a), languages[a:b], hasher)
+                    yield words, batch.column(0).slice(a, b - a), languages[a:b]
+
+        for columns in work(slices()):
+            yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in schema.split(", ")])
+
+    return docs.mapInArrow(returning_memory(run), schema)
 
 
 def _count_hashes(docs: DataFrame, known, until: int, longest: int) -> DataFrame:
     """(key, f): upper bounds of the frequencies of phrases with until + 1 to ``longest`` words."""
-    def work(words: Words, lang: pa.Array) -> list[pa.Array]:
-        found = [np.unique(key[here], return_counts=True)
-                 for k, here, key in phrases_by_length(words, known and known.value, until, longest) if k > until]
-        keys, counts = (np.concatenate(c) for c in zip(*found, strict=True))
-        return [pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())]
+    def work(slices: Iterator[tuple]) -> Iterator[list[pa.Array]]:
+        held: list[np.ndarray] = []
+
+        def counted() -> list[pa.Array]:
+            keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
+            held.clear()
+            return [pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())]
+
+        for words, _, _ in slices:
+            held += [key[here] for k, here, key in phrases_by_length(words, known and known.value, until, longest) if k > until]
+            if sum(map(len, held)) > MOST_HELD:
+                yield counted()
+        yield counted()
 
     return _over_texts(docs, work, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
 
 
 def _in_long_tasks(docs: DataFrame) -> DataFrame:
     """The same rows in fewer partitions, each of up to SPAN old ones.  Every task reports
-    most of the candidates, so it should see much text before it does."""
+    most of the runs, so it should see much text before it does."""
     sc = docs.sparkSession.sparkContext
     return docs.coalesce(max(2 * sc.defaultParallelism, docs.rdd.getNumPartitions() // SPAN))
 
 
-def _candidates(docs: DataFrame, known) -> DataFrame:
-    """(lang, phrase) of every phrase that the filter holds with all its parts, and of the words in them."""
-    reported = [np.empty(0, np.uint64)]  # by this task, which gets its own copy
-
-    def work(words: Words, lang: pa.Array) -> list[pa.Array]:
-        text, phrases = [], []
-        for k, here, key in phrases_by_length(words, known.value, LONGEST, LONGEST):
-            at = np.flatnonzero(here & (k > 1))
-            keys, first = np.unique(key[at], return_index=True)
-            new = ~np.isin(keys, reported[0], assume_unique=True)
-            at = at[first[new]]
-            reported[0] = np.concatenate([reported[0] if len(reported[0]) < MOST_REMEMBERED else keys[:0], keys[new]])
-            text.append(words.text[at])
-            phrases += [b" ".join(words.data[a:b].tobytes().split())
-                        for a, b in zip(words.starts[at].tolist(), words.stops[at + k - 1].tolist(), strict=True)]
-        return [lang.take(pa.array(np.concatenate(text))), pa.array(phrases, pa.binary()).cast(pa.string())]
-
-    found = write_and_read(docs.sparkSession, _over_texts(_in_long_tasks(docs), work, "lang string, phrase string").distinct(),
-                           "candidates")
-    return found.unionByName(found.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct())
-
-
-def _count_candidates(spark: SparkSession, docs: DataFrame, candidates: DataFrame, trie_phrases: int) -> DataFrame:
-    """(id, f): exact frequencies of candidates (id, language, phrase), one trie after another."""
-    def build(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        phrases = rows["phrase"].chunk(0) if len(rows) else pa.array([], pa.string())
-        trie = Trie(split_words(phrases, rows["language"].to_numpy(), RunHasher()), rows["id"].to_numpy())
-        return pa.table({"part": rows["part"][:1], "trie": pa.array([pickle.dumps(trie)], pa.binary())})
-
-    parts = -(-candidates.count() // trie_phrases)
-    tries = write_and_read(spark, candidates.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(parts)).cast("int"))
-                           .groupBy("part").applyInArrow(build, "part int, trie binary"), "tries") if parts else None
-    counted = spark.createDataFrame([], "id long, f long")
-    for part in range(parts):
-        for row in tries.where(F.col("part") == part).collect():  # one trie of bounded size
-            sent = spark.sparkContext.broadcast(row["trie"])
-            counted = counted.unionByName(write_and_read(spark, _accepted(docs, sent), "phrase-counts"))
-            sent.unpersist()
-    return counted.groupBy("id").agg(F.sum("f").alias("f"))
-
-
-def _accepted(docs: DataFrame, sent) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, hasher = pickle.loads(sent.value), RunHasher()
-        counts = np.zeros(len(trie.base), np.int64)
-        for batch in batches:
-            for a, b in slices_by_size(text_sizes(batch.column(2)), SLICE_BYTES):
-                counts += trie.count(split_words(batch.column(2).slice(a, b - a), batch.column(1).to_numpy()[a:b], hasher))
-        own = counts[trie.accepting]
-        yield pa.RecordBatch.from_arrays([pa.array(trie.ids[own > 0]), pa.array(own[own > 0])], names=["id", "f"])
-
-    return _in_long_tasks(docs).mapInArrow(run, "id long, f long").groupBy("id").agg(F.sum("f").alias("f"))
-
-
-def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, trie_phrases: int = 1_000_000) -> DataFrame:
-    """(lang, phrase, words, f): phrases of two to five words with an exact frequency of at least
-    ``least``, and the single words in them, for docs (lang, text).  See collocations for what
-    counts as a phrase."""
+class _Tally:
+    """Numbers of runs, found by their hashes, with the language and text of each."""
+
+    def __init__(self):
+        self.keys, self.row, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.langs, self.phrases = [pa.array([], pa.string())], [pa.array([], pa.string())]
+
+    def add(self, words: Words, lang: pa.Array, run: np.ndarray, length: np.ndarray) -> None:
+        """Count the run at every word, given by its hash and number of words."""
+        keys, at, times = np.unique(run, return_index=True, return_counts=True)
+        place = np.searchsorted(self.keys, keys)
+        old = np.append(self.keys, np.uint64(0))[place] == keys
+        old &= place < len(self.keys)
+        self.counts[place[old]] += times[old]
+        place, keys, at, times = place[~old], keys[~old], at[~old], times[~old]
+        self.row = np.insert(self.row, place, len(self.keys) + np.arange(len(keys)))
+        self.keys, self.counts = np.insert(self.keys, place, keys), np.insert(self.counts, place, times)
+        starts = words.starts[at]
+        stops = np.where(length[at] > 0, words.stops[at + np.maximum(length[at], 1) - 1], starts)
+        data = words.data.tobytes()
+        texts = [b" ".join(data[a:b].split()) for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
+        self.langs.append(lang.take(pa.array(words.text[at])))
+        self.phrases.append(pa.array(texts, pa.binary()).cast(pa.string()))
+
+    def columns(self) -> list[pa.Array]:
+        counts = np.empty(len(self.counts), np.int64)
+        counts[self.row] = self.counts
+        return [pa.concat_arrays(self.langs), pa.concat_arrays(self.phrases), pa.array(counts)]
+
+
+def _count_runs(docs: DataFrame, known) -> DataFrame:
+    """(lang, phrase, f): for every word of docs, the longest phrase from there on that the filter
+    holds with all its parts, and how many words have the same one.  It is empty where the filter
+    lacks the word itself."""
+    def work(slices: Iterator[tuple]) -> Iterator[list[pa.Array]]:
+        tally = _Tally()
+        for words, lang, languages in slices:
+            run, length = languages.view(np.uint64)[words.text], np.zeros(len(words.keys), np.int64)
+            for k, here, key in phrases_by_length(words, known.value, LONGEST, LONGEST):
+                at = np.flatnonzero(here)
+                run[at], length[at] = key[at], k
+            tally.add(words, lang, run, length)
+            if len(tally.keys) > MOST_RUNS:
+                yield tally.columns()
+                tally = _Tally()
+        yield tally.columns()
+
+    return (_over_texts(_in_long_tasks(docs), work, "lang string, phrase string, f long")
+            .groupBy("lang", "phrase").agg(F.sum("f").alias("f")))
+
+
+def _runs(spark: SparkSession, docs: DataFrame, least: int) -> DataFrame:
+    """_count_runs for all phrases that may have a frequency of ``least``."""
     ship_package(spark)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     docs = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), F.coalesce("text", F.lit("")).alias("text"))
@@ -258,11 +271,43 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, tri
         counts = _count_hashes(docs, known, until, longest).where(F.col("f") >= least).select("key")
         frequent.append(write_and_read(spark, counts, "frequent-hashes"))
         known = spark.sparkContext.broadcast(make_filter(frequent))
-    candidates = write_and_read(spark, _candidates(docs, known).select(
-        F.monotonically_increasing_id().alias("id"), "lang", F.xxhash64("lang").alias("language"), "phrase"), "phrase-candidates")
-    counts = _count_candidates(spark, docs, candidates, trie_phrases).where(F.col("f") >= least)
-    return write_and_read(spark, candidates.join(counts, "id").select(
-        "lang", "phrase", F.split("phrase", " ").alias("words"), "f"), "frequent-phrases")
+    return write_and_read(spark, _count_runs(docs, known), "runs")
+
+
+def _add_up(spark: SparkSession, runs: DataFrame, least: int, trie_phrases: int) -> DataFrame:
+    """frequent_phrases from the runs: a phrase is as frequent as all runs together that begin with it.
+
+    Runs with the same first two words go into one trie, in which each adds its number to all
+    states on its path."""
+    def count(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        words = split_words(rows["phrase"].chunk(0), rows["language"].to_numpy(), RunHasher())
+        trie, f = Trie(words, np.arange(len(rows))), rows["f"].to_numpy()
+        found = []
+        for k, place, state in trie.walk(words, np.flatnonzero(np.diff(words.text, prepend=-1))):
+            state, first, same = np.unique(state, return_index=True, return_inverse=True)
+            sums = np.zeros(len(state), np.int64)
+            np.add.at(sums, same, f[words.text[place]])
+            kept = (sums >= least) | (k == 1)  # other tries may count the same word
+            found.append((words.text[place[first[kept]]], np.full(kept.sum(), k, np.int32), sums[kept]))
+        row, length, sums = (np.concatenate(c) for c in zip(*found, strict=True))
+        return pa.table({"lang": rows["lang"].take(row), "phrase": rows["phrase"].take(row), "length": length, "f": sums})
+
+    runs = runs.where("phrase != ''")
+    parts = max(spark.sparkContext.defaultParallelism, -(-runs.count() // trie_phrases))
+    part = F.pmod(F.xxhash64("lang", F.substring_index("phrase", " ", 2)), F.lit(parts)).cast("int")
+    counted = (runs.select("lang", F.xxhash64("lang").alias("language"), "phrase", "f", part.alias("part"))
+               .repartition(parts, "part").groupBy("part").applyInArrow(count, "lang string, phrase string, length int, f long"))
+    words = F.slice(F.split("phrase", " "), F.lit(1), F.col("length"))
+    frequent = (counted.select("lang", F.array_join(words, " ").alias("phrase"), "f")
+                .groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
+    return write_and_read(spark, frequent.select("lang", "phrase", F.split("phrase", " ").alias("words"), "f"), "frequent-phrases")
+
+
+def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int = 100, trie_phrases: int = 1_000_000) -> DataFrame:
+    """(lang, phrase, words, f): phrases of one to five words with an exact frequency of at least
+    ``least``, for docs (lang, text).  See collocations for what counts as a phrase."""
+    return _add_up(spark, _runs(spark, docs, least), least, trie_phrases)
 
 
 def collocations(spark: SparkSession, docs: DataFrame, least: int = 100, most: int = 2000, trie_phrases: int = 1_000_000) -> DataFrame:
@@ -277,9 +322,9 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 100, most: i
     (nearly) always stands in one longer phrase is left out for it.  Ties go to the larger a, then
     by the phrase's bytes.  A null lang is ``und``, a null text is empty; further columns are
     ignored, and every row counts, repeated or not."""
-    frequent = frequent_phrases(spark, docs, least, trie_phrases)
-    language = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
-    sizes = docs.groupBy(language).agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("n"))
+    runs = _runs(spark, docs, least)
+    frequent = _add_up(spark, runs, least, trie_phrases)
+    sizes = runs.groupBy("lang").agg(F.sum("f").alias("n"))  # every word begins one run
     phrases = frequent.where(F.size("words") > 1)
     part = lambda a, n: F.array_join(F.slice("words", a, n), " ")
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1))).select(

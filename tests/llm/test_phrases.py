@@ -58,6 +58,20 @@ def test_collocations(spark, texts, trie_phrases):
     assert len(got) == len(want) > 50 and set(got) == want
 
 
+def test_texts_are_read_four_times(spark, texts):
+    """However many tries the phrases take."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame(texts, "lang string, text string").coalesce(2).mapInArrow(note, "lang string, text string")
+    phrases.collocations(spark, docs, 20, 40, trie_phrases=20)
+    assert seen.value == 4 * len(texts)
+
+
 def test_no_frequent_phrases(spark, odd_texts):
     docs = odd_texts.withColumnRenamed("spans", "lang")
     assert phrases.collocations(spark, docs.limit(0)).count() == 0
