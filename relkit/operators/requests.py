@@ -7,8 +7,8 @@ deletion clear a primary-key column.  The work is split so that requests only
 share a task if they name the same ids:
 
 1. Ids are linked by key changes alone, and the links are split into connected
-   components.  Each component's requests are folded in request_id order by
-   ``applyInPandas``; components are independent and run in parallel.
+   components.  Components are independent, so they are dealt over groups of bounded
+   size, each folded in request_id order by ``applyInPandas``.
 2. People never decide what happens to classes and comments, so these are folded
    first.  That tells when each reference to a person goes away.
 3. References only ever go away, so all that a person's deletion needs to know is
@@ -29,11 +29,14 @@ from pyspark.sql import functions as F
 
 from relkit import domain as D
 from relkit.operators.graph import connected_components
+from relkit.operators.spread import tasks_for
 from relkit.session import ship_package, work_dir
+from relkit.sources.store import write_and_read
 
 TARGETS = ("person", "master_class", "comments")
 OUT_SCHEMA = "kind string, rid long, outcome string, reason string, tgt string, a long, b long, deleted boolean"
 ALWAYS, NEVER = -2**62, 2**62  # request ids before and after all others
+GROUP_REQUESTS = 50_000  # requests folded together
 
 
 def _node(table_col, id_col):
@@ -66,7 +69,7 @@ def _current(value: _Value) -> _Value:
 
 
 def _fold(rows: pd.DataFrame) -> pd.DataFrame:
-    """Apply one component's requests in request_id order; all are of one table.
+    """Apply the requests of some whole components in request_id order; all are of one table.
 
     A key change moves one _Value, whatever number of references hold it, so the time
     for a request does not grow with the component."""
@@ -131,8 +134,8 @@ def _in_components(spark: SparkSession, reqs: DataFrame, tables: dict[str, DataF
     """Requests (rid, tgt, op, a, b) and the ids they name, each with its component.
 
     gone: (id, classes_gone, keys_gone) of people; ids that it lacks have no references."""
-    named = reqs.select("tgt", F.col("a").alias("id")).unionByName(
-        reqs.where("op = 'rekey'").select("tgt", F.col("b").alias("id"))).where("id IS NOT NULL").distinct().checkpoint()
+    named = write_and_read(spark, reqs.select("tgt", F.col("a").alias("id")).unionByName(
+        reqs.where("op = 'rekey'").select("tgt", F.col("b").alias("id"))).where("id IS NOT NULL").distinct(), "named-ids")
     # Parent tables are only scanned and matched against the few named ids.
     existing = reduce(DataFrame.unionByName, [
         tables[t].select(F.lit(t).alias("tgt"), "id").join(named.where(F.col("tgt") == t), ["tgt", "id"], "left_semi")
@@ -172,17 +175,26 @@ def references_gone(folded: DataFrame, people: DataFrame, tables: dict[str, Data
 
 
 def fold_requests(spark: SparkSession, requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Outcome rows, id fates and the times at which ids named rows, of all requests (see OUT_SCHEMA)."""
+    """Outcome rows, id fates and the times at which ids named rows, of all requests (see OUT_SCHEMA).
+
+    They are written, as are the named ids, so that joins know how few they are and leave the
+    large tables where they lie."""
     work_dir(spark)
     ship_package(spark)
     reqs = requests.where(F.col("target_table").isin(*TARGETS)).select(
         F.col("request_id").alias("rid"), F.col("target_table").alias("tgt"), "op",
         F.col("key_id").alias("a"), F.col("new_key_id").alias("b"))
-    fold = lambda rows: rows.groupBy("component").applyInPandas(_fold, OUT_SCHEMA).checkpoint()
+    groups = tasks_for(reqs, reqs.count(), GROUP_REQUESTS)
+
+    def fold(rows: DataFrame) -> DataFrame:
+        dealt = rows.withColumn("dealt", F.pmod(F.xxhash64("component"), F.lit(groups))).repartition(groups, "tgt", "dealt")
+        return write_and_read(spark, dealt.groupBy("tgt", "dealt").applyInPandas(_fold, OUT_SCHEMA), "folded")
+
     others = fold(_in_components(spark, reqs.where("tgt != 'person'"), tables, None))
     of_people = reqs.where("tgt = 'person'")
-    people = of_people.select(F.explode(F.array("a", "b")).alias("id")).where("id IS NOT NULL").distinct()
-    gone = references_gone(others, people, tables).checkpoint()
+    people = write_and_read(spark, of_people.select(F.explode(F.array("a", "b")).alias("id")).where("id IS NOT NULL").distinct(),
+                            "named-people")
+    gone = write_and_read(spark, references_gone(others, people, tables), "references-gone")
     return others.unionByName(fold(_in_components(spark, of_people, tables, gone)))
 
 

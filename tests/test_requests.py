@@ -93,3 +93,11 @@ def test_requests_around_one_person_do_not_share_a_task(spark):
     reqs = frame.selectExpr("request_id AS rid", "target_table AS tgt", "op", "key_id AS a", "new_key_id AS b")
     shared = Q._in_components(spark, reqs, tables, None).groupBy("component").count()
     assert shared.agg(F.max("count")).first()[0] == 5  # three requests and two ids of person 1
+
+
+def test_unrelated_requests_are_folded_in_several_tasks(spark):
+    tables = {name: table.limit(0) for name, table in read_tables(spark, data_dir("sf0.01"), NAMES).items()}
+    frame = spark.range(200).selectExpr("id AS request_id", "'comments' AS target_table", "'delete' AS op", "id AS key_id",
+                                        "CAST(NULL AS long) AS new_key_id")
+    outcomes = Q.outcomes(Q.fold_requests(spark, frame, tables))
+    assert outcomes.count() == 200 and outcomes.select(F.input_file_name()).distinct().count() > 1
