@@ -18,6 +18,7 @@ from relkit.functions.temporal import parse_minute_timestamp
 from relkit.functions.text import breaks_length, cut_to_length
 from relkit.operators.refs import flag_known
 from relkit.session import work_dir
+from relkit.sources.store import write_and_read
 
 
 def _rules(pairs: list[tuple[str, Column]]) -> Column:
@@ -81,30 +82,37 @@ def _greedy_unique(spark: SparkSession, cand: DataFrame, keys: list[str]) -> Dat
 
 
 def load_person(spark: SparkSession, person: DataFrame):
+    """Refused people are found from ids, logins and emails alone and written, so that the wide
+    rows are matched against few ids where they lie."""
     spec = D.PERSON
     checks = [(f"not_null:{c.name}", F.col(c.name).isNull())
               for c in spec.columns if c.required and c.name != "id"] + _length_rules(spec)
-    base = person.withColumn("_row_rules", _rules(checks))
-    cut = _cut_all(base, spec)
-    cand = cut.where(F.size("_row_rules") == 0)
-    decided = _greedy_unique(spark, cand, ["login", "email"])
+    cut = _cut_all(person.withColumn("_row_rules", _rules(checks)), spec)
+    clean = F.size("_row_rules") == 0
+    names = cut.select("id", "login", "email", "_row_rules")
+    # Only rows that share a login or an email have to be decided one after another.
+    cand, shared = names.where(clean).drop("_row_rules"), {}
+    for k in ("login", "email"):
+        repeated = cand.where(F.col(k).isNotNull()).groupBy(k).agg(F.count("*").alias("n")).where("n > 1").select(k)
+        shared[k] = write_and_read(spark, repeated.withColumn(f"_{k}", F.lit(True)), f"shared-{k}")
+    rivals = (cand.join(shared["login"], "login", "left").join(shared["email"], "email", "left")
+              .where("_login OR _email").select("id", "login", "email"))
+    rivals = write_and_read(spark, rivals, "rivals")
+    late = rivals.join(_greedy_unique(spark, rivals, ["login", "email"]).select("id"), "id", "left_anti").where("id IS NOT NULL")
+    late = write_and_read(spark, late.withColumn("_row_rules", F.array().cast("array<string>")), "late-people")
+    refused = write_and_read(spark, names.where(~clean).unionByName(late), "refused-people")
     # A refused row breaks 'unique' on whichever value an earlier accepted row holds.
-    winners = cand.join(decided.where("ok"), "id", "left_semi")
-    first_login = winners.groupBy("login").agg(F.min("id").alias("_l_id"))
-    first_email = winners.groupBy("email").agg(F.min("id").alias("_e_id"))
-    judged = (cut.join(decided, "id", "left").join(first_login, "login", "left").join(first_email, "email", "left"))
-    uniq = F.filter(F.array(
-        F.when(F.coalesce(F.col("_l_id") < F.col("id"), F.lit(False)), F.lit("unique:login")),
-        F.when(F.coalesce(F.col("_e_id") < F.col("id"), F.lit(False)), F.lit("unique:email"))),
-        lambda x: x.isNotNull())
-    rules = F.when(F.coalesce(F.col("ok"), F.lit(False)), F.array().cast("array<string>")).otherwise(
-        F.concat("_row_rules", uniq))
-    filled = judged.withColumns({
+    winners, rules = cand.join(late.select("id"), "id", "left_anti"), [F.col("_row_rules")]
+    for k in ("login", "email"):
+        first = winners.join(refused.select(k), k, "left_semi").groupBy(k).agg(F.min("id").alias(f"_{k}_id"))
+        refused = refused.join(first, k, "left")
+        rules.append(F.when(F.col(f"_{k}_id") < F.col("id"), F.array(F.lit(f"unique:{k}"))).otherwise(F.array().cast("array<string>")))
+    refused = write_and_read(spark, refused.select("id", F.concat(*rules).alias("rules")), "refused-people-rules")
+    accepted = cut.where(clean).join(late.select("id"), "id", "left_anti").withColumns({
         "photo": F.coalesce(F.col("photo"), F.lit("empty.jpg")),
         "comments_count": F.coalesce(F.col("comments_count"), F.lit(0)),
     })
-    accepted, refused = _split(filled, rules, spec.names)
-    return accepted, person.select(*spec.names).join(refused.select("id", "rules"), "id")  # rejected rows as they came
+    return accepted.select(*spec.names), person.select(*spec.names).join(refused, "id")  # rejected rows as they came
 
 
 def load_master_class(master_class: DataFrame, people: DataFrame):
