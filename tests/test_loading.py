@@ -189,3 +189,17 @@ def test_reports_as_sql_functions(spark):
     for sql, want in (("get_organizers_rating()", R.organizers_rating(person, rating)),
                       ("comments_for_person(1)", R.comments_for_person(person, comments, links, 1))):
         assert sorted(map(str, spark.sql(f"SELECT * FROM {sql}").collect())) == sorted(map(str, want.collect()))
+
+
+def test_wide_rows_stay_where_they_lie(spark):
+    """Also where tables are too large to be sent to all tasks, as a low limit pretends here."""
+    d, limit = data_dir("sf0.01"), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20k")
+    try:
+        people = LD.load_person(spark, read_table(spark, d, "person"))[0]
+        messages = LD.load_messages(read_table(spark, d, "messages"), read_table(spark, d, "person"))[0]
+        for table in (people, messages):
+            assert "SortMergeJoin" not in table._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
