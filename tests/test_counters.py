@@ -194,3 +194,10 @@ def test_stream_batches_read_only_the_ranges_they_touch(spark, monkeypatch):
         assert dict(map(tuple, state.final("counters").collect())) == want
     assert {p.split("/log/")[1] for paths in read for p in paths if "/log/" in p} == {"part=10"}
     assert [len(paths) for paths in read if not any("/log/" in p for p in paths)] == [1, 1, 1]  # one part of each level
+
+
+def test_visit_merge_deals_pairs_by_their_number(spark, monkeypatch):
+    t = read_tables(spark, data_dir("sf0.01"), ["visit", "visit_changes", "master_class", "person"])
+    monkeypatch.setattr(X, "tasks_for", lambda rows, expected: expected // 1000)
+    pairs, _ = X.merge_visit_changes(t["visit"], t["visit_changes"], t["master_class"], t["person"])
+    assert pairs.rdd.getNumPartitions() == (t["visit"].count() + t["visit_changes"].count()) // 1000
