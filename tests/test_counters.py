@@ -201,3 +201,16 @@ def test_visit_merge_deals_pairs_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(X, "tasks_for", lambda rows, expected: expected // 1000)
     pairs, _ = X.merge_visit_changes(t["visit"], t["visit_changes"], t["master_class"], t["person"])
     assert pairs.rdd.getNumPartitions() == (t["visit"].count() + t["visit_changes"].count()) // 1000
+
+
+def test_stream_reads_visits_once(spark):
+    t = read_tables(spark, data_dir("sf0.01"), ["visit", "master_class", "person"])
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    S.stream_visit_changes(spark, data_dir("sf0.01"), t["visit"].mapInArrow(note, t["visit"].schema), t["master_class"], t["person"])
+    assert seen.value == t["visit"].count()
