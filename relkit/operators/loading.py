@@ -9,6 +9,8 @@ parent's load accepted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +44,11 @@ def _cut_all(df: DataFrame, spec: D.Table) -> DataFrame:
     return df.withColumns({c.name: cut_to_length(c.name, c.max_len) for c in spec.columns if c.max_len})
 
 
-def _split(df: DataFrame, rules: Column, columns: list[str]):
-    marked = df.withColumn("rules", rules)
-    return (marked.where(F.size("rules") == 0).select(*columns),
-            marked.where(F.size("rules") > 0).select(*columns, "rules"))
+def _split(df: DataFrame, rules: list[tuple[str, Column]], columns: list[str]):
+    """Rows that break none of the rules, and the others with those they break.  The names of
+    the rules are put together for the others only."""
+    broken = reduce(Column.__or__, [F.coalesce(cond, F.lit(False)) for _, cond in rules])
+    return df.where(~broken).select(*columns), df.where(broken).withColumn("rules", _rules(rules)).select(*columns, "rules")
 
 
 # ---- person: first come, first served on login and email ------------------------------
@@ -116,11 +119,13 @@ def load_person(spark: SparkSession, person: DataFrame):
 
 
 def load_master_class(master_class: DataFrame, people: DataFrame):
+    """Classes are judged once and written with their times and the rules they break, as reading
+    times and place documents takes far longer than writing them."""
     spec = D.MASTER_CLASS
     df = _known(_known(master_class, "id_creater", people, "_c_ok"), "id_lector", people, "_l_ok")
     start, finish = parse_minute_timestamp("start"), parse_minute_timestamp("finish")
     df = df.withColumn("_start", start).withColumn("_finish", finish)
-    rules = _rules([
+    rules = [
         ("not_null:subject", F.col("subject").isNull()),
         ("not_null:start", F.col("start").isNull()),
         ("not_null:finish", F.col("finish").isNull()),
@@ -133,26 +138,27 @@ def load_master_class(master_class: DataFrame, people: DataFrame):
         ("json:place", F.col("place").isNotNull() & ~J.well_formed("place")),
         _ref_rule("id_creater", "_c_ok"),
         _ref_rule("id_lector", "_l_ok"),
-    ])
-    accepted, quarantine = _split(df, rules, [*spec.names, "_start", "_finish"])
-    accepted = (_cut_all(accepted, spec).withColumn("start", F.col("_start")).withColumn("finish", F.col("_finish"))
-                .select(*spec.names))
-    return apply_defaults(accepted, spec), quarantine.drop("_start", "_finish")
+    ]
+    judged = write_and_read(master_class.sparkSession, df.select(*spec.names, "_start", "_finish", _rules(rules).alias("rules")),
+                            "judged-classes")
+    accepted = (_cut_all(judged.where(F.size("rules") == 0), spec).withColumn("start", F.col("_start"))
+                .withColumn("finish", F.col("_finish")).select(*spec.names))
+    return apply_defaults(accepted, spec), judged.where(F.size("rules") > 0).select(*spec.names, "rules")
 
 
 def load_comments(comments: DataFrame, people: DataFrame):
     spec = D.COMMENTS
     df = _known(comments, "id_commentator", people, "_a_ok")
-    rules = _rules([("not_null:comment_text", F.col("comment_text").isNull()),
-                    *_length_rules(spec), _ref_rule("id_commentator", "_a_ok")])
+    rules = [("not_null:comment_text", F.col("comment_text").isNull()),
+             *_length_rules(spec), _ref_rule("id_commentator", "_a_ok")]
     accepted, quarantine = _split(df, rules, spec.names)
     return _cut_all(accepted, spec), quarantine
 
 
 def load_visit(visit: DataFrame, classes: DataFrame, people: DataFrame):
     df = _known(_known(visit, "id_master_class", classes, "_c_ok"), "id_person", people, "_p_ok")
-    rules = _rules([_ref_rule("id_master_class", "_c_ok"), _ref_rule("id_person", "_p_ok"),
-                    ("json:adress", F.col("adress").isNotNull() & ~J.well_formed("adress"))])
+    rules = [_ref_rule("id_master_class", "_c_ok"), _ref_rule("id_person", "_p_ok"),
+             ("json:adress", F.col("adress").isNotNull() & ~J.well_formed("adress"))]
     return _split(df, rules, D.VISIT.names)
 
 
@@ -160,7 +166,7 @@ def load_like_to_master_class(likes: DataFrame, classes: DataFrame, people: Data
     """Valid likes; a complete pair is kept once, rows with a NULL part each
     stay.  Surplus repeats go to quarantine with rule 'unique:...'."""
     df = _known(_known(likes, "id_evaluator_person", people, "_p_ok"), "id_master_class", classes, "_c_ok")
-    rules = _rules([_ref_rule("id_evaluator_person", "_p_ok"), _ref_rule("id_master_class", "_c_ok")])
+    rules = [_ref_rule("id_evaluator_person", "_p_ok"), _ref_rule("id_master_class", "_c_ok")]
     valid, rejected = _split(df, rules, D.LIKE.names)
     complete = F.col("id_evaluator_person").isNotNull() & F.col("id_master_class").isNotNull()
     pairs = valid.where(complete).groupBy(*D.LIKE.names).agg(F.count(F.lit(1)).alias("_n"))
@@ -175,14 +181,14 @@ def load_rating_evaluation(rating: DataFrame, people: DataFrame):
     """Valid ratings, exact repeats collapsed; a key held by two different
     valid rows is ambiguous and all its rows are rejected."""
     df = (_known(_known(rating, "id_evaluator_person", people, "_e_ok"), "id_evaluated_person", people, "_d_ok"))
-    rules = _rules([
+    rules = [
         ("not_null:type_duty", F.col("type_duty").isNull()),
         ("enum:type_duty", F.col("type_duty").isNotNull() & ~F.col("type_duty").isin(*D.DUTIES)),
         ("not_null:id_evaluator_person", F.col("id_evaluator_person").isNull()),
         ("not_null:id_evaluated_person", F.col("id_evaluated_person").isNull()),
         _ref_rule("id_evaluator_person", "_e_ok"), _ref_rule("id_evaluated_person", "_d_ok"),
         ("check:count", F.coalesce(~F.col("count").between(D.STARS_MIN, D.STARS_MAX), F.lit(False))),
-    ])
+    ]
     valid, rejected = _split(df, rules, D.RATING.names)
     key = list(D.RATING.primary_key)
     copies = valid.groupBy(*D.RATING.names).agg(F.count(F.lit(1)).alias("_n"))
@@ -203,9 +209,9 @@ def load_comment_links(person_comment: DataFrame, master_class_comment: DataFram
     master_class_comment, quarantine)."""
     def one(df, target_col, targets, table):
         marked = _known(_known(df, target_col, targets, "_t_ok"), "id_comment", comments, "_k_ok")
-        rules = _rules([(f"not_null:{target_col}", F.col(target_col).isNull()),
-                        ("not_null:id_comment", F.col("id_comment").isNull()),
-                        _ref_rule(target_col, "_t_ok"), _ref_rule("id_comment", "_k_ok")])
+        rules = [(f"not_null:{target_col}", F.col(target_col).isNull()),
+                 ("not_null:id_comment", F.col("id_comment").isNull()),
+                 _ref_rule(target_col, "_t_ok"), _ref_rule("id_comment", "_k_ok")]
         valid, rejected = _split(marked, rules, [target_col, "id_comment"])
         pairs = valid.groupBy(target_col, "id_comment").agg(F.count(F.lit(1)).alias("_n"))
         surplus = (pairs.where(F.col("_n") > 1)
@@ -222,9 +228,9 @@ def load_comment_links(person_comment: DataFrame, master_class_comment: DataFram
 def load_messages(messages: DataFrame, people: DataFrame):
     spec = D.MESSAGES
     df = _known(_known(messages, "id_sender", people, "_s_ok"), "id_recipient", people, "_r_ok")
-    rules = _rules([("not_null:message_text", F.col("message_text").isNull()),
-                    ("not_null:date_of_sending", F.col("date_of_sending").isNull()),
-                    *_length_rules(spec), _ref_rule("id_sender", "_s_ok"), _ref_rule("id_recipient", "_r_ok")])
+    rules = [("not_null:message_text", F.col("message_text").isNull()),
+             ("not_null:date_of_sending", F.col("date_of_sending").isNull()),
+             *_length_rules(spec), _ref_rule("id_sender", "_s_ok"), _ref_rule("id_recipient", "_r_ok")]
     accepted, quarantine = _split(df, rules, spec.names)
     return _cut_all(accepted, spec), quarantine
 

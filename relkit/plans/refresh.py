@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from relkit import domain as D
 from relkit.operators import checks as C
 from relkit.operators import requests as Q
+from relkit.operators.changes import merged_visit_rows
 from relkit.operators.generate import last_id
-from relkit.plans.changes import merge_comments, merge_visits
+from relkit.plans.changes import merge_comments
 from relkit.plans.loads import load_database, open_loaded_database, publish
 from relkit.session import new_path
 from relkit.sources.store import write_and_read
@@ -40,7 +41,7 @@ def refresh_database(spark: SparkSession, tables_dir: str, out_dir: str | None =
     loaded = open_loaded_database(spark, loaded_dir)
     t = loaded | read_tables(spark, tables_dir, ["visit_changes", "comment_changes", "change_requests"])
 
-    _, visit, bad_visits = merge_visits(spark, t)
+    visit, bad_visits = merged_visit_rows(t["visit"], t["visit_changes"], t["master_class"], t["person"])
     t["visit"] = write_and_read(spark, visit, "visit")
     comments, bad_comments = merge_comments(spark, t, last_id(read_table(spark, tables_dir, "comments")))
     t |= comments

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from relkit.operators import changes as X
 from relkit.operators import counters as K
+from relkit.operators.loading import load_master_class
 from relkit.session import new_path
 from relkit.sources.tables import read_tables
 from relkit.streaming import counters as S
@@ -214,3 +215,44 @@ def test_stream_reads_visits_once(spark):
 
     S.stream_visit_changes(spark, data_dir("sf0.01"), t["visit"].mapInArrow(note, t["visit"].schema), t["master_class"], t["person"])
     assert seen.value == t["visit"].count()
+
+
+def test_visit_merge_reads_visits_once(spark):
+    """Visits and a log made up for the test: one pair loses a row, one is emptied and filled again."""
+    visit = spark.createDataFrame([('{"b": 2}', 1, 1), ('{"a": 1}', 1, 1), (None, 1, 1), ('{"c": 3}', 1, 2), (None, None, 2), ("7", 2, 2)],
+                                  "adress string, id_master_class long, id_person long").repartition(3)
+    log = spark.createDataFrame([
+        (1, "DELETE", 1, 1), (2, " delete ", 1, 2), (3, "DELETE", 1, 2), (4, "INSERT", 1, 2), (5, "INSERT", 1, 2), (5, "INSERT", 1, 2),
+        (6, "insert", None, 2), (7, "INSERT", 9, 1), (7, "INSERT", 9, 1), (8, "MOVE", 2, 2), (9, "INSERT", 2, 1)],
+        "seq long, op string, id_master_class long, id_person long")
+    ids = spark.createDataFrame([(1,), (2,)], "id long")
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows, quarantine = X.merged_visit_rows(visit.mapInArrow(note, visit.schema), log, ids, ids)
+    seen.value = 0  # they were counted, to deal them over tasks
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted([
+        ('{"a": 1}', 1, 1), ('{"b": 2}', 1, 1), ('{"c": 3}', 1, 2), (None, 1, 2), (None, None, 2), (None, None, 2), ("7", 2, 2),
+        (None, 2, 1)], key=str)
+    assert seen.value == 6
+    assert sorted((r.seq, r.reason) for r in quarantine.collect()) == [(7, "unknown_reference"), (8, "bad_op")]
+
+
+def test_classes_are_judged_once(spark):
+    """Accepted and rejected classes come from one reading of times and places."""
+    t = read_tables(spark, data_dir("odd"), ["master_class", "person"])
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    accepted, rejected = load_master_class(t["master_class"].mapInArrow(note, t["master_class"].schema), t["person"])
+    read = seen.value
+    assert accepted.count() + rejected.count() == t["master_class"].count()
+    assert seen.value == read
