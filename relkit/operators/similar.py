similar_classes: send and count pairs of classes in smaller tasks

Symptom: With several million visits the query spills to disk while visitors send the pairs of their classes, and tasks that count pairs fill their memory.
Evidence: On 21 million visits, with 450 MB for each task, 2,487 MB were spilled to disk, all in the sending stage, whose 7 tasks were sized by their compressed input and not by the pairs they make.
Fix: Visitors are dealt over tasks by the number of pairs they send. Pairs that enough other classes surpass are dropped before they are ranked, and group numbers travel only where very busy visitors exist.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1526 -> 753 s, shuffle 7.04 -> 5.87 GB, spill 0.35 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 872 -> 336 MB; at 6 GB of input CPU 7436 -> 5352 s, shuffle 54.66 -> 44.34 GB, spill 21.14 -> 0.03 GB, read 3.38 -> 3.38 GB, longest task 79 -> 14 s, peak JVM execution memory of a task 1342 -> 1008 MB; with hot keys, at 1 GB of input CPU 984 -> 1094 s, shuffle 6.33 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 571 -> 370 MB.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relkit.operators.spread import tasks_for
 from relkit.sources.store import write_and_read
 
+#: A task holds the pairs that it sends as entries of arrays, and those that it counts as rows of their own.
+PAIRS_SENT_BY_TASK, PAIRS_COUNTED_BY_TASK = 2_000_000, 500_000
+
 
 def similar_classes(spark: SparkSession, master_class: DataFrame, visit: DataFrame, places: int = 5,
                     busy: int = 200) -> DataFrame:
@@ -29,26 +32,27 @@ def similar_classes(spark: SparkSession, master_class: DataFrame, visit: DataFra
     held = (visitors.join(busy_people, "person", "left_semi").groupBy("id")
             .agg(F.sort_array(F.collect_list("person")).alias("busy")))
     groups = write_and_read(spark, held.groupBy("busy").agg(F.min("id").alias("own"), F.collect_list("id").alias("ids")), "busy-groups")
-    classes = (visitors.groupBy("id").agg(F.count("*").alias("size"))
-               .join(groups.select("own", F.explode("ids").alias("id")), "id", "left"))
+    grouped = not groups.isEmpty()
+    classes = visitors.groupBy("id").agg(F.count("*").alias("size"))
+    if grouped:
+        classes = classes.join(groups.select("own", F.explode("ids").alias("id")), "id", "left")
     classes = write_and_read(spark, classes, "class-sizes")
 
     best = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
-    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
-    nearest = lambda pairs: (pairs.withColumn("similarity", similarity).withColumn("place_no", F.row_number().over(best))
+    nearest = lambda pairs: (pairs.withColumn("similarity", _similarity()).withColumn("place_no", F.row_number().over(best))
                              .where(F.col("place_no") <= places))
     pairs = _pairs_in_common(visitors.join(busy_people, "person", "left_anti"), classes,
-                             people.where(F.col("n") <= busy).agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0)
-    if groups.isEmpty():
+                             people.where(F.col("n") <= busy).agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0, places)
+    if not grouped:
         found = nearest(_both_ways(pairs))
     else:
         member = groups.select("own", F.explode("busy").alias("person"))
         met = write_and_read(spark, member.withColumnRenamed("own", "own_a").join(member.withColumnRenamed("own", "own_b"), "person")
                              .groupBy("own_a", "own_b").agg(F.count("*").alias("common")), "busy-in-common")
-        grouped = F.col("own_a").isNotNull() & F.col("own_b").isNotNull()
-        pairs = (pairs.where(grouped).join(met, ["own_a", "own_b"], "left")
+        both_busy = F.col("own_a").isNotNull() & F.col("own_b").isNotNull()
+        pairs = (pairs.where(both_busy).join(met, ["own_a", "own_b"], "left")
                  .withColumn("shared", F.col("shared") + F.coalesce("common", F.lit(0))).select(*pairs.columns)
-                 .unionByName(pairs.where(~grouped)))
+                 .unionByName(pairs.where(~both_busy)))
         fewest = Window.partitionBy("own").orderBy("size", "id")
         first = (classes.where(F.col("own").isNotNull()).withColumn("place", F.row_number().over(fewest))
                  .where(F.col("place") <= places + 1))
@@ -62,28 +66,41 @@ def similar_classes(spark: SparkSession, master_class: DataFrame, visit: DataFra
     return found.select(F.col("a").alias("id"), "place_no", F.col("b").alias("similar_id"), "shared", "similarity")
 
 
-def _pairs_in_common(visitors: DataFrame, classes: DataFrame, expected: int) -> DataFrame:
-    """(a, b, size_a, size_b, own_a, own_b, shared) for every two classes with common visitors, once.
+def _similarity() -> Column:
+    return F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+
+
+def _pairs_in_common(visitors: DataFrame, classes: DataFrame, expected: int, places: int = 5) -> DataFrame:
+    """(a, b, size_a, size_b, shared, near) for every two classes with common visitors, once, and the
+    other columns of ``classes`` as for size.
 
     ``expected`` is how many pairs the visitors (id, person) bring together, repeats counted.
     Each visitor sends one row to each of their classes, with the larger ones among the others.
-    So a pair is moved as an entry of an array, and the most popular classes receive the least."""
-    visited = (visitors.join(classes, "id").groupBy("person")
-               .agg(F.sort_array(F.collect_list(F.struct("size", "id", "own"))).alias("visited")))
+    So a pair is moved as an entry of an array, and the most popular classes receive the least.
+
+    ``near`` is a size: both classes share a visitor with ``places`` others no larger than that.
+    It is NULL if no common visitor has been to so many classes."""
+    facts = ["size", "id", *(c for c in classes.columns if c not in ("size", "id"))]
+    visited = (visitors.join(classes, "id").repartition(tasks_for(visitors, expected, PAIRS_SENT_BY_TASK), "person")
+               .groupBy("person").agg(F.sort_array(F.collect_list(F.struct(*facts))).alias("visited")))
     larger = lambda name: F.slice(f"visited.{name}", F.col("pos") + 2, F.size("visited")).alias(name)
-    sent = (visited.select("visited", F.posexplode("visited").alias("pos", "one")).where(F.col("pos") + 1 < F.size("visited"))
-            .select(F.col("one.id").alias("a"), F.col("one.size").alias("size_a"), F.col("one.own").alias("own_a"),
-                    larger("id"), larger("size"), larger("own")))
-    return (sent.repartition(tasks_for(sent, expected), "a")
-            .select("a", "size_a", "own_a", F.explode(F.arrays_zip("id", "size", "own")).alias("other"))
-            .groupBy("a", F.col("other.id").alias("b"), "size_a", F.col("other.size").alias("size_b"),
-                     "own_a", F.col("other.own").alias("own_b")).agg(F.count("*").alias("shared")))
+    sent = (visited.select("visited", F.get("visited.size", F.lit(places)).alias("near"), F.posexplode("visited").alias("pos", "one"))
+            .where(F.col("pos") + 1 < F.size("visited"))
+            .select("near", *(F.col(f"one.{c}").alias(f"{c}_a") for c in facts), *map(larger, facts)))
+    pair = [*(f"{c}_a" for c in facts), *(F.col(f"other.{c}").alias(f"{c}_b") for c in facts)]
+    return (sent.repartition(tasks_for(sent, expected, PAIRS_COUNTED_BY_TASK), "id_a")
+            .select("near", *(f"{c}_a" for c in facts), F.explode(F.arrays_zip(*facts)).alias("other"))
+            .groupBy(*pair).agg(F.count("*").alias("shared"), F.min("near").alias("near"))
+            .withColumnsRenamed({"id_a": "a", "id_b": "b"}))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    way = lambda x, y: F.struct(F.col(x).alias("a"), F.col(y).alias("b"), F.col(f"size_{x}").alias("size_a"),
-                                F.col(f"size_{y}").alias("size_b"), "shared")
-    return pairs.select(F.explode(F.array(way("a", "b"), way("b", "a"))).alias("pair")).select("pair.*")
+    """Each pair from the side of either class, unless the class has enough others that are more similar.
+
+    A class shares at least one visitor with each of the others that ``near`` tells of."""
+    way = lambda x, y: F.when(F.col("near").isNull() | (_similarity() >= 1 / (F.col(f"size_{x}") + F.col("near") - 1)), F.struct(
+        F.col(x).alias("a"), F.col(y).alias("b"), F.col(f"size_{x}").alias("size_a"), F.col(f"size_{y}").alias("size_b"), "shared"))
+    return pairs.select(F.explode(F.array(way("a", "b"), way("b", "a"))).alias("pair")).where("pair is not null").select("pair.*")
 
 
 def recommend_classes(spark: SparkSession, person: DataFrame, master_class: DataFrame, visit: DataFrame,

@@ -1,5 +1,6 @@
 """Catchments and daily histories of classes against one-row-at-a-time models."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -146,6 +147,27 @@ def test_popular_class_receives_no_pairs(spark):
     assert {p.a: p.shared for p in pairs if p.b == 0} == {**dict.fromkeys(range(1, 51), 6), **dict.fromkeys(range(100, 130), 10)}
 
 
+def test_pairs_that_enough_others_surpass_are_not_ranked(spark):
+    """One person visits all 40 classes, and class i has i - 1 visitors of its own."""
+    visit = spark.range(1, 41).select(F.col("id").alias("id_master_class"), F.explode(F.expr(
+        "concat(array(0L), transform(sequence(1L, id), n -> if(n = id, null, 1000 * id + n)))")).alias("id_person"))
+    visitors = visit.where("id_person is not null").toDF("id", "person")
+    pairs = S._pairs_in_common(visitors, visitors.groupBy("id").agg(F.count("*").alias("size")), 780)
+    assert pairs.count() == 780
+    assert S._both_ways(pairs).count() == 6 * 5 + 34 * 6
+    got = S.similar_classes(spark, spark.range(1, 41), visit).collect()
+    assert sorted((r.id, r.place_no, r.similar_id) for r in got) == [
+        (i, n, other) for i in range(1, 41) for n, other in enumerate([x for x in range(1, 7) if x != i][:5], 1)]
+
+
+def test_visitors_are_dealt_over_tasks_by_the_pairs_they_send(spark, monkeypatch):
+    monkeypatch.setattr(S, "PAIRS_SENT_BY_TASK", 10)
+    visitors = spark.range(400).select((F.col("id") % 40).alias("id"), (F.col("id") % 100).alias("person"))
+    sizes = visitors.groupBy("id").agg(F.count("*").alias("size"))
+    plan = S._pairs_in_common(visitors, sizes, 1230)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(person#\d+L?, 123\), REPARTITION_BY_NUM", plan)
+
+
 def test_visited_classes_are_left_out_without_another_join(spark, capsys):
     person = spark.createDataFrame([(1,), (2,)], "id long")
     classes = spark.createDataFrame([(1, None), (2, False), (3, False)], "id long, spend boolean")
