@@ -12,8 +12,16 @@ from relkit.sources.store import write_and_read
 PAIRS_SENT_BY_TASK, PAIRS_COUNTED_BY_TASK = 2_000_000, 500_000
 
 
+def class_visitors(spark: SparkSession, master_class: DataFrame, visit: DataFrame) -> DataFrame:
+    """(id, person), written: the different people who visited each class in ``master_class``."""
+    visitors = (visit.select(F.col("id_master_class").alias("id"), F.col("id_person").alias("person"))
+                .where("id is not null and person is not null").distinct()
+                .join(master_class.select("id").distinct(), "id", "left_semi"))
+    return write_and_read(spark, visitors, "class-visitors")
+
+
 def similar_classes(spark: SparkSession, master_class: DataFrame, visit: DataFrame, places: int = 5,
-                    busy: int = 200) -> DataFrame:
+                    busy: int = 200, visitors: DataFrame | None = None) -> DataFrame:
     """(id, place_no, similar_id, shared, similarity): for each class, the ``places`` others with
     the highest part of common visitors among all visitors of the two, ties by smaller id.
 
@@ -21,11 +29,11 @@ def similar_classes(spark: SparkSession, master_class: DataFrame, visit: DataFra
     more classes would make too many pairs, so classes are grouped by the set of busy
     visitors they have.  A class that has only busy visitors in common with the members of
     such a group shares the same number with each, so the members with the fewest visitors
-    are the most similar, and only ``places`` + 1 of them are looked at."""
-    visitors = (visit.select(F.col("id_master_class").alias("id"), F.col("id_person").alias("person"))
-                .where("id is not null and person is not null").distinct()
-                .join(master_class.select("id").distinct(), "id", "left_semi"))
-    visitors = write_and_read(spark, visitors, "class-visitors")
+    are the most similar, and only ``places`` + 1 of them are looked at.
+
+    ``visitors`` is what :func:`class_visitors` gives for these tables, if it is there already."""
+    if visitors is None:
+        visitors = class_visitors(spark, master_class, visit)
     people = write_and_read(spark, visitors.groupBy("person").agg(F.count("*").alias("n")), "classes-visited")
     busy_people = people.where(F.col("n") > busy).select("person")
 
@@ -112,17 +120,26 @@ def recommend_classes(spark: SparkSession, person: DataFrame, master_class: Data
     The score is the sum of these similarities to 9 decimals, ties by smaller id.  It is
     added up in decimals, so it does not depend on the order of rows."""
     coming = master_class.where(~F.coalesce("spend", F.lit(False))).select(F.col("id").alias("similar_id"))
-    suggested = write_and_read(spark, similar_classes(spark, master_class, visit).join(coming, "similar_id", "left_semi")
-                               .select("id", "similar_id", F.col("similarity").cast("decimal(20,18)").alias("similarity")),
-                               "suggested-classes")
-    visited = (visit.select("id_person", F.col("id_master_class").alias("id")).distinct()
-               .join(person.select(F.col("id").alias("id_person")).distinct(), "id_person", "left_semi"))
-    score = F.round(F.round(F.sum("similarity"), 15), 9).cast("double")
+    visitors = class_visitors(spark, master_class, visit)
+    # a coming class suggests itself without a similarity, which tells that its visitors know it
+    suggested = (similar_classes(spark, master_class, visit, visitors=visitors).join(coming, "similar_id", "left_semi")
+                 .select("id", "similar_id", "similarity")
+                 .unionByName(coming.select(F.col("similar_id").alias("id"), "similar_id", F.lit(None).cast("double").alias("similarity")))
+                 .groupBy("id").agg(F.collect_list(F.struct("similar_id", "similarity")).alias("suggested"))
+                 .select("id", "suggested.similar_id", "suggested.similarity"))
+    suggested = write_and_read(spark, suggested, "suggested-classes")
+
+    # each visit takes its suggestions along in arrays, and all else happens where the person's visits meet
+    expected = visitors.count() * 6  # five similar classes, and the class itself
+    offered = (visitors.repartition(tasks_for(visitors, expected, PAIRS_SENT_BY_TASK), "id").join(suggested, "id")
+               .repartition(tasks_for(visitors, expected, PAIRS_COUNTED_BY_TASK), "person")
+               .select(F.col("person").alias("id_person"), F.explode(F.arrays_zip("similar_id", "similarity")).alias("offer"))
+               .select("id_person", F.col("offer.similar_id").alias("id_master_class"), "offer.similarity"))
+    score = F.round(F.round(F.sum(F.col("similarity").cast("decimal(20,18)")), 15), 9).cast("double")
     best = Window.partitionBy("id_person").orderBy(F.desc("score"), "id_master_class")
-    offered = (visited.join(suggested, "id").select("id_person", F.col("similar_id").alias("id_master_class"), "similarity")
-               .unionByName(visited.select("id_person", F.col("id").alias("id_master_class"), F.lit(None).cast("decimal(20,18)").alias("similarity"))))
     return (offered.groupBy("id_person", "id_master_class")
             .agg(score.alias("score"), F.count("similarity").alias("supporters"), F.count("*").alias("rows"))
-            .where(F.col("supporters") == F.col("rows"))  # a visited class has a row without a similarity
+            .where(F.col("supporters") == F.col("rows"))
             .withColumn("place_no", F.row_number().over(best)).where(F.col("place_no") <= places)
+            .join(person.select(F.col("id").alias("id_person")), "id_person", "left_semi")
             .select("id_person", "place_no", "id_master_class", "score", "supporters"))

@@ -176,3 +176,16 @@ def test_visited_classes_are_left_out_without_another_join(spark, capsys):
     assert [tuple(r) for r in found.collect()] == [(1, 1, 3, 1.0, 2)]
     found.explain()
     assert "LeftAnti" not in capsys.readouterr().out
+
+
+def test_recommendations_are_added_up_in_small_tasks_where_visits_meet(spark, monkeypatch):
+    monkeypatch.setattr(S, "PAIRS_COUNTED_BY_TASK", 2)
+    person = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    classes = spark.createDataFrame([(1, True), (2, None), (3, False), (4, False)], "id long, spend boolean")
+    visit = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (1, 2), (2, 2), (3, 2), (1, 3), (1, 9), (3, 9), (None, 3), (2, None),
+                                   (8, 3), (8, 2)], "id_master_class long, id_person long")
+    found = S.recommend_classes(spark, person, classes, visit)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 3, 0.833333333, 2), (3, 1, 2, 0.5, 1), (3, 2, 3, 0.5, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    above = plan[plan.index("Window"):plan.index("REPARTITION_BY_NUM")]
+    assert above.count("Exchange") == 1 and "hashpartitioning(person" in above
