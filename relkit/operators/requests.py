@@ -222,9 +222,12 @@ def _follow(df: DataFrame, column: str, fates: DataFrame, prefix: str, on_delete
         column, value).drop(old, new, gone)
 
 
-def apply_fates(folded: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def apply_fates(folded: DataFrame, tables: dict[str, DataFrame], lower_counters: bool = True) -> dict[str, DataFrame]:
     """All nine tables after the applied requests, counters lowered per deleted
-    visit and per deleted comment (never below 0)."""
+    visit and per deleted comment (never below 0).
+
+    Without ``lower_counters`` they stay as they are, for callers that count the rows anew;
+    then each table is read for itself alone."""
     fates = {t: _fates(folded, t, "f") for t in TARGETS}
     out = {}
     for spec in D.DOMAIN_TABLES:
@@ -236,6 +239,8 @@ def apply_fates(folded: DataFrame, tables: dict[str, DataFrame]) -> dict[str, Da
                 df = _follow(df, fk.column, fates[fk.parent], "f",
                              "cascade" if fk.on_delete == "cascade" else "set_null")
         out[spec.name] = df.select(*spec.names)
+    if not lower_counters:
+        return out
     # Visits removed with a deleted person lower the counter of the class that their class
     # value named at that moment; a deleted comment lowers the counter of its author then.
     people_gone = fates["person"].where("f_gone").select(F.col("f_old").alias("id_person"), F.col("f_rid").alias("t"))

@@ -37,17 +37,17 @@ def refresh_database(spark: SparkSession, tables_dir: str, out_dir: str | None =
     ``_quarantine`` and the outcome of every request in ``_requests``.  The folder is
     published last; a failed run leaves databases published before as they were."""
     out, loaded_dir = out_dir or new_path(spark, "current-database"), new_path(spark, "database")
-    load_database(spark, tables_dir, loaded_dir)
+    load_report = load_database(spark, tables_dir, loaded_dir)
     loaded = open_loaded_database(spark, loaded_dir)
     t = loaded | read_tables(spark, tables_dir, ["visit_changes", "comment_changes", "change_requests"])
 
-    visit, bad_visits = merged_visit_rows(t["visit"], t["visit_changes"], t["master_class"], t["person"])
-    t["visit"] = write_and_read(spark, visit, "visit")
+    # no request needs the visits to be judged, so they are merged as the final table is written
+    t["visit"], bad_visits = merged_visit_rows(t["visit"], t["visit_changes"], t["master_class"], t["person"])
     comments, bad_comments = merge_comments(spark, t, last_id(read_table(spark, tables_dir, "comments")))
     t |= comments
 
     folded = Q.fold_requests(spark, t["change_requests"], t)
-    final = Q.apply_fates(folded, t)
+    final = Q.apply_fates(folded, t, lower_counters=False)
     parents = {name: write_and_read(spark, final.pop(name), name) for name in ("master_class", "person")}
 
     def write(name: str, df: DataFrame) -> DataFrame:
@@ -61,12 +61,8 @@ def refresh_database(spark: SparkSession, tables_dir: str, out_dir: str | None =
     write("_quarantine", spark.read.parquet(os.path.join(loaded_dir, "_quarantine"))
           .unionByName(_rejected("visit_changes", bad_visits)).unionByName(_rejected("comment_changes", bad_comments)))
 
-    count_of = lambda name, df, is_final: df.agg(F.count("*").alias("n")).select(
-        F.lit(name).alias("table_name"), F.lit(is_final).alias("is_final"), "n")
-    counts = reduce(DataFrame.unionByName, [count_of(name, tables[name], tables is written)
-                                            for tables in (loaded, written) for name in NAMES])
-    report = write("_report", counts.groupBy("table_name").agg(
-        F.sum(F.when(~F.col("is_final"), F.col("n"))).alias("rows_loaded"),
-        F.sum(F.when(F.col("is_final"), F.col("n"))).alias("rows_final")))
+    counts = reduce(DataFrame.unionByName, [written[name].agg(F.count("*").alias("rows_final")).select(
+        F.lit(name).alias("table_name"), "rows_final") for name in NAMES])
+    report = write("_report", load_report.select("table_name", F.col("accepted").alias("rows_loaded")).join(counts, "table_name"))
     publish(spark, out, NAMES)
     return report

@@ -32,6 +32,19 @@ def test_apply_change_requests_matches_model(spark, folder):
         assert_same_rows(rows, expected)
 
 
+def test_counters_left_to_a_recount_need_no_visits_or_comments(spark):
+    t = read_tables(spark, data_dir("odd"), NAMES)
+    folded = spark.createDataFrame([("fate", 7, None, None, "person", 1, None, True), ("fate", 8, None, None, "comments", 2, 900, False)],
+                                   Q.OUT_SCHEMA)
+    lowered, left = Q.apply_fates(folded, t), Q.apply_fates(folded, t, lower_counters=False)
+    for name, counter, counted in (("master_class", "visitors_count", "visit"), ("person", "comments_count", "comments")):
+        reads = lambda df: any(f"/{counted}.parquet" in f for f in df.inputFiles())
+        assert reads(lowered[name]) and not reads(left[name])
+        assert left[name].columns == lowered[name].columns
+        rows = [[tuple(norm(v) for v in r) for r in df.drop(counter).collect()] for df in (left[name], lowered[name])]
+        assert_same_rows(*rows)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_update_key_cascade_counts_moved_references(spark, folder):
     tables_dir = data_dir(folder)
